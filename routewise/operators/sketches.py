@@ -68,8 +68,8 @@ def approx_distinct_keys(attempts: DataFrame, lg_k: int = 14) -> DataFrame:
         small_df = spark.createDataFrame([(c,) for c in small], "country string")
         exact = (
             keyed.join(F.broadcast(small_df), "country")
-            .groupBy("country", "key")
-            .agg()
+            .select("country", "key")
+            .distinct()
             .groupBy("country")
             .agg(F.count(F.lit(1)).alias("keys"))
             .collect()
