@@ -1 +1,104 @@
-"""(in progress)"""
+"""Ingest of delivered export files: one-shot and resumable incremental runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from routewise.session import job_dir
+from routewise.sources import exports
+from routewise.sources.tables import read_export_files
+
+
+def write_parsed(parsed: DataFrame, out_dir: str) -> None:
+    """Writes good rows to ``attempts`` and bad lines to ``quarantine`` in one pass.
+
+    The parse runs once: its output is written partitioned by ``kind``, and
+    the two tables are the two partitions.
+    """
+    parsed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/parsed")
+
+
+def ingest_export_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every delivered file (resent copies included) into typed attempt rows.
+
+    Good rows are written as the attempts table, bad lines with file name, line
+    number, raw text and reason as the quarantine table.
+    """
+    out_dir = out_dir or job_dir(spark, "export_ingest")
+    write_parsed(exports.parse_export_files(read_export_files(spark, base_dir)), out_dir)
+    return attempts_table(spark, out_dir)
+
+
+def attempts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return exports.good_rows(spark.read.schema(exports.PARSE_SCHEMA).parquet(f"{out_dir}/parsed").where(F.col("kind") == "row"))
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return exports.bad_lines(spark.read.schema(exports.PARSE_SCHEMA).parquet(f"{out_dir}/parsed").where(F.col("kind") == "bad"))
+
+
+def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = f"{table_dir}/_commits"
+    try:
+        return spark.read.schema("file_name string, file_key string").parquet(path)
+    except Exception:  # no commit yet
+        return spark.createDataFrame([], "file_name string, file_key string")
+
+
+def ingest_run(spark: SparkSession, files: DataFrame, table_dir: str, max_files: int | None = None, fail_before_commit: bool = False) -> int:
+    """One incremental run: parse the files not yet committed and commit them.
+
+    Files are taken in ``received_at`` order, at most ``max_files`` of them.
+    Their rows are written into partitions keyed by a hash of the file name with
+    dynamic partition overwrite, so a file parsed again after a stop replaces
+    its own earlier, uncommitted output instead of adding to it.  Only then is
+    the file recorded in the commit log; readers see committed files only.
+    Returns the number of files committed.
+    """
+    import uuid
+
+    committed = _committed(spark, table_dir)
+    pending = files.join(committed.select("file_name"), "file_name", "left_anti")
+    if max_files:
+        pending = pending.orderBy("received_at", "file_name").limit(max_files)
+    # Fix this run's file list in the shared folder: the parse and the commit
+    # below read the same list even if more files arrive meanwhile.
+    run_list = f"{table_dir}/_runs/{uuid.uuid4().hex}"
+    pending.select("file_name").write.parquet(run_list)
+    names = spark.read.parquet(run_list)
+    chosen = names.count()
+    if not chosen:
+        return 0
+    batch = files.join(names, "file_name", "left_semi")
+    parsed = exports.parse_export_files(batch).withColumn("file_key", F.md5("file_name"))
+    (
+        parsed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("kind", "file_key")
+        .parquet(f"{table_dir}/parsed")
+    )
+    if fail_before_commit:
+        raise RuntimeError("stopped before commit")
+    names.withColumn("file_key", F.md5("file_name")).write.mode("append").parquet(f"{table_dir}/_commits")
+    return chosen
+
+
+def committed_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good rows of committed files only."""
+    keys = _committed(spark, table_dir).select("file_key").distinct()
+    parsed = spark.read.parquet(f"{table_dir}/parsed").where(F.col("kind") == "row")
+    return exports.good_rows(parsed.join(keys, "file_key", "left_semi"))
+
+
+def resume_export_ingest(spark: SparkSession, base_dir: str, table_dir: str | None = None, files_per_run: int = 2) -> DataFrame:
+    """Run incremental ingests until every delivered file is committed; return the table.
+
+    Each run handles the next ``files_per_run`` uncommitted files in arrival
+    order; a stopped run is simply run again.
+    """
+    table_dir = table_dir or job_dir(spark, "export_table")
+    files = read_export_files(spark, base_dir)
+    while ingest_run(spark, files, table_dir, files_per_run):
+        pass
+    return committed_rows(spark, table_dir)
