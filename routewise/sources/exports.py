@@ -8,16 +8,19 @@ shuffled and no file passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routewise.schema import BAD_LINE_SCHEMA, PARSED_ROW_SCHEMA
+from routewise.sources import export_format
 from routewise.sources.export_format import OUTPUT_COLUMNS, parse_file
 
+# Ship the parsing code with the tasks, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(export_format)
+
 PARSE_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType(), False),
@@ -28,37 +31,46 @@ PARSE_SCHEMA = T.StructType(
 )
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for file_name, file_type, content in zip(batch["file_name"], batch["file_type"], batch["content"]):
-            records = []
-            for item in parse_file(file_type, file_name, bytes(content)):
-                if item[0] == "row":
-                    _, line_no, values = item
-                    records.append({"kind": "row", "file_name": file_name, "line_no": line_no, **values, "raw": None, "reason": None})
-                else:
-                    _, line_no, raw, reason = item
-                    rec = {"kind": "bad", "file_name": file_name, "line_no": line_no, "raw": raw, "reason": reason}
-                    rec.update(dict.fromkeys(OUTPUT_COLUMNS))
-                    records.append(rec)
-            if records:
-                yield _frame(records)
-
-
-def _frame(records: list[dict]) -> pd.DataFrame:
-    df = pd.DataFrame.from_records(records, columns=PARSE_SCHEMA.fieldNames())
-    df["tmsp"] = pd.to_datetime(df["tmsp"]).astype("datetime64[us]")
-    for c in ("line_no", "row_label"):
-        df[c] = df[c].astype("Int64")
-    for c in ("success", "three_d_secured"):
-        df[c] = df[c].astype("Int32")
-    df["amount"] = df["amount"].astype("float64")
-    return df
-
-
 def parse_export_files(files: DataFrame) -> DataFrame:
     """Every line of every file: ``kind`` 'row' with typed columns or 'bad' with raw text and reason."""
-    return files.select("file_name", "file_type", "content").mapInPandas(_parse_batches, PARSE_SCHEMA)
+    return files.select("file_name", "file_type", "content").mapInPandas(_task_parser(), PARSE_SCHEMA)
+
+
+def _task_parser():
+    """The batch parser as a closure, pickled by value together with its helpers."""
+    columns = PARSE_SCHEMA.fieldNames()
+    outputs = list(OUTPUT_COLUMNS)
+    parse = export_format.parse_file
+
+    def frame(records):
+        import pandas as pd
+
+        df = pd.DataFrame.from_records(records, columns=columns)
+        df["tmsp"] = pd.to_datetime(df["tmsp"]).astype("datetime64[us]")
+        for c in ("line_no", "row_label"):
+            df[c] = df[c].astype("Int64")
+        for c in ("success", "three_d_secured"):
+            df[c] = df[c].astype("Int32")
+        df["amount"] = df["amount"].astype("float64")
+        return df
+
+    def run(batches):
+        for batch in batches:
+            for file_name, file_type, content in zip(batch["file_name"], batch["file_type"], batch["content"]):
+                records = []
+                for item in parse(file_type, file_name, bytes(content)):
+                    if item[0] == "row":
+                        _, line_no, values = item
+                        records.append({"kind": "row", "file_name": file_name, "line_no": line_no, **values, "raw": None, "reason": None})
+                    else:
+                        _, line_no, raw, reason = item
+                        rec = {"kind": "bad", "file_name": file_name, "line_no": line_no, "raw": raw, "reason": reason}
+                        rec.update(dict.fromkeys(outputs))
+                        records.append(rec)
+                if records:
+                    yield frame(records)
+
+    return run
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -1 +1,323 @@
-"""(in progress)"""
+"""Structured Streaming jobs over arriving attempts and export files.
+
+Every job reads a stream, keeps its state in Spark's checkpointed state store
+or in small per-batch files under its own folder, and writes idempotently per
+micro-batch (``batch=<id>`` folders overwritten on replay), so a restart from
+the checkpoint neither loses nor repeats rows.  Each ``run_*`` function drains
+what is available (``availableNow``) and returns the sink as a batch table.
+
+Attempts are expected to arrive in ascending ``row_id`` (file order), one
+micro-batch after another.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from routewise.operators import cleaning
+from routewise.operators.sequence import SequenceState, annotate_sequence, state_after
+from routewise.schema import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA, DATA_COLUMNS, EXPORT_FILE_SCHEMA
+from routewise.session import job_dir
+from routewise.sources.tables import FeeSchedule
+
+BLOCK_ROWS = 1 << 16
+ATTEMPT_DDL = (
+    "row_id bigint, tmsp timestamp_ntz, country string, amount double, success int, PSP string, "
+    "three_d_secured int, card string"
+)
+
+
+def attempt_stream(
+    spark: SparkSession, source: str, pattern: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Attempts arriving as Parquet files in the folder ``source`` (names matching ``pattern``)."""
+    reader = spark.readStream.schema(ATTEMPT_SCHEMA)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
+
+
+def _drain(writer, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
+def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema + ", batch long").parquet(folder)
+    except Exception:  # nothing written yet
+        return spark.createDataFrame([], schema + ", batch long")
+
+
+# -- small per-batch state records (one JSON text per batch id) --------------------
+
+
+def _load_state(spark: SparkSession, folder: str, batch_id: int) -> dict | None:
+    """State left by the latest batch before ``batch_id`` (a replayed batch ignores its own)."""
+    try:
+        rows = (
+            spark.read.schema("state string, batch long")
+            .parquet(f"{folder}/state")
+            .where(F.col("batch") < batch_id)
+            .orderBy(F.desc("batch"))
+            .limit(1)
+            .collect()
+        )
+    except Exception:  # no state yet
+        return None
+    return json.loads(rows[0]["state"]) if rows else None
+
+
+def _save_state(spark: SparkSession, folder: str, batch_id: int, state: dict) -> None:
+    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/state/batch={batch_id}"
+    )
+
+
+# -- windowed counts ---------------------------------------------------------------
+
+
+def _complete_table_sink(folder: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/current")
+
+    return sink
+
+
+def hourly_provider_rates(stream: DataFrame) -> DataFrame:
+    rows = stream.where(F.col("tmsp").isNotNull() & F.col("PSP").isNotNull() & F.col("success").isNotNull())
+    t = F.col("tmsp")
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return rows.groupBy(hour_start.alias("window_start"), "PSP").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success") == 1).alias("successes")
+    ).withColumn("rate", F.col("successes") / F.col("attempts"))
+
+
+def run_hourly_provider_rates(spark: SparkSession, source: str, folder: str, pattern: str | None = None) -> DataFrame:
+    """Hourly attempts, successes and rate per provider; late rows update their hour.
+
+    No watermark: the state holds one row per hour and provider, which grows
+    with the covered period only, and the complete result is rewritten per batch.
+    """
+    agg = hourly_provider_rates(attempt_stream(spark, source, pattern))
+    _drain(agg.writeStream.outputMode("complete").foreachBatch(_complete_table_sink(folder)), f"{folder}/_checkpoint")
+    return spark.read.parquet(f"{folder}/current").select("window_start", "PSP", "attempts", "successes", "rate")
+
+
+def run_provider_health(
+    spark: SparkSession, source: str, folder: str, min_rate: float = 0.1, min_attempts: int = 50,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Alerts for (clock hour, provider) with enough attempts and a success rate below ``min_rate``."""
+    agg = hourly_provider_rates(attempt_stream(spark, source, pattern))
+    alerts = agg.where((F.col("attempts") >= min_attempts) & (F.col("rate") < min_rate)).select(
+        "window_start", "PSP", "attempts", "rate"
+    )
+    _drain(alerts.writeStream.outputMode("complete").foreachBatch(_complete_table_sink(folder)), f"{folder}/_checkpoint")
+    return spark.read.schema("window_start timestamp_ntz, PSP string, attempts bigint, rate double").parquet(
+        f"{folder}/current"
+    )
+
+
+def run_daily_volume(spark: SparkSession, source: str, folder: str, lateness: str = "2 days", pattern: str | None = None) -> DataFrame:
+    """Daily attempts and successes with a watermark: rows later than ``lateness`` are dropped.
+
+    Updated days are written per batch; the latest version of each day wins.
+    """
+    stream = attempt_stream(spark, source, pattern).where(F.col("tmsp").isNotNull())
+    timed = stream.withColumn("event_time", F.col("tmsp").cast("timestamp")).withWatermark("event_time", lateness)
+    daily = timed.groupBy(F.window("event_time", "1 day").alias("w")).agg(
+        F.count("success").alias("attempts"), F.count_if(F.col("success") == 1).alias("successes")
+    ).select(F.to_date(F.col("w.start")).alias("date"), "attempts", "successes")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{folder}/updates", batch_id)
+
+    _drain(daily.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    updates = _read_batches(spark, f"{folder}/updates", "date date, attempts bigint, successes bigint")
+    latest = Window.partitionBy("date").orderBy(F.desc("batch"))
+    return updates.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(
+        "date", "attempts", "successes", (F.col("successes") / F.col("attempts")).alias("rate")
+    )
+
+
+# -- first copies --------------------------------------------------------------------
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate per distinct row: its lowest and highest row_id so far.
+
+    The state (one row per distinct row, in the checkpointed state store) is
+    what makes a repeat arriving hours later recognisable.
+    """
+    return stream.groupBy(*DATA_COLUMNS).agg(F.min("row_id").alias("row_id"), F.max("row_id").alias("_last"))
+
+
+def _new_first_copies(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Rows of this batch's updated groups that first appeared in this batch.
+
+    With attempts arriving in ascending row_id, a group is new exactly when
+    its lowest row_id lies above every row_id of the earlier batches.
+    """
+    spark = batch.sparkSession
+    prior = _load_state(spark, folder, batch_id)
+    high_water = prior["high_water"] if prior else None
+    fresh = batch if high_water is None else batch.where(F.col("row_id") > F.lit(high_water))
+    top = batch.agg(F.max("_last")).first()[0]
+    _save_state(spark, folder, batch_id, {"high_water": top if top is not None else high_water})
+    return fresh.select(*ATTEMPT_COLUMNS)
+
+
+def run_deduplicate(spark: SparkSession, source: str, folder: str, pattern: str | None = None) -> DataFrame:
+    """First copies of repeated rows, emitted once, as the stream arrives."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_new_first_copies(batch, folder, batch_id), f"{folder}/out", batch_id)
+
+    _drain(first_copies(attempt_stream(spark, source, pattern)).writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    return _read_batches(spark, f"{folder}/out", ATTEMPT_DDL).select(*ATTEMPT_COLUMNS)
+
+
+# -- file-order sequences across micro-batches ---------------------------------------
+
+
+def _sequence_state(saved: dict | None) -> SequenceState | None:
+    if not saved or "sequence" not in saved:
+        return None
+    return SequenceState(**saved["sequence"])
+
+
+def _annotate_batch(spark: SparkSession, fresh: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, dict | None]:
+    """Annotates this batch's new usable rows, continuing the previous batch's sequence.
+
+    The batch is written first (it is read twice: for the output and for the
+    state handed to the next batch).
+    """
+    prior = _load_state(spark, folder, batch_id)
+    path = f"{folder}/batches/batch={batch_id}"
+    fresh.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    annotated = annotate_sequence(rows, BLOCK_ROWS, _sequence_state(prior))
+    return annotated, prior
+
+
+def run_retry_detection(spark: SparkSession, source: str, folder: str, sched: FeeSchedule, pattern: str | None = None) -> DataFrame:
+    """Gap, retry flag and chain position of every usable first copy, in arrival order."""
+    usable = attempt_stream(spark, source, pattern).where(cleaning.usable_condition(sched))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = _new_first_copies(batch, f"{folder}/dedup", batch_id)
+        annotated, prior = _annotate_batch(session, fresh, folder, batch_id)
+        out = annotated.select("row_id", "timedelta", "is_retry", "retry_count")
+        _write_batch(out, f"{folder}/out", batch_id)
+        state = state_after(annotated, _sequence_state(prior))
+        _save_state(session, folder, batch_id, {"sequence": state.__dict__})
+
+    _drain(first_copies(usable).writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    return _read_batches(
+        spark, f"{folder}/out", "row_id bigint, timedelta bigint, is_retry boolean, retry_count bigint"
+    ).drop("batch")
+
+
+def run_score_attempts(spark: SparkSession, source: str, folder: str, model_dir: str, sched: FeeSchedule, pattern: str | None = None) -> DataFrame:
+    """Scores each kept attempt with a saved success tree as it arrives."""
+    from routewise.operators import models
+    from routewise.plans.features import build_model_features
+    from routewise.plans.routing_jobs import align_features
+
+    model, vocab, names = models.load_success_model(spark, model_dir)
+    kept = attempt_stream(spark, source, pattern).where(
+        cleaning.usable_condition(sched)
+        & F.col("success").isNotNull()
+        & F.col("amount").isNotNull()
+        & F.col("three_d_secured").isNotNull()
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = _new_first_copies(batch, f"{folder}/dedup", batch_id)
+        annotated, prior = _annotate_batch(session, fresh, folder, batch_id)
+        feats = build_model_features(annotated, sched, vocab, strict=False)
+        scored = models.success_probability(model, align_features(feats, vocab, names), "features", "p_success")
+        out = scored.select("row_id", "p_success", F.when(F.col("p_success") > 0.5, 1).otherwise(0).alias("predicted"))
+        _write_batch(out, f"{folder}/out", batch_id)
+        state = state_after(annotated, _sequence_state(prior))
+        _save_state(session, folder, batch_id, {"sequence": state.__dict__})
+
+    _drain(first_copies(kept).writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    return _read_batches(spark, f"{folder}/out", "row_id bigint, p_success double, predicted int").drop("batch")
+
+
+# -- export files ----------------------------------------------------------------------
+
+
+def run_export_file_ingest(spark: SparkSession, source: str, folder: str, pattern: str | None = None) -> DataFrame:
+    """Parses export files as they are delivered into the attempts table (exactly once)."""
+    from routewise.sources import exports
+
+    reader = spark.readStream.schema(EXPORT_FILE_SCHEMA).option("maxFilesPerTrigger", 1)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.parquet(source)
+    parsed = exports.parse_export_files(files)
+    writer = parsed.writeStream.format("parquet").option("path", f"{folder}/parsed").partitionBy("kind")
+    _drain(writer, f"{folder}/_checkpoint")
+    table = spark.read.schema(exports.PARSE_SCHEMA).parquet(f"{folder}/parsed")
+    return exports.good_rows(table.where(F.col("kind") == "row"))
+
+
+# -- registered jobs: (spark, folder of tables) -----------------------------------------
+
+
+def _pattern(name: str) -> str:
+    return f"{name}.parquet"
+
+
+def stream_provider_hourly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_hourly_provider_rates(spark, base_dir, job_dir(spark, "stream_hourly"), pattern=_pattern("payment_attempts"))
+
+
+def stream_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_daily_volume(spark, base_dir, job_dir(spark, "stream_daily"), pattern=_pattern("payment_attempts"))
+
+
+def stream_provider_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_provider_health(spark, base_dir, job_dir(spark, "stream_health"), pattern=_pattern("payment_attempts"))
+
+
+def stream_deduplicate_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_deduplicate(spark, base_dir, job_dir(spark, "stream_dedup"), pattern=_pattern("payment_attempts"))
+
+
+def stream_retry_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    from routewise.plans.common import schedule
+
+    return run_retry_detection(
+        spark, base_dir, job_dir(spark, "stream_retries"), schedule(spark, base_dir), pattern=_pattern("payment_attempts")
+    )
+
+
+def stream_score_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trains and saves the success tree once, then scores the attempt stream with it."""
+    from routewise.plans.routing_jobs import prepare_success_model
+
+    sm = prepare_success_model(spark, base_dir, save=True)
+    return run_score_attempts(
+        spark, base_dir, job_dir(spark, "stream_score"), f"{sm.folder}/model", sm.schedule,
+        pattern=_pattern("payment_attempts"),
+    )
+
+
+def stream_export_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_export_file_ingest(spark, base_dir, job_dir(spark, "stream_exports"), pattern=_pattern("attempt_files"))
