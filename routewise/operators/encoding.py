@@ -54,16 +54,24 @@ class Vocabulary:
 
 
 def fit_vocabulary(df: DataFrame, columns: list[str]) -> Vocabulary:
-    table = vocabulary_table(df, columns)
-    sizes = {r["feature"]: r["n"] for r in table.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for feature, n in sizes.items():
-        if n > MAX_VOCABULARY:
-            raise ValueError(f"{feature} has {n} distinct values, more than {MAX_VOCABULARY}")
-    rows = table.collect()
+    """Distinct values per column in one distributed pass; at most a bounded list reaches the driver.
+
+    Code-point order equals the byte order of UTF-8, which is how Python
+    compares the collected strings.
+    """
+    longform = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])).alias("kv")
+    ).select("kv.feature", "kv.value")
+    limit = MAX_VOCABULARY * len(columns) + 1
+    rows = longform.distinct().limit(limit).collect()
     values: dict[str, list] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["feature"], r["position"])):
+    for r in rows:
         values[r["feature"]].append(r["value"])
-    return Vocabulary({c: tuple(values[c]) for c in columns})
+    for feature, vals in values.items():
+        if len(vals) > MAX_VOCABULARY or len(rows) == limit:
+            raise ValueError(f"{feature} has more than {MAX_VOCABULARY} distinct values")
+    ordered = {c: tuple(sorted((v for v in vals if v is not None)) + ([None] if None in vals else [])) for c, vals in values.items()}
+    return Vocabulary(ordered)
 
 
 def save_vocabulary(spark: SparkSession, vocab: Vocabulary, path: str) -> None:
@@ -99,7 +107,13 @@ def one_hot(df: DataFrame, vocab: Vocabulary, feature: str, out_col: str, strict
     pos = F.col(pos_col)
     if strict:
         pos = F.when(pos.isNull(), F.raise_error(F.concat(F.lit(f"unseen {feature} value: "), F.col(feature).cast("string")))).otherwise(pos)
-    array = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.when(i == pos, 1.0).otherwise(0.0)) if n else F.array().cast("array<double>")
+    zeros = F.array_repeat(F.lit(0.0), n)
+    if n:
+        # n - 1 zeros with a 1.0 inserted at the value's position: native expressions only.
+        hot = F.array_insert(F.array_repeat(F.lit(0.0), n - 1), pos + 1, F.lit(1.0))
+        array = F.coalesce(hot, zeros)
+    else:
+        array = zeros
     return joined.withColumn(out_col, array).drop(pos_col)
 
 

@@ -22,7 +22,7 @@ from routewise.schema import SPLIT_SEED
 
 SUCCESS_MAX_DEPTH = 5
 PROVIDER_MAX_DEPTH = 30  # MLlib's deepest tree, standing in for "no depth limit"
-MAX_BINS = 1024
+MAX_BINS = 256
 
 
 def feature_vector(scalars: list[Column], arrays: list[Column]) -> Column:
