@@ -9,6 +9,7 @@ sequences.  Only the few rows holding the wanted ranks reach the driver.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,9 +70,9 @@ def ranked_distinct(
     """Adds ``below``: the total ``weight`` of strictly smaller values (per ``group``).
 
     ``counts`` holds one row per distinct non-null ``value`` (and group).  The
-    values are cut into at most ``ranges`` ranges per group by approximate
-    quantiles, each range is summed with a window, and the per-range totals (at
-    most ``ranges`` rows per group) are broadcast back.  Returns the ranked
+    values are cut into ranges at approximate quantiles (at most ``ranges`` cut
+    points per group), each range is summed with a window, and the per-range
+    totals (one small row per range) are broadcast back.  Returns the ranked
     DataFrame and the collected per-group totals (``_g``, ``_n`` and any
     ``extra_aggs``) of the one action that found the cut points.
     """
@@ -83,14 +84,13 @@ def ranked_distinct(
         F.percentile_approx("_key", probs, 10 * ranges).alias("_cuts"),
         *(extra_aggs or []),
     ).collect()
-    spark = counts.sparkSession
-    cuts = spark.createDataFrame(
-        [(t["_g"], sorted(set(c for c in (t["_cuts"] or []) if c is not None))) for t in totals],
-        "_g string, _cuts array<double>",
-    )
-    bucketed = keyed.join(F.broadcast(cuts), "_g").withColumn(
-        "_rng", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_key")))
-    ).drop("_cuts")
+    # One sorted list of cut points serves every group: within a group the
+    # range index stays monotone in the value, and each group's own cuts are
+    # among them, so no range is wider than with the group's cuts alone.  The
+    # range of a value is then a binary search (Bucketizer), not a scan.
+    cut_points = sorted({float(c) for t in totals for c in (t["_cuts"] or []) if c is not None})
+    splits = [float("-inf"), *(cut_points or [0.0]), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_rng", handleInvalid="keep").transform(keyed)
     in_range = Window.partitionBy("_g", "_rng").orderBy("_key")
     local = bucketed.withColumn(
         "_local", F.coalesce(F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
