@@ -21,31 +21,27 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 100) -> DataF
 
     ``bins`` equal-width bins from min to max (min-0.5 to max+0.5 when they are
     equal); a value on an inner edge goes to the upper bin and the max to the
-    last bin.  Empty bins are kept; no rows when there are no values.
+    last bin.  Empty bins are kept; no rows when there are no values.  The
+    bounds are one small aggregate read back as literals.
     """
     spark = values.sparkSession
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    bounds = v.agg(F.min("v").alias("mn"), F.max("v").alias("mx"), F.count(F.lit(1)).alias("n"))
-    bounds = bounds.where(F.col("n") > 0).select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    )
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    mn, mx, n = v.agg(F.min("v"), F.max("v"), F.count(F.lit(1))).first()
+    if not n:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
+    width = (hi - lo) / bins
     counts = (
-        v.crossJoin(F.broadcast(bounds))
-        .select(F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1)).cast("int").alias("bin"))
+        v.select(F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    return (
-        grid.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.col("lo") + F.col("bin") * width).alias("lower"),
-            (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        )
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
+        "bin",
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
+        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 

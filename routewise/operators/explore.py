@@ -115,7 +115,7 @@ def profile_table(attempts: DataFrame) -> DataFrame:
         .groupBy("column")
         .agg(F.max("n").alias("top_count"), F.count(F.lit(1)).alias("distinct"))
     )
-    dups = repeated_row_count(attempts)
+    dups = repeated_row_count(attempts).first()["duplicate_rows"]
     stack = ", ".join(
         f"'{c}', `{c}__missing`, "
         + (f"`{c}__zeros`, `{c}__skew`" if c in NUMERIC_COLUMNS else "cast(null as bigint), cast(null as double)")
@@ -124,7 +124,7 @@ def profile_table(attempts: DataFrame) -> DataFrame:
     per_col = stats.selectExpr(f"stack({len(data_cols)}, {stack}) as (`column`, missing, zeros, skewness)")
     return (
         per_col.join(F.broadcast(top), "column", "left")
-        .crossJoin(F.broadcast(dups))
+        .withColumn("duplicate_rows", F.lit(dups))
         .select(
             "column",
             F.col("missing").cast("long"),
@@ -279,21 +279,37 @@ def country_card_grid(attempts: DataFrame) -> DataFrame:
     )
 
 
+# The category list of a grid is read to the driver; a breakdown wider than
+# this is refused rather than gathered.
+MAX_GRID_CATEGORIES = 100_000
+
+
+def _categories(df: DataFrame, column: str) -> list:
+    values = [r[0] for r in df.select(column).distinct().limit(MAX_GRID_CATEGORIES + 1).collect()]
+    if len(values) > MAX_GRID_CATEGORIES:
+        raise ValueError(f"more than {MAX_GRID_CATEGORIES} values of {column}")
+    return values
+
+
+def _full_grid(buckets: DataFrame, bucket_name: str, category: str, values: list, dtype: str) -> DataFrame:
+    """Every observed bucket with every observed category value (an explode, not a join)."""
+    options = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype}>")
+    return buckets.select(bucket_name, F.explode(options).alias(category))
+
+
 def _share_grid(rows: DataFrame, bucket, bucket_name: str, category: str) -> DataFrame:
     """Percent of each category within each bucket; 0 for absent pairs.
 
-    The full grid is every observed bucket times every observed category; both
-    lists are distinct values of the rows (a partial aggregate each), and the
-    bucket list of hours or dates is small by construction.
+    Counts are one grouped aggregate; the grid of every observed bucket and
+    category comes from exploding the (size-checked) category list per bucket.
     """
     counted = rows.groupBy(bucket.alias(bucket_name), F.col(category)).agg(F.count(F.lit(1)).alias("n"))
-    buckets = counted.select(bucket_name).distinct()
-    cats = counted.select(category).distinct()
     totals = counted.groupBy(bucket_name).agg(F.sum("n").alias("total"))
+    dtype = dict(counted.dtypes)[category]
+    grid = _full_grid(totals, bucket_name, category, _categories(counted, category), dtype)
     return (
-        buckets.crossJoin(cats)
+        grid.join(totals, bucket_name)
         .join(counted, [bucket_name, category], "left")
-        .join(totals, bucket_name)
         .select(
             bucket_name,
             category,
@@ -321,8 +337,9 @@ def weekday_rate_grid(attempts: DataFrame, category: str) -> DataFrame:
         F.avg("success").cast("double").alias("rate")
     )
     days = rated.select("weekday").distinct()
-    cats = rated.select(category).distinct()
-    return days.crossJoin(cats).join(rated, ["weekday", category], "left").select("weekday", category, "rate")
+    dtype = dict(rated.dtypes)[category]
+    grid = _full_grid(days, "weekday", category, _categories(rated, category), dtype)
+    return grid.join(rated, ["weekday", category], "left").select("weekday", category, "rate")
 
 
 def rolling_daily_volume(attempts: DataFrame) -> DataFrame:

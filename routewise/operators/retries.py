@@ -91,14 +91,13 @@ def key_skew(usable: DataFrame, top: int = 10) -> DataFrame:
 
     from routewise.schema import RETRY_KEY
 
-    total = usable.agg(F.count(F.lit(1)).alias("total"))
+    total = usable.count()
     keyed = usable.where(F.col("country").isNotNull() & F.col("amount").isNotNull()
                          & F.col("three_d_secured").isNotNull() & F.col("card").isNotNull())
     counts = keyed.groupBy(*RETRY_KEY).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.desc("rows"), *[F.asc(k) for k in RETRY_KEY]]
     best = counts.orderBy(*order).limit(top)
     return (
-        best.crossJoin(F.broadcast(total))
-        .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        .select("rank", *RETRY_KEY, "rows", (F.col("rows") / F.col("total")).alias("share"))
+        best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        .select("rank", *RETRY_KEY, "rows", (F.col("rows") / F.lit(total)).alias("share"))
     )

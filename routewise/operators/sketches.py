@@ -90,9 +90,5 @@ def heavy_keys(attempts: DataFrame, report_share: float = 0.0075) -> DataFrame:
     """
     keyed = _key_rows(attempts)
     counts = keyed.groupBy(*RETRY_KEY).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = keyed.agg(F.count(F.lit(1)).alias("n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_rows") >= F.col("n") * F.lit(report_share))
-        .select(*RETRY_KEY, "est_rows")
-    )
+    total = keyed.count()
+    return counts.where(F.col("est_rows") >= F.lit(total * report_share)).select(*RETRY_KEY, "est_rows")
