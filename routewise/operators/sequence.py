@@ -9,8 +9,10 @@ cut into blocks of consecutive ``row_id`` values:
 2. Each block contributes one summary row (its last row, its row count, its
    latest chain start and switch).  Prefix results over the summary table give
    what every block inherits from the blocks before it.  The summary has at most
-   ``max_blocks`` rows, so the unpartitioned window over it and its broadcast
-   are bounded regardless of the table size.
+   ``max_blocks`` rows, so the unpartitioned window over it stays bounded
+   regardless of the table size.  It is joined back on the block number: the
+   rows are already partitioned (and sorted) by block, so only the summary
+   moves, and Spark broadcasts it instead whenever it is small.
 3. The inherited value fills in where the in-block window has nothing.
 
 Since ``row_id`` is unique, a block never holds more than ``block_rows`` rows,
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from routewise.schema import RETRY_KEY
 
 DEFAULT_MIN_BLOCK_ROWS = 1 << 16
-DEFAULT_MAX_BLOCKS = 50_000
+DEFAULT_MAX_BLOCKS = 1_000_000
 
 # Columns of the previous row that the annotations need.
 PREVIOUS_FIELDS = ["row_id", "tmsp", "PSP", *RETRY_KEY]
@@ -110,7 +112,7 @@ def annotate_sequence(
         F.lag("_last").over(by_block).alias("_prev_carry"),
         F.coalesce(F.sum("_n").over(before_block), F.lit(0)).alias("_offset"),
     )
-    joined = first.join(F.broadcast(inherited), "_blk")
+    joined = first.join(inherited, "_blk")
 
     prev_parts = [F.col("_prev_in"), F.col("_prev_carry")]
     carried = _state_struct(state)
@@ -163,7 +165,7 @@ def annotate_sequence(
         F.max("_bcp").over(before_block).alias("_ccp"),
         F.max("_bsw").over(before_block).alias("_csw"),
     )
-    done = second.join(F.broadcast(inherited2), "_blk")
+    done = second.join(inherited2, "_blk")
 
     def carry(local: str, inherited_col: str, value) -> Column:
         parts = [F.col(local), F.col(inherited_col)]

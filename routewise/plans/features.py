@@ -110,7 +110,9 @@ def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = attempts(spark, base_dir)
     sched = schedule(spark, base_dir)
     usable = cleaning.usable_attempts(raw, sched)
-    vocab = encoding.fit_vocabulary(usable, ["country", "card"])
+    # Removing repeats does not change which values occur, so the vocabulary
+    # is read from the filtered rows without the deduplicating shuffle.
+    vocab = encoding.fit_vocabulary(raw.where(cleaning.usable_condition(sched)), ["country", "card"])
     df = with_time_features(annotate_sequence(usable, choose_block_rows(raw))).withColumns(
         {"cost": sched.realized_fee(F.col("PSP"), F.col("success")), "PSP_switch": F.col("switch_step")}
     )
