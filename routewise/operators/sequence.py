@@ -10,9 +10,9 @@ cut into blocks of consecutive ``row_id`` values:
    latest chain start and switch).  Prefix results over the summary table give
    what every block inherits from the blocks before it.  The summary has at most
    ``max_blocks`` rows, so the unpartitioned window over it stays bounded
-   regardless of the table size.  It is joined back on the block number: the
-   rows are already partitioned (and sorted) by block, so only the summary
-   moves, and Spark broadcasts it instead whenever it is small.
+   regardless of the table size.  Up to ``BROADCAST_BLOCKS`` blocks it is
+   broadcast; beyond that it is joined back on the block number, where the rows
+   are already partitioned by block, so only the summary moves.
 3. The inherited value fills in where the in-block window has nothing.
 
 Since ``row_id`` is unique, a block never holds more than ``block_rows`` rows,
@@ -32,6 +32,9 @@ from routewise.schema import RETRY_KEY
 
 DEFAULT_MIN_BLOCK_ROWS = 1 << 16
 DEFAULT_MAX_BLOCKS = 1_000_000
+# Up to this many blocks the per-block carry tables are broadcast (a proven
+# bound of a few MB); beyond it they are joined on the block number.
+BROADCAST_BLOCKS = 100_000
 
 # Columns of the previous row that the annotations need.
 PREVIOUS_FIELDS = ["row_id", "tmsp", "PSP", *RETRY_KEY]
@@ -46,20 +49,33 @@ _FIELD_TYPES = {
 }
 
 
-def choose_block_rows(
+@dataclass(frozen=True)
+class Blocks:
+    """Block width in ``row_id`` units and an upper bound on the number of blocks."""
+
+    rows: int
+    count: int
+
+
+def choose_blocks(
     attempts: DataFrame,
     max_blocks: int = DEFAULT_MAX_BLOCKS,
     min_block_rows: int = DEFAULT_MIN_BLOCK_ROWS,
-) -> int:
-    """Block width in ``row_id`` units so that there are at most ``max_blocks`` blocks.
+) -> Blocks:
+    """Blocks so that there are at most ``max_blocks`` of them.
 
     Reads only the ``row_id`` column of the given (raw) table.
     """
     lo, hi = attempts.agg(F.min("row_id"), F.max("row_id")).first()
     if lo is None:
-        return min_block_rows
+        return Blocks(min_block_rows, 1)
     span = int(hi) - int(lo) + 1
-    return max(min_block_rows, -(-span // max_blocks))
+    width = max(min_block_rows, -(-span // max_blocks))
+    return Blocks(width, int(hi) // width - int(lo) // width + 1)
+
+
+def choose_block_rows(attempts: DataFrame, max_blocks: int = DEFAULT_MAX_BLOCKS) -> int:
+    return choose_blocks(attempts, max_blocks).rows
 
 
 @dataclass(frozen=True)
@@ -85,7 +101,7 @@ def _state_struct(state: SequenceState | None) -> Column | None:
 
 def annotate_sequence(
     rows: DataFrame,
-    block_rows: int = DEFAULT_MIN_BLOCK_ROWS,
+    block_rows: int | Blocks = DEFAULT_MIN_BLOCK_ROWS,
     state: SequenceState | None = None,
 ) -> DataFrame:
     """Adds the file-order annotations to usable, deduplicated attempts.
@@ -95,7 +111,19 @@ def annotate_sequence(
     toward zero, 0 on the first row), ``is_retry``, ``switch_step``,
     ``chain_id`` (row_id of the chain's first row), ``retry_count`` and
     ``switch_sticky``.
+
+    Given ``Blocks`` with a count up to ``BROADCAST_BLOCKS``, the carry tables
+    are broadcast; otherwise Spark joins them on the block number.
     """
+    if isinstance(block_rows, Blocks):
+        small = block_rows.count <= BROADCAST_BLOCKS
+        block_rows = block_rows.rows
+    else:
+        small = False
+
+    def attach(df: DataFrame, carry: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(carry) if small else carry, "_blk")
+
     blk = F.expr(f"(row_id - pmod(row_id, {int(block_rows)})) div {int(block_rows)}")
     snap = F.struct(*[F.col(c) for c in PREVIOUS_FIELDS])
     in_block = Window.partitionBy("_blk").orderBy("row_id")
@@ -112,7 +140,7 @@ def annotate_sequence(
         F.lag("_last").over(by_block).alias("_prev_carry"),
         F.coalesce(F.sum("_n").over(before_block), F.lit(0)).alias("_offset"),
     )
-    joined = first.join(inherited, "_blk")
+    joined = attach(first, inherited)
 
     prev_parts = [F.col("_prev_in"), F.col("_prev_carry")]
     carried = _state_struct(state)
@@ -165,7 +193,7 @@ def annotate_sequence(
         F.max("_bcp").over(before_block).alias("_ccp"),
         F.max("_bsw").over(before_block).alias("_csw"),
     )
-    done = second.join(inherited2, "_blk")
+    done = attach(second, inherited2)
 
     def carry(local: str, inherited_col: str, value) -> Column:
         parts = [F.col(local), F.col(inherited_col)]

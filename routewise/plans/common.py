@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routewise.operators.cleaning import usable_attempts
-from routewise.operators.sequence import annotate_sequence, choose_block_rows
+from routewise.operators.sequence import annotate_sequence, choose_blocks
 from routewise.schema import REFERENCE_SCHEDULE
 from routewise.sources.tables import FeeSchedule, load_schedule, read_attempts, read_fee_table
 
@@ -27,4 +27,4 @@ def annotated(spark: SparkSession, base_dir: str, block_rows: int | None = None)
     """Usable rows with gaps, retry flags, chains and switch flags in file order."""
     raw = attempts(spark, base_dir)
     rows = usable_attempts(raw, schedule(spark, base_dir))
-    return annotate_sequence(rows, block_rows or choose_block_rows(raw))
+    return annotate_sequence(rows, block_rows or choose_blocks(raw))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.calendar import calendar_parts, cyclical_encode
 from routewise.operators import cleaning, encoding, split
-from routewise.operators.sequence import annotate_sequence, choose_block_rows
+from routewise.operators.sequence import annotate_sequence, choose_blocks
 from routewise.plans.common import attempts, schedule
 from routewise.schema import ATTEMPT_COLUMNS, CATEGORICAL_COLUMNS, RETRY_KEY
 from routewise.session import job_dir
@@ -40,7 +40,7 @@ def with_time_features(df: DataFrame) -> DataFrame:
 
 def annotated_usable(raw: DataFrame, sched: FeeSchedule, block_rows: int | None = None) -> DataFrame:
     rows = cleaning.usable_attempts(raw, sched)
-    return annotate_sequence(rows, block_rows or choose_block_rows(raw))
+    return annotate_sequence(rows, block_rows or choose_blocks(raw))
 
 
 def build_model_features(
@@ -113,7 +113,7 @@ def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
     # Removing repeats does not change which values occur, so the vocabulary
     # is read from the filtered rows without the deduplicating shuffle.
     vocab = encoding.fit_vocabulary(raw.where(cleaning.usable_condition(sched)), ["country", "card"])
-    df = with_time_features(annotate_sequence(usable, choose_block_rows(raw))).withColumns(
+    df = with_time_features(annotate_sequence(usable, choose_blocks(raw))).withColumns(
         {"cost": sched.realized_fee(F.col("PSP"), F.col("success")), "PSP_switch": F.col("switch_step")}
     )
     for c in ["country", "card"]:
