@@ -85,6 +85,20 @@ def switch_effect(annotated: DataFrame) -> DataFrame:
     )
 
 
+def chain_outcome_by_first_provider(annotated: DataFrame) -> DataFrame:
+    """Chains grouped by the provider of their first attempt: count, length and success share."""
+    chains = annotated.groupBy("chain_id").agg(
+        F.min_by("PSP", "row_id").alias("first_psp"),
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.bool_or(F.col("success") == 1), F.lit(False)).alias("ok"),
+    )
+    return chains.groupBy("first_psp").agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.avg("n").alias("mean_attempts"),
+        F.avg(F.col("ok").cast("double")).alias("success_rate"),
+    )
+
+
 def key_skew(usable: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` payment keys by usable rows, with their share of all usable rows."""
     from pyspark.sql import Window

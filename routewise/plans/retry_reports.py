@@ -83,3 +83,8 @@ def switch_effect_on_chain_success(spark: SparkSession, base_dir: str) -> DataFr
 def retry_key_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten payment keys with the most usable rows and their share."""
     return retries.key_skew(usable(spark, base_dir))
+
+
+def chain_outcome_by_first_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often retry chains end in success, by the provider their first attempt went to."""
+    return retries.chain_outcome_by_first_provider(annotated(spark, base_dir))

@@ -95,3 +95,10 @@ SELECT CAST(row_number() OVER (ORDER BY rows DESC, country, amount, three_d_secu
        country, amount, three_d_secured, card, CAST(rows AS BIGINT) AS rows,
        rows / (SELECT count(*) FROM usable) AS share
 FROM k ORDER BY rows DESC, country, amount, three_d_secured, card LIMIT 10"""
+
+CHAIN_OUTCOME_BY_FIRST_PROVIDER_SQL = f"""WITH {SEQUENCE_CTE},
+c AS (SELECT chain_id, arg_min(PSP, row_id) AS first_psp, count(*) AS n,
+             coalesce(bool_or(success = 1), false) AS ok FROM seq GROUP BY chain_id)
+SELECT first_psp, CAST(count(*) AS BIGINT) AS chains, avg(n) AS mean_attempts,
+       avg(CAST(ok AS DOUBLE)) AS success_rate
+FROM c GROUP BY first_psp"""

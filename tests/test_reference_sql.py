@@ -60,6 +60,10 @@ CASES = {
     "success_by_retry_position": (retry_reports.success_by_retry_position, retry_reports_sql.SUCCESS_BY_RETRY_POSITION_SQL),
     "switch_effect_on_chain_success": (retry_reports.switch_effect_on_chain_success, retry_reports_sql.SWITCH_EFFECT_ON_CHAIN_SUCCESS_SQL),
     "retry_key_skew": (retry_reports.retry_key_skew, retry_reports_sql.RETRY_KEY_SKEW_SQL),
+    "chain_outcome_by_first_provider": (
+        retry_reports.chain_outcome_by_first_provider,
+        retry_reports_sql.CHAIN_OUTCOME_BY_FIRST_PROVIDER_SQL,
+    ),
     "model_features": (features.model_features, features_sql.MODEL_FEATURES_SQL),
     "analysis_features": (features.analysis_features, features_sql.ANALYSIS_FEATURES_SQL),
     "provider_model_features": (features.provider_model_features, features_sql.PROVIDER_MODEL_FEATURES_SQL),
