@@ -259,6 +259,46 @@ def run_score_attempts(spark: SparkSession, source: str, folder: str, model_dir:
     return _read_batches(spark, f"{folder}/out", "row_id bigint, p_success double, predicted int").drop("batch")
 
 
+def run_routing_decisions(
+    spark: SparkSession, source: str, folder: str, model_dir: str, sched: FeeSchedule, pattern: str | None = None
+) -> DataFrame:
+    """Picks the cheapest provider of ``sched`` for each kept attempt as it arrives.
+
+    Each attempt is restated under every provider of the schedule and scored
+    with the saved success tree inside its own row, as in batch routing.
+    """
+    from routewise.operators import models, routing
+    from routewise.plans.features import SUCCESS_ARRAYS, SUCCESS_SCALARS, build_model_features
+
+    model, vocab, _ = models.load_success_model(spark, model_dir)
+    kept = attempt_stream(spark, source, pattern).where(
+        cleaning.usable_condition(sched)
+        & F.col("success").isNotNull()
+        & F.col("amount").isNotNull()
+        & F.col("three_d_secured").isNotNull()
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = _new_first_copies(batch, f"{folder}/dedup", batch_id)
+        annotated, prior = _annotate_batch(session, fresh, folder, batch_id)
+        feats = build_model_features(annotated, sched, vocab, strict=False)
+        scored = routing.score_candidates(feats, model, SUCCESS_SCALARS, SUCCESS_ARRAYS, vocab, sched)
+        best = routing.cheapest(sched)
+        out = scored.select(
+            "row_id", best["candidate"].alias("provider"), best["p_success"].alias("p_success"),
+            best["expected_cost"].alias("min_cost"),
+        )
+        _write_batch(out, f"{folder}/out", batch_id)
+        state = state_after(annotated, _sequence_state(prior))
+        _save_state(session, folder, batch_id, {"sequence": state.__dict__})
+
+    _drain(first_copies(kept).writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    return _read_batches(
+        spark, f"{folder}/out", "row_id bigint, provider string, p_success double, min_cost double"
+    ).drop("batch")
+
+
 # -- export files ----------------------------------------------------------------------
 
 
@@ -319,5 +359,16 @@ def stream_score_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_routing_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trains and saves the success tree once, then routes each arriving attempt to its cheapest provider."""
+    from routewise.plans.routing_jobs import prepare_success_model
+
+    sm = prepare_success_model(spark, base_dir, save=True)
+    return run_routing_decisions(
+        spark, base_dir, job_dir(spark, "stream_routing"), f"{sm.folder}/model", sm.schedule,
+        pattern=_pattern("payment_attempts"),
+    )
+
+
 def stream_export_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_export_file_ingest(spark, base_dir, job_dir(spark, "stream_exports"), pattern=_pattern("attempt_files"))
