@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from routewise.schema import BAD_LINE_SCHEMA, PARSED_ROW_SCHEMA
 from routewise.sources import export_format
-from routewise.sources.export_format import OUTPUT_COLUMNS, parse_file
+from routewise.sources.export_format import OUTPUT_COLUMNS
 
 # Ship the parsing code with the tasks, so executors need not have this
 # package installed.
