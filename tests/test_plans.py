@@ -21,3 +21,12 @@ def test_windows_over_attempts_are_partitioned(spark, small_dir):
         if "Window [" in line and "row_id" in line:
             # Windows that order attempt rows are always partitioned by block.
             assert "windowspecdefinition(_blk" in line
+
+
+def test_routing_does_not_shuffle_by_payment(spark, small_dir):
+    from routewise.plans import routing_jobs
+
+    sm = routing_jobs.prepare_success_model(spark, small_dir, save=False)
+    scored = routing_jobs._scored_test(sm, sm.schedule)
+    plan = _plan(scored)
+    assert "Exchange" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
