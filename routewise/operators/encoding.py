@@ -1,104 +1,75 @@
-"""Category vocabularies and one-hot arrays.
+"""Category vocabularies, positions and one-hot arrays.
 
-A vocabulary lists the distinct values of a column in code-point order with
-null last.  It is learnt with a distributed distinct, checked against a size
-bound, and kept on the driver; one-hot arrays are then built with a broadcast
-join on the value (null-safe), so each row costs one hash lookup however long
-the vocabulary is.
+A vocabulary lists the distinct values of each column in code-point order, with null last.  It
+is a table, however many values there are: rows get their value's position by a join, which
+Spark plans by the table's size.  Models take the positions as sparse vectors; one-hot arrays
+are only for tables that need them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A one-hot block wider than this would not be a sensible model input; fail
-# clearly instead of collecting an unbounded vocabulary.
-MAX_VOCABULARY = 20_000
+VOCABULARY_SCHEMA = "feature string, position int, value string"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ordered values per feature; ``None`` stands for the null category."""
+    """The folder of a vocabulary table, and the number of values per feature."""
 
-    values: dict[str, tuple]
+    path: str
+    sizes: dict[str, int]
 
-    def size(self, feature: str) -> int:
-        return len(self.values[feature])
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(VOCABULARY_SCHEMA).parquet(self.path)
 
-    def feature_names(self, feature: str) -> list[str]:
-        return [f"{feature}_{'nan' if v is None else v}" for v in self.values[feature]]
+    def positions(self, spark: SparkSession, feature: str, values: list[str]) -> dict[str, int]:
+        """Positions of a few given values; values the vocabulary lacks are left out."""
+        rows = self.table(spark).where((F.col("feature") == feature) & F.col("value").isin(values))
+        return {r["value"]: r["position"] for r in rows.collect()}
 
-    def as_rows(self) -> list[tuple]:
-        return [(f, i, v) for f, vals in self.values.items() for i, v in enumerate(vals)]
 
+def fit_vocabulary(df: DataFrame, columns: list[str], path: str) -> Vocabulary:
+    """Write the distinct values of the columns with their positions to ``path``."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
+    values = df.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
+    order = Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_last())
+    table = values.select("feature", (F.row_number().over(order) - 1).cast("int").alias("position"), "value")
+    table.write.parquet(path)
+    return load_vocabulary(df.sparkSession, path, columns)
 
-def fit_vocabulary(df: DataFrame, columns: list[str]) -> Vocabulary:
-    """Distinct values per column in one distributed pass; at most a bounded list reaches the driver.
 
-    Code-point order equals the byte order of UTF-8, which is how Python
-    compares the collected strings.
-    """
-    longform = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])).alias("kv")
-    ).select("kv.feature", "kv.value")
-    limit = MAX_VOCABULARY * len(columns) + 1
-    rows = longform.distinct().limit(limit).collect()
-    values: dict[str, list] = {c: [] for c in columns}
-    for r in rows:
-        values[r["feature"]].append(r["value"])
-    for feature, vals in values.items():
-        if len(vals) > MAX_VOCABULARY or len(rows) == limit:
-            raise ValueError(f"{feature} has more than {MAX_VOCABULARY} distinct values")
-    ordered = {c: tuple(sorted((v for v in vals if v is not None)) + ([None] if None in vals else [])) for c, vals in values.items()}
-    return Vocabulary(ordered)
-
-
-def save_vocabulary(spark: SparkSession, vocab: Vocabulary, path: str) -> None:
-    spark.createDataFrame(vocab.as_rows(), "feature string, position int, value string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(path)
-
-
-def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    rows = spark.read.parquet(path).collect()
-    values: dict[str, list] = {}
-    for r in sorted(rows, key=lambda r: (r["feature"], r["position"])):
-        values.setdefault(r["feature"], []).append(r["value"])
-    return Vocabulary({k: tuple(v) for k, v in values.items()})
-
-
-def one_hot(df: DataFrame, vocab: Vocabulary, feature: str, out_col: str, strict: bool = True) -> DataFrame:
-    """Adds ``out_col``: a 0/1 double array with one entry per vocabulary value.
-
-    With ``strict`` a value missing from the vocabulary raises an error, as an
-    encoder fitted on other data would; otherwise it encodes as all zeros.
+def load_vocabulary(spark: SparkSession, path: str, columns: list[str] | None = None) -> Vocabulary:
+    counts = spark.read.schema(VOCABULARY_SCHEMA).parquet(path).groupBy("feature").count().collect()
+    return Vocabulary(path, dict.fromkeys(columns or [], 0) | {r["feature"]: r["count"] for r in counts})
+
+
+def with_position(df: DataFrame, vocab: Vocabulary, feature: str, strict: bool = True) -> DataFrame:
+    """Adds ``<feature>_position``: the value's position in the vocabulary.
+
+    With ``strict`` a value missing from the vocabulary raises an error, as an encoder fitted
+    on other data would; otherwise its position is the vocabulary's size, which encodes as
+    all zeros.
     """
-    spark = df.sparkSession
-    values = vocab.values[feature]
-    n = len(values)
-    lookup = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "_v string, _pos int")
-    pos_col = f"_pos_{out_col}"
-    joined = df.join(
-        F.broadcast(lookup.withColumnRenamed("_pos", pos_col)),
-        F.col(feature).cast("string").eqNullSafe(F.col("_v")),
-        "left",
-    ).drop("_v")
-    pos = F.col(pos_col)
+    name = f"{feature}_position"
+    lookup = vocab.table(df.sparkSession).where(F.col("feature") == feature)
+    lookup = lookup.select(F.col("value").alias("_value"), F.col("position").alias(name))
+    joined = df.join(lookup, F.col(feature).cast("string").eqNullSafe(F.col("_value")), "left").drop("_value")
+    unseen = F.lit(vocab.sizes[feature])
     if strict:
-        pos = F.when(pos.isNull(), F.raise_error(F.concat(F.lit(f"unseen {feature} value: "), F.col(feature).cast("string")))).otherwise(pos)
-    zeros = F.array_repeat(F.lit(0.0), n)
-    if n:
-        # n - 1 zeros with a 1.0 inserted at the value's position: native expressions only.
-        hot = F.array_insert(F.array_repeat(F.lit(0.0), n - 1), pos + 1, F.lit(1.0))
-        array = F.coalesce(hot, zeros)
-    else:
-        array = zeros
-    return joined.withColumn(out_col, array).drop(pos_col)
-
-
-def one_hot_literal(vocab: Vocabulary, feature: str, value) -> F.Column:
-    """The one-hot array of a fixed value, as a literal column."""
-    return F.array(*[F.lit(1.0 if v == value else 0.0) for v in vocab.values[feature]])
+        unseen = F.raise_error(F.concat(F.lit(f"unseen {feature} value: "), F.col(feature).cast("string"))).cast("int")
+    return joined.withColumn(name, F.when(F.col(name).isNull(), unseen).otherwise(F.col(name)))
+
+
+def one_hot(df: DataFrame, vocab: Vocabulary, feature: str) -> DataFrame:
+    """Adds ``<feature>_onehot``, a 0/1 double array with one entry per value, from the position."""
+    size, position = vocab.sizes[feature], F.col(f"{feature}_position")
+    array = F.array_repeat(F.lit(0.0), size)
+    if size:
+        # size - 1 zeros with a 1.0 inserted at the value's position.
+        hot = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), position + 1, F.lit(1.0))
+        array = F.when(position < size, hot).otherwise(array)
+    return df.withColumn(f"{feature}_onehot", array)

@@ -279,34 +279,27 @@ def country_card_grid(attempts: DataFrame) -> DataFrame:
     )
 
 
-# The category list of a grid is read to the driver; a breakdown wider than
-# this is refused rather than gathered.
-MAX_GRID_CATEGORIES = 100_000
+def _full_grid(counted: DataFrame, bucket: str, category: str) -> DataFrame:
+    """Every observed category value with every observed bucket.
 
-
-def _categories(df: DataFrame, column: str) -> list:
-    values = [r[0] for r in df.select(column).distinct().limit(MAX_GRID_CATEGORIES + 1).collect()]
-    if len(values) > MAX_GRID_CATEGORIES:
-        raise ValueError(f"more than {MAX_GRID_CATEGORIES} values of {column}")
-    return values
-
-
-def _full_grid(buckets: DataFrame, bucket_name: str, category: str, values: list, dtype: str) -> DataFrame:
-    """Every observed bucket with every observed category value (an explode, not a join)."""
-    options = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype}>")
-    return buckets.select(bucket_name, F.explode(options).alias(category))
+    Buckets are hours, weekdays or dates, which are few; categories can be many.  So the
+    buckets become one list, and each category value is spread over it.
+    """
+    buckets = [r[0] for r in counted.select(bucket).distinct().collect()]
+    kind = dict(counted.dtypes)[bucket]
+    options = F.array(*[F.lit(b) for b in buckets]).cast(f"array<{kind}>")
+    return counted.select(category).distinct().select(F.explode(options).alias(bucket), category)
 
 
 def _share_grid(rows: DataFrame, bucket, bucket_name: str, category: str) -> DataFrame:
     """Percent of each category within each bucket; 0 for absent pairs.
 
     Counts are one grouped aggregate; the grid of every observed bucket and
-    category comes from exploding the (size-checked) category list per bucket.
+    category comes from exploding the short list of buckets per category.
     """
     counted = rows.groupBy(bucket.alias(bucket_name), F.col(category)).agg(F.count(F.lit(1)).alias("n"))
     totals = counted.groupBy(bucket_name).agg(F.sum("n").alias("total"))
-    dtype = dict(counted.dtypes)[category]
-    grid = _full_grid(totals, bucket_name, category, _categories(counted, category), dtype)
+    grid = _full_grid(counted, bucket_name, category)
     return (
         grid.join(totals, bucket_name)
         .join(counted, [bucket_name, category], "left")
@@ -336,12 +329,44 @@ def weekday_rate_grid(attempts: DataFrame, category: str) -> DataFrame:
     rated = rows.groupBy(weekday("tmsp").cast("int").alias("weekday"), F.col(category)).agg(
         F.avg("success").cast("double").alias("rate")
     )
-    days = rated.select("weekday").distinct()
-    dtype = dict(rated.dtypes)[category]
-    grid = _full_grid(days, "weekday", category, _categories(rated, category), dtype)
+    grid = _full_grid(rated, "weekday", category)
     return grid.join(rated, ["weekday", category], "left").select("weekday", category, "rate")
 
 
+def sorted_breakdown(attempts: DataFrame) -> DataFrame:
+    """Counts, percentages and success rates per category value, in the order of the charts.
+
+    Counts and rates come largest first, percentages with the flag's 1 before its 0, and ties
+    by value.  One aggregate over all dimensions feeds the three reports.
+    """
+    dimensions = ["country", "PSP", "card", "success", "three_d_secured"]
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    counted = (
+        attempts.select(F.explode(pairs).alias("pair"), "success")
+        .select("pair.*", "success")
+        .where("value is not null")
+        .groupBy("dimension", "value")
+        .agg(F.count("*").cast("double").alias("n"), F.avg("success").alias("rate"))
+    )
+    total = F.sum("n").over(Window.partitionBy("dimension"))
+    counts = counted.where(F.col("dimension").isin("country", "PSP", "card")).select(
+        F.lit("count").alias("report"), "dimension", "value", F.col("n").alias("measure"), F.col("n").alias("rank")
+    )
+    percents = counted.where(F.col("dimension").isin("success", "three_d_secured")).select(
+        F.lit("percent").alias("report"), "dimension", "value", (100 * F.col("n") / total).alias("measure"), F.col("value").cast("double").alias("rank")
+    )
+    rates = counted.where(F.col("dimension") != "success").select(
+        F.lit("rate").alias("report"), "dimension", "value", F.col("rate").alias("measure"), F.col("rate").alias("rank")
+    )
+    order = Window.partitionBy("report", "dimension").orderBy(F.desc_nulls_last("rank"), "value")
+    return (
+        counts.unionByName(percents)
+        .unionByName(rates)
+        .select("report", "dimension", F.row_number().over(order).alias("position"), "value", "measure")
+        .orderBy("report", "dimension", "position")
+    )
+
+
 def rolling_daily_volume(attempts: DataFrame) -> DataFrame:
     """Daily attempts and the mean over that date and the two observed dates before it.
 

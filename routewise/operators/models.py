@@ -10,14 +10,16 @@ probabilities.  The provider model is a multiclass classification tree.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators.encoding import Vocabulary
+from routewise.operators.encoding import Vocabulary, load_vocabulary
 from routewise.schema import SPLIT_SEED
 
 SUCCESS_MAX_DEPTH = 5
@@ -25,16 +27,41 @@ PROVIDER_MAX_DEPTH = 30  # MLlib's deepest tree, standing in for "no depth limit
 MAX_BINS = 256
 
 
-def feature_vector(scalars: list[Column], arrays: list[Column]) -> Column:
-    """A dense vector of the scalar columns (as doubles) followed by the arrays."""
-    return array_to_vector(F.concat(F.array(*[c.cast("double") for c in scalars]), *arrays))
-
-
-def feature_names(scalars: list[str], arrays: dict[str, str], vocab: Vocabulary) -> list[str]:
-    names = list(scalars)
-    for array_col, feature in arrays.items():
-        names += vocab.feature_names(feature)
-    return names
+@dataclass(frozen=True)
+class FeatureOrder:
+    """What a model's vector holds: scalar columns, then one block per category with its size."""
+
+    scalars: tuple[str, ...]
+    categories: dict[str, int]
+
+
+def with_features(df: DataFrame, order: FeatureOrder, out: str = "features", renamed: dict[str, str] | None = None) -> DataFrame:
+    """Adds the sparse vector ``out`` of scalar columns and category positions.
+
+    ``renamed`` names other columns to read in place of some.  A scalar that the table lacks
+    counts as 0, and so does a category without a known position.
+    """
+    renamed = renamed or {}
+    columns, scalars, inputs, blocks = df.columns, [], [], []
+    for name in order.scalars:
+        source = renamed.get(name, name)
+        if source not in df.columns:
+            df = df.withColumn(source, F.lit(0.0))
+        scalars.append(source)
+    for feature, size in order.categories.items():
+        source = renamed.get(f"{feature}_position", f"{feature}_position")
+        if size:
+            position = F.coalesce(F.col(source) if source in columns else F.lit(None), F.lit(size)).cast("double")
+            kind = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            df = df.select("*", position.alias(f"_in_{feature}", metadata=kind))
+            inputs.append(f"_in_{feature}")
+            blocks.append(f"_block_{feature}")
+    if inputs:
+        # Positions beyond a vocabulary form an extra last category, which is dropped.
+        encoder = OneHotEncoder(inputCols=inputs, outputCols=blocks, handleInvalid="keep", dropLast=True)
+        df = encoder.fit(df).transform(df)
+    assembler = VectorAssembler(inputCols=[*scalars, *blocks], outputCol=out, handleInvalid="keep")
+    return assembler.transform(df).select(*columns, out)
 
 
 def train_success_tree(train: DataFrame, features: str = "features", label: str = "success") -> DecisionTreeRegressionModel:
@@ -91,21 +118,15 @@ def provider_predictions(model: DecisionTreeClassificationModel, df: DataFrame,
     )
 
 
-def save_success_model(spark: SparkSession, model: DecisionTreeRegressionModel, vocab: Vocabulary, names: list[str], path: str) -> None:
+def save_success_model(spark: SparkSession, model: DecisionTreeRegressionModel, vocab: Vocabulary, order: FeatureOrder, path: str) -> None:
     """Saves the tree, the vocabulary and the feature order together."""
-    from routewise.operators.encoding import save_vocabulary
-
     model.write().overwrite().save(f"{path}/tree")
-    save_vocabulary(spark, vocab, f"{path}/vocabulary")
-    spark.createDataFrame([(json.dumps(names),)], "names string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/feature_order"
-    )
-
+    vocab.table(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
+    saved = json.dumps([order.scalars, order.categories])
+    spark.createDataFrame([(saved,)], "feature_order string").coalesce(1).write.mode("overwrite").parquet(f"{path}/feature_order")
 
-def load_success_model(spark: SparkSession, path: str) -> tuple[DecisionTreeRegressionModel, Vocabulary, list[str]]:
-    from routewise.operators.encoding import load_vocabulary
 
+def load_success_model(spark: SparkSession, path: str) -> tuple[DecisionTreeRegressionModel, Vocabulary, FeatureOrder]:
     model = DecisionTreeRegressionModel.load(f"{path}/tree")
-    vocab = load_vocabulary(spark, f"{path}/vocabulary")
-    names = json.loads(spark.read.parquet(f"{path}/feature_order").first()["names"])
-    return model, vocab, names
+    scalars, categories = json.loads(spark.read.parquet(f"{path}/feature_order").first()["feature_order"])
+    return model, load_vocabulary(spark, f"{path}/vocabulary", list(categories)), FeatureOrder(tuple(scalars), categories)

@@ -10,9 +10,8 @@ cut into blocks of consecutive ``row_id`` values:
    latest chain start and switch).  Prefix results over the summary table give
    what every block inherits from the blocks before it.  The summary has at most
    ``max_blocks`` rows, so the unpartitioned window over it stays bounded
-   regardless of the table size.  Up to ``BROADCAST_BLOCKS`` blocks it is
-   broadcast; beyond that it is joined back on the block number, where the rows
-   are already partitioned by block, so only the summary moves.
+   regardless of the table size.  It is joined back on the block number, by which
+   the rows are already partitioned, so only the summary moves.
 3. The inherited value fills in where the in-block window has nothing.
 
 Since ``row_id`` is unique, a block never holds more than ``block_rows`` rows,
@@ -32,9 +31,6 @@ from routewise.schema import RETRY_KEY
 
 DEFAULT_MIN_BLOCK_ROWS = 1 << 16
 DEFAULT_MAX_BLOCKS = 1_000_000
-# Up to this many blocks the per-block carry tables are broadcast (a proven
-# bound of a few MB); beyond it they are joined on the block number.
-BROADCAST_BLOCKS = 100_000
 
 # Columns of the previous row that the annotations need.
 PREVIOUS_FIELDS = ["row_id", "tmsp", "PSP", *RETRY_KEY]
@@ -74,10 +70,6 @@ def choose_blocks(
     return Blocks(width, int(hi) // width - int(lo) // width + 1)
 
 
-def choose_block_rows(attempts: DataFrame, max_blocks: int = DEFAULT_MAX_BLOCKS) -> int:
-    return choose_blocks(attempts, max_blocks).rows
-
-
 @dataclass(frozen=True)
 class SequenceState:
     """What the next batch of a sequence inherits from all rows before it."""
@@ -111,18 +103,12 @@ def annotate_sequence(
     toward zero, 0 on the first row), ``is_retry``, ``switch_step``,
     ``chain_id`` (row_id of the chain's first row), ``retry_count`` and
     ``switch_sticky``.
-
-    Given ``Blocks`` with a count up to ``BROADCAST_BLOCKS``, the carry tables
-    are broadcast; otherwise Spark joins them on the block number.
     """
     if isinstance(block_rows, Blocks):
-        small = block_rows.count <= BROADCAST_BLOCKS
         block_rows = block_rows.rows
-    else:
-        small = False
 
     def attach(df: DataFrame, carry: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(carry) if small else carry, "_blk")
+        return df.join(carry, "_blk")
 
     blk = F.expr(f"(row_id - pmod(row_id, {int(block_rows)})) div {int(block_rows)}")
     snap = F.struct(*[F.col(c) for c in PREVIOUS_FIELDS])

@@ -4,7 +4,7 @@ Rows are ordered by ``md5('<seed>:' || row_id)`` then ``row_id``, and the first
 ``ceil(n / 5)`` are test rows.  Instead of sorting the table, the boundary row
 is found by narrowing hash prefixes: count rows per next 4 hex digits of the
 hash (at most 65,536 small counts per step) and descend into the bucket that
-holds the boundary until it is small enough to read.  The flag is then a plain
+holds the boundary until the boundary is alone in it.  The flag is then a plain
 comparison with the boundary, a projection with no shuffle.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from routewise.schema import SPLIT_SEED, TEST_FRACTION_DENOMINATOR
 
 STEP_DIGITS = 4
-SMALL_BUCKET = 50_000
 
 
 def split_hash(row_id: Column, seed: int = SPLIT_SEED) -> Column:
@@ -49,12 +48,13 @@ def test_boundary(rows: DataFrame, k: int, seed: int = SPLIT_SEED) -> tuple[str,
             remaining -= n
         else:
             raise ValueError("fewer rows than the requested test size")
-        if n <= SMALL_BUCKET or len(prefix) >= 32:
+        if n == 1 or len(prefix) >= 32:
             last = (
                 hashed.where(F.col("_h").startswith(prefix))
                 .orderBy("_h", "row_id")
-                .limit(remaining)
-                .collect()[-1]
+                .offset(remaining - 1)
+                .limit(1)
+                .first()
             )
             return last["_h"], last["row_id"]
 

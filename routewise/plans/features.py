@@ -25,13 +25,13 @@ CALENDAR_COLUMNS = [
 ]
 SEQUENCE_COLUMNS = ["timedelta", "is_retry", "retry_count", "PSP_switch"]
 
-# Scalar inputs of the success model, in feature order; the one-hot arrays follow.
+# Scalar inputs of the success model, in feature order; the categories follow.
 SUCCESS_SCALARS = ["amount", "three_d_secured", *CALENDAR_COLUMNS, "cost_if_success", "cost_if_failure", *SEQUENCE_COLUMNS]
-SUCCESS_ARRAYS = ["country_onehot", "card_onehot", "PSP_onehot"]
+SUCCESS_CATEGORIES = ["country", "card", "PSP"]
 
-# Scalar inputs of the provider model, in feature order; the one-hot arrays follow.
+# Scalar inputs of the provider model, in feature order; the categories follow.
 PROVIDER_SCALARS = ["amount", "three_d_secured", *CALENDAR_COLUMNS, "cost", *SEQUENCE_COLUMNS]
-PROVIDER_ARRAYS = ["country_onehot", "card_onehot"]
+PROVIDER_CATEGORIES = ["country", "card"]
 
 
 def with_time_features(df: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def annotated_usable(raw: DataFrame, sched: FeeSchedule, block_rows: int | None
 def build_model_features(
     annotated: DataFrame, sched: FeeSchedule, vocab: encoding.Vocabulary, strict: bool = True
 ) -> DataFrame:
-    """The success model's feature table from annotated usable rows."""
+    """The success model's inputs from annotated usable rows, categories as positions."""
     df = with_time_features(annotated).withColumns(
         {
             "cost_if_success": sched.success_fee(F.col("PSP")),
@@ -55,15 +55,28 @@ def build_model_features(
             "PSP_switch": F.lit(True),
         }
     )
-    for c in CATEGORICAL_COLUMNS:
-        df = encoding.one_hot(df, vocab, c, f"{c}_onehot", strict)
-    return df.select("row_id", "amount", "success", *SUCCESS_SCALARS[1:], *SUCCESS_ARRAYS)
+    for c in SUCCESS_CATEGORIES:
+        df = encoding.with_position(df, vocab, c, strict)
+    return df.select("row_id", "amount", "success", *SUCCESS_SCALARS[1:], *[f"{c}_position" for c in SUCCESS_CATEGORIES])
+
+
+def as_arrays(df: DataFrame, vocab: encoding.Vocabulary, categories: list[str]) -> DataFrame:
+    """One-hot arrays in place of category positions."""
+    for c in categories:
+        df = encoding.one_hot(df, vocab, c)
+    return df.drop(*[f"{c}_position" for c in categories])
+
+
+def write_quarantine(raw: DataFrame, sched: FeeSchedule, folder: str) -> None:
+    """Writes the rows without a time or a known provider, which the feature tables leave out."""
+    unusable = F.col("PSP").isNull() | F.col("tmsp").isNull() | ~cleaning.usable_condition(sched)
+    raw.where(unusable).write.parquet(f"{folder}/quarantine")
 
 
 def model_features_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, encoding.Vocabulary, FeeSchedule]:
     raw = attempts(spark, base_dir)
     sched = schedule(spark, base_dir)
-    vocab = encoding.fit_vocabulary(raw, CATEGORICAL_COLUMNS)
+    vocab = encoding.fit_vocabulary(raw, CATEGORICAL_COLUMNS, job_dir(spark, "vocabulary"))
     return build_model_features(annotated_usable(raw, sched), sched, vocab), vocab, sched
 
 
@@ -86,48 +99,56 @@ def model_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df, vocab, sched = model_features_frame(spark, base_dir)
     out = job_dir(spark, "model_features")
-    raw = attempts(spark, base_dir)
-    raw.where(~cleaning.usable_condition(sched) | F.col("PSP").isNull() | F.col("tmsp").isNull()).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    encoding.save_vocabulary(spark, vocab, f"{out}/vocabulary")
-    df.write.mode("overwrite").parquet(f"{out}/features")
+    write_quarantine(attempts(spark, base_dir), sched, out)
+    vocab.table(spark).write.parquet(f"{out}/vocabulary")
+    as_arrays(df, vocab, SUCCESS_CATEGORIES).write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
 
 def analysis_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw columns plus calendar features, realized fee and retry-chain facts."""
+    """Raw columns plus calendar features, realized fee and retry-chain facts.
+
+    Also writes the quarantined rows (null time or unknown provider).
+    """
     raw = attempts(spark, base_dir)
     sched = schedule(spark, base_dir)
+    write_quarantine(raw, sched, job_dir(spark, "analysis_features"))
     df = with_time_features(annotated_usable(raw, sched)).withColumns(
         {"cost": sched.realized_fee(F.col("PSP"), F.col("success")), "PSP_switch": F.col("switch_step")}
     )
     return df.select(*ATTEMPT_COLUMNS, *CALENDAR_COLUMNS, "cost", *SEQUENCE_COLUMNS)
 
 
-def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Analysis features with country and card one-hot encoded over the usable rows."""
+def provider_features_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, encoding.Vocabulary]:
+    """The provider model's inputs, with country and card as positions among the usable rows' values."""
     raw = attempts(spark, base_dir)
     sched = schedule(spark, base_dir)
-    usable = cleaning.usable_attempts(raw, sched)
+    write_quarantine(raw, sched, job_dir(spark, "provider_model_features"))
     # Removing repeats does not change which values occur, so the vocabulary
     # is read from the filtered rows without the deduplicating shuffle.
-    vocab = encoding.fit_vocabulary(raw.where(cleaning.usable_condition(sched)), ["country", "card"])
-    df = with_time_features(annotate_sequence(usable, choose_blocks(raw))).withColumns(
+    usable = raw.where(cleaning.usable_condition(sched))
+    vocab = encoding.fit_vocabulary(usable, PROVIDER_CATEGORIES, job_dir(spark, "vocabulary"))
+    df = with_time_features(annotated_usable(raw, sched)).withColumns(
         {"cost": sched.realized_fee(F.col("PSP"), F.col("success")), "PSP_switch": F.col("switch_step")}
     )
-    for c in ["country", "card"]:
-        df = encoding.one_hot(df, vocab, c, f"{c}_onehot")
-    return df.select("row_id", "amount", "success", "PSP", *PROVIDER_SCALARS[1:], *PROVIDER_ARRAYS)
+    for c in PROVIDER_CATEGORIES:
+        df = encoding.with_position(df, vocab, c)
+    positions = [f"{c}_position" for c in PROVIDER_CATEGORIES]
+    return df.select("row_id", "amount", "success", "PSP", *PROVIDER_SCALARS[1:], *positions), vocab
+
+
+def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysis features with country and card one-hot encoded over the usable rows.
+
+    Also writes the quarantined rows (null time or unknown provider).
+    """
+    return as_arrays(*provider_features_frame(spark, base_dir), PROVIDER_CATEGORIES)
 
 
 def fit_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ordered vocabulary of country, card and provider over all rows, also saved."""
     raw = attempts(spark, base_dir)
-    vocab = encoding.fit_vocabulary(raw, CATEGORICAL_COLUMNS)
-    path = f"{job_dir(spark, 'vocabulary')}/vocabulary"
-    encoding.save_vocabulary(spark, vocab, path)
-    return spark.read.parquet(path)
+    return encoding.fit_vocabulary(raw, CATEGORICAL_COLUMNS, job_dir(spark, "vocabulary")).table(spark)
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,8 +164,18 @@ def retry_audit_export(spark: SparkSession, base_dir: str, out_dir: str | None =
         "row_id", "tmsp", "timedelta", *RETRY_KEY, "PSP", "success", "is_retry"
     )
     out_dir = out_dir or f"{job_dir(spark, 'retry_audit')}/csv"
-    # Text is written exactly: no trimming of leading or trailing spaces.
-    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    # Text comes back exactly: spaces, quotes, backslashes, line breaks, and "" apart from null.
+    exact = {
+        "header": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "nullValue": "\\N",
+        "emptyValue": "",
+        "quoteAll": True,
+        "escape": '"',
+        "multiLine": True,
+    }
     audit.write.mode("overwrite").options(**exact).csv(out_dir)
     return (
         spark.read.schema(

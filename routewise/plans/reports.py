@@ -79,6 +79,11 @@ def success_rate_by(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.success_rate_by(attempts(spark, base_dir))
 
 
+def sorted_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, percentages and success rates per category value, in chart order."""
+    return explore.sorted_breakdown(attempts(spark, base_dir))
+
+
 def overall_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.overall_success_rate(attempts(spark, base_dir))
 

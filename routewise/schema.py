@@ -60,7 +60,7 @@ EXPORT_FILE_SCHEMA = T.StructType(
 PARSED_ROW_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
+        T.StructField("line_no", T.LongType()),
         T.StructField("row_label", T.LongType()),
         T.StructField("tmsp", T.TimestampNTZType()),
         T.StructField("country", T.StringType()),
@@ -75,7 +75,7 @@ PARSED_ROW_SCHEMA = T.StructType(
 BAD_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
+        T.StructField("line_no", T.LongType()),
         T.StructField("raw", T.StringType()),
         T.StructField("reason", T.StringType(), False),
     ]

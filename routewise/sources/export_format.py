@@ -13,6 +13,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -56,6 +57,13 @@ def parse_int(text: str) -> int:
     return int(value)
 
 
+def small_int(column: str, value: int) -> int:
+    """The value, if it fits the column's type."""
+    if abs(value) >= 1 << (63 if column == "row_label" else 31):
+        raise BadLine(f"integer out of range {value!r}")
+    return value
+
+
 def parse_timestamp(text: str) -> dt.datetime:
     m = _TIMESTAMP.fullmatch(text)
     if not m:
@@ -81,7 +89,7 @@ def _typed(column: str, text: str | None):
     if column == "amount":
         return parse_number(text)
     if column in INT_COLUMNS or column == "row_label":
-        return parse_int(text)
+        return small_int(column, parse_int(text))
     if column == "tmsp":
         return parse_timestamp(text)
     return text
@@ -96,22 +104,25 @@ def _header_map(header: list[str]) -> dict[int, str]:
     return mapping
 
 
+def _fields(line: str) -> list[str]:
+    """Fields of one line; without quotes, any other character than a comma is text."""
+    return next(csv.reader([line]), []) if '"' in line else line.split(",")
+
+
 def parse_csv(content: bytes):
     """Yields ``("row", line_no, values)`` or ``("bad", line_no, raw, reason)``."""
-    text = content.decode("utf-8")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
+    lines = content.removeprefix(b"\xef\xbb\xbf").split(b"\n")
+    if lines[-1] == b"":
         lines.pop()
-    lines = [line[:-1] if line.endswith("\r") else line for line in lines]
     if not lines:
         return
-    header = next(csv.reader([lines[0]]))
+    header = _fields(lines[0].removesuffix(b"\r").decode())
     mapping = _header_map(header)
-    for line_no, line in enumerate(lines[1:]):
+    for line_no, data in enumerate(lines[1:]):
+        data = data.removesuffix(b"\r")
+        line = data.decode(errors="replace")
         try:
-            fields = next(csv.reader([line]), [])
+            fields = _fields(data.decode())
             if len(fields) != len(header):
                 raise BadLine(f"expected {len(header)} fields, found {len(fields)}")
             values = dict.fromkeys(OUTPUT_COLUMNS)
@@ -120,7 +131,7 @@ def parse_csv(content: bytes):
                 if col is not None:
                     values[col] = _typed(col, raw)
             yield ("row", line_no, values)
-        except BadLine as e:
+        except (ValueError, OverflowError, csv.Error) as e:
             yield ("bad", line_no, line, str(e))
 
 
@@ -182,7 +193,7 @@ def _sheet_typed(column: str, kind: str | None, value):
     if column in INT_COLUMNS or column == "row_label":
         if value != int(value):
             raise BadLine(f"bad integer {value!r}")
-        return int(value)
+        return small_int(column, int(value))
     return float(value)
 
 
@@ -220,13 +231,16 @@ def parse_xlsx(content: bytes):
                     if col is not None:
                         values[col] = _sheet_typed(col, kind, value)
                 yield ("row", line_no, values)
-            except BadLine as e:
+            except (ValueError, OverflowError) as e:
                 raw = ",".join("" if v is None else str(v) for _, v in (cells.get(i, (None, None)) for i in range(width)))
                 yield ("bad", line_no, raw, str(e))
 
 
 def parse_file(file_type: str, file_name: str, content: bytes):
+    """Rows and bad lines of a file; one that can't be read ends with a bad line without a number."""
     kind = (file_type or "").lower()
-    if kind == "csv" or (not kind and file_name.lower().endswith(".csv")):
-        return parse_csv(content)
-    return parse_xlsx(content)
+    is_csv = kind == "csv" or (not kind and file_name.lower().endswith(".csv"))
+    try:
+        yield from parse_csv(content) if is_csv else parse_xlsx(content)
+    except (ValueError, LookupError, AttributeError, TypeError, OSError, csv.Error, zipfile.BadZipFile, zlib.error, ElementTree.ParseError) as e:
+        yield ("bad", None, None, f"unreadable file: {e}")

@@ -43,10 +43,12 @@ def _task_parser():
     parse = export_format.parse_file
 
     def frame(records):
+        import numpy as np
         import pandas as pd
 
         df = pd.DataFrame.from_records(records, columns=columns)
-        df["tmsp"] = pd.to_datetime(df["tmsp"]).astype("datetime64[us]")
+        # Years beyond 2262 don't fit nanoseconds.
+        df["tmsp"] = np.array([None if pd.isna(t) else t for t in df["tmsp"]], "datetime64[us]")
         for c in ("line_no", "row_label"):
             df[c] = df[c].astype("Int64")
         for c in ("success", "three_d_secured"):

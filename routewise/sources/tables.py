@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from routewise.schema import ATTEMPT_COLUMNS, REFERENCE_SCHEDULE
 
-# A fee schedule is tiny by nature (one row per provider); refuse anything that
-# is not, instead of broadcasting or inlining an unbounded table.
-MAX_SCHEDULE_ROWS = 1024
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -46,7 +42,7 @@ class Provider:
 
 @dataclass(frozen=True)
 class FeeSchedule:
-    """One fee schedule held on the driver; its size is checked when loaded."""
+    """One fee schedule held on the driver: one entry per provider."""
 
     name: str
     providers: tuple[Provider, ...]
@@ -91,24 +87,19 @@ def schedule_from_rows(name: str, rows) -> FeeSchedule:
 
 
 def load_schedule(fees: DataFrame, schedule: str = REFERENCE_SCHEDULE) -> FeeSchedule:
-    """Collect one schedule to the driver after checking that it is small."""
+    """Collect one schedule to the driver; it has one row per provider."""
     rows = (
         fees.where(F.col("schedule") == schedule)
         .select("PSP", "ordinal", "cost_if_success", "cost_if_failure")
-        .limit(MAX_SCHEDULE_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_SCHEDULE_ROWS:
-        raise ValueError(f"fee schedule {schedule!r} has more than {MAX_SCHEDULE_ROWS} providers")
     if not rows:
         raise ValueError(f"fee schedule {schedule!r} not found")
     return schedule_from_rows(schedule, rows)
 
 
 def load_all_schedules(fees: DataFrame) -> list[FeeSchedule]:
-    rows = fees.limit(MAX_SCHEDULE_ROWS + 1).collect()
-    if len(rows) > MAX_SCHEDULE_ROWS:
-        raise ValueError(f"fee table has more than {MAX_SCHEDULE_ROWS} rows")
+    rows = fees.collect()
     by_name: dict[str, list] = {}
     for r in rows:
         by_name.setdefault(r["schedule"], []).append(

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from routewise.operators import cleaning
 from routewise.operators.sequence import SequenceState, annotate_sequence, state_after
 from routewise.schema import ATTEMPT_COLUMNS, ATTEMPT_SCHEMA, DATA_COLUMNS, EXPORT_FILE_SCHEMA
 from routewise.session import job_dir
-from routewise.sources.tables import FeeSchedule
+from routewise.sources.tables import FeeSchedule, table_path
 
 BLOCK_ROWS = 1 << 16
 ATTEMPT_DDL = (
@@ -31,12 +32,10 @@ ATTEMPT_DDL = (
 
 
 def attempt_stream(
-    spark: SparkSession, source: str, pattern: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Attempts arriving as Parquet files in the folder ``source`` (names matching ``pattern``)."""
+    """Attempts arriving as Parquet files in the folder ``source``."""
     reader = spark.readStream.schema(ATTEMPT_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
@@ -56,7 +55,9 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema + ", batch long").parquet(folder)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch long")
 
 
@@ -74,7 +75,9 @@ def _load_state(spark: SparkSession, folder: str, batch_id: int) -> dict | None:
             .limit(1)
             .collect()
         )
-    except Exception:  # no state yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return json.loads(rows[0]["state"]) if rows else None
 
@@ -104,23 +107,22 @@ def hourly_provider_rates(stream: DataFrame) -> DataFrame:
     ).withColumn("rate", F.col("successes") / F.col("attempts"))
 
 
-def run_hourly_provider_rates(spark: SparkSession, source: str, folder: str, pattern: str | None = None) -> DataFrame:
+def run_hourly_provider_rates(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Hourly attempts, successes and rate per provider; late rows update their hour.
 
     No watermark: the state holds one row per hour and provider, which grows
     with the covered period only, and the complete result is rewritten per batch.
     """
-    agg = hourly_provider_rates(attempt_stream(spark, source, pattern))
+    agg = hourly_provider_rates(attempt_stream(spark, source))
     _drain(agg.writeStream.outputMode("complete").foreachBatch(_complete_table_sink(folder)), f"{folder}/_checkpoint")
     return spark.read.parquet(f"{folder}/current").select("window_start", "PSP", "attempts", "successes", "rate")
 
 
 def run_provider_health(
     spark: SparkSession, source: str, folder: str, min_rate: float = 0.1, min_attempts: int = 50,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Alerts for (clock hour, provider) with enough attempts and a success rate below ``min_rate``."""
-    agg = hourly_provider_rates(attempt_stream(spark, source, pattern))
+    agg = hourly_provider_rates(attempt_stream(spark, source))
     alerts = agg.where((F.col("attempts") >= min_attempts) & (F.col("rate") < min_rate)).select(
         "window_start", "PSP", "attempts", "rate"
     )
@@ -130,16 +132,21 @@ def run_provider_health(
     )
 
 
-def run_daily_volume(spark: SparkSession, source: str, folder: str, lateness: str = "2 days", pattern: str | None = None) -> DataFrame:
+def run_daily_volume(spark: SparkSession, source: str, folder: str, lateness: str = "2 days") -> DataFrame:
     """Daily attempts and successes with a watermark: rows later than ``lateness`` are dropped.
 
     Updated days are written per batch; the latest version of each day wins.
     """
-    stream = attempt_stream(spark, source, pattern).where(F.col("tmsp").isNotNull())
-    timed = stream.withColumn("event_time", F.col("tmsp").cast("timestamp")).withWatermark("event_time", lateness)
+    stream = attempt_stream(spark, source).where(F.col("tmsp").isNotNull())
+    t = F.col("tmsp")
+    # The wall clock read as UTC, so that days don't depend on the session's time zone.
+    event_time = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
+    timed = stream.withColumn("event_time", event_time).withWatermark("event_time", lateness)
     daily = timed.groupBy(F.window("event_time", "1 day").alias("w")).agg(
-        F.count("success").alias("attempts"), F.count_if(F.col("success") == 1).alias("successes")
-    ).select(F.to_date(F.col("w.start")).alias("date"), "attempts", "successes")
+        F.min(F.to_date("tmsp")).alias("date"),
+        F.count("success").alias("attempts"),
+        F.count_if(F.col("success") == 1).alias("successes"),
+    ).select("date", "attempts", "successes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{folder}/updates", batch_id)
@@ -168,23 +175,26 @@ def _new_first_copies(batch: DataFrame, folder: str, batch_id: int) -> DataFrame
     """Rows of this batch's updated groups that first appeared in this batch.
 
     With attempts arriving in ascending row_id, a group is new exactly when
-    its lowest row_id lies above every row_id of the earlier batches.
+    its lowest row_id lies above every row_id of the earlier batches.  A row that
+    arrives out of order would be lost, so it stops the stream with an error.
     """
     spark = batch.sparkSession
     prior = _load_state(spark, folder, batch_id)
     high_water = prior["high_water"] if prior else None
+    if high_water is not None and not batch.where(F.col("_last") <= F.lit(high_water)).isEmpty():
+        raise ValueError(f"batch {batch_id} has rows before row_id {high_water}, which earlier batches reached")
     fresh = batch if high_water is None else batch.where(F.col("row_id") > F.lit(high_water))
     top = batch.agg(F.max("_last")).first()[0]
     _save_state(spark, folder, batch_id, {"high_water": top if top is not None else high_water})
     return fresh.select(*ATTEMPT_COLUMNS)
 
 
-def run_deduplicate(spark: SparkSession, source: str, folder: str, pattern: str | None = None) -> DataFrame:
+def run_deduplicate(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """First copies of repeated rows, emitted once, as the stream arrives."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(_new_first_copies(batch, folder, batch_id), f"{folder}/out", batch_id)
 
-    _drain(first_copies(attempt_stream(spark, source, pattern)).writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    _drain(first_copies(attempt_stream(spark, source)).writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
     return _read_batches(spark, f"{folder}/out", ATTEMPT_DDL).select(*ATTEMPT_COLUMNS)
 
 
@@ -211,9 +221,9 @@ def _annotate_batch(spark: SparkSession, fresh: DataFrame, folder: str, batch_id
     return annotated, prior
 
 
-def run_retry_detection(spark: SparkSession, source: str, folder: str, sched: FeeSchedule, pattern: str | None = None) -> DataFrame:
+def run_retry_detection(spark: SparkSession, source: str, folder: str, sched: FeeSchedule) -> DataFrame:
     """Gap, retry flag and chain position of every usable first copy, in arrival order."""
-    usable = attempt_stream(spark, source, pattern).where(cleaning.usable_condition(sched))
+    usable = attempt_stream(spark, source).where(cleaning.usable_condition(sched))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -230,14 +240,13 @@ def run_retry_detection(spark: SparkSession, source: str, folder: str, sched: Fe
     ).drop("batch")
 
 
-def run_score_attempts(spark: SparkSession, source: str, folder: str, model_dir: str, sched: FeeSchedule, pattern: str | None = None) -> DataFrame:
+def run_score_attempts(spark: SparkSession, source: str, folder: str, model_dir: str, sched: FeeSchedule) -> DataFrame:
     """Scores each kept attempt with a saved success tree as it arrives."""
     from routewise.operators import models
     from routewise.plans.features import build_model_features
-    from routewise.plans.routing_jobs import align_features
 
-    model, vocab, names = models.load_success_model(spark, model_dir)
-    kept = attempt_stream(spark, source, pattern).where(
+    model, vocab, order = models.load_success_model(spark, model_dir)
+    kept = attempt_stream(spark, source).where(
         cleaning.usable_condition(sched)
         & F.col("success").isNotNull()
         & F.col("amount").isNotNull()
@@ -249,7 +258,7 @@ def run_score_attempts(spark: SparkSession, source: str, folder: str, model_dir:
         fresh = _new_first_copies(batch, f"{folder}/dedup", batch_id)
         annotated, prior = _annotate_batch(session, fresh, folder, batch_id)
         feats = build_model_features(annotated, sched, vocab, strict=False)
-        scored = models.success_probability(model, align_features(feats, vocab, names), "features", "p_success")
+        scored = models.success_probability(model, models.with_features(feats, order), "features", "p_success")
         out = scored.select("row_id", "p_success", F.when(F.col("p_success") > 0.5, 1).otherwise(0).alias("predicted"))
         _write_batch(out, f"{folder}/out", batch_id)
         state = state_after(annotated, _sequence_state(prior))
@@ -260,7 +269,7 @@ def run_score_attempts(spark: SparkSession, source: str, folder: str, model_dir:
 
 
 def run_routing_decisions(
-    spark: SparkSession, source: str, folder: str, model_dir: str, sched: FeeSchedule, pattern: str | None = None
+    spark: SparkSession, source: str, folder: str, model_dir: str, sched: FeeSchedule
 ) -> DataFrame:
     """Picks the cheapest provider of ``sched`` for each kept attempt as it arrives.
 
@@ -268,10 +277,10 @@ def run_routing_decisions(
     with the saved success tree inside its own row, as in batch routing.
     """
     from routewise.operators import models, routing
-    from routewise.plans.features import SUCCESS_ARRAYS, SUCCESS_SCALARS, build_model_features
+    from routewise.plans.features import build_model_features
 
-    model, vocab, _ = models.load_success_model(spark, model_dir)
-    kept = attempt_stream(spark, source, pattern).where(
+    model, vocab, order = models.load_success_model(spark, model_dir)
+    kept = attempt_stream(spark, source).where(
         cleaning.usable_condition(sched)
         & F.col("success").isNotNull()
         & F.col("amount").isNotNull()
@@ -283,7 +292,7 @@ def run_routing_decisions(
         fresh = _new_first_copies(batch, f"{folder}/dedup", batch_id)
         annotated, prior = _annotate_batch(session, fresh, folder, batch_id)
         feats = build_model_features(annotated, sched, vocab, strict=False)
-        scored = routing.score_candidates(feats, model, SUCCESS_SCALARS, SUCCESS_ARRAYS, vocab, sched)
+        scored = routing.score_candidates(feats, model, order, vocab, sched)
         best = routing.cheapest(sched)
         out = scored.select(
             "row_id", best["candidate"].alias("provider"), best["p_success"].alias("p_success"),
@@ -302,13 +311,13 @@ def run_routing_decisions(
 # -- export files ----------------------------------------------------------------------
 
 
-def run_export_file_ingest(spark: SparkSession, source: str, folder: str, pattern: str | None = None) -> DataFrame:
+def run_export_file_ingest(spark: SparkSession, source: str, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parses export files as they are delivered into the attempts table (exactly once)."""
     from routewise.sources import exports
 
-    reader = spark.readStream.schema(EXPORT_FILE_SCHEMA).option("maxFilesPerTrigger", 1)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(EXPORT_FILE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.parquet(source)
     parsed = exports.parse_export_files(files)
     writer = parsed.writeStream.format("parquet").option("path", f"{folder}/parsed").partitionBy("kind")
@@ -320,32 +329,32 @@ def run_export_file_ingest(spark: SparkSession, source: str, folder: str, patter
 # -- registered jobs: (spark, folder of tables) -----------------------------------------
 
 
-def _pattern(name: str) -> str:
-    return f"{name}.parquet"
+def _source(base_dir: str, name: str) -> str:
+    """The table as a stream source, whether it is one file or a folder of part files."""
+    return f"{table_path(base_dir, name)[:-1]}*"
 
 
 def stream_provider_hourly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_hourly_provider_rates(spark, base_dir, job_dir(spark, "stream_hourly"), pattern=_pattern("payment_attempts"))
+    return run_hourly_provider_rates(spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_hourly"))
 
 
 def stream_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_daily_volume(spark, base_dir, job_dir(spark, "stream_daily"), pattern=_pattern("payment_attempts"))
+    return run_daily_volume(spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_daily"))
 
 
 def stream_provider_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_provider_health(spark, base_dir, job_dir(spark, "stream_health"), pattern=_pattern("payment_attempts"))
+    return run_provider_health(spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_health"))
 
 
 def stream_deduplicate_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_deduplicate(spark, base_dir, job_dir(spark, "stream_dedup"), pattern=_pattern("payment_attempts"))
+    return run_deduplicate(spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_dedup"))
 
 
 def stream_retry_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     from routewise.plans.common import schedule
 
     return run_retry_detection(
-        spark, base_dir, job_dir(spark, "stream_retries"), schedule(spark, base_dir), pattern=_pattern("payment_attempts")
-    )
+        spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_retries"), schedule(spark, base_dir))
 
 
 def stream_score_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,9 +363,7 @@ def stream_score_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     sm = prepare_success_model(spark, base_dir, save=True)
     return run_score_attempts(
-        spark, base_dir, job_dir(spark, "stream_score"), f"{sm.folder}/model", sm.schedule,
-        pattern=_pattern("payment_attempts"),
-    )
+        spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_score"), f"{sm.folder}/model", sm.schedule)
 
 
 def stream_routing_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,10 +372,8 @@ def stream_routing_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
     sm = prepare_success_model(spark, base_dir, save=True)
     return run_routing_decisions(
-        spark, base_dir, job_dir(spark, "stream_routing"), f"{sm.folder}/model", sm.schedule,
-        pattern=_pattern("payment_attempts"),
-    )
+        spark, _source(base_dir, "payment_attempts"), job_dir(spark, "stream_routing"), f"{sm.folder}/model", sm.schedule)
 
 
 def stream_export_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_export_file_ingest(spark, base_dir, job_dir(spark, "stream_exports"), pattern=_pattern("attempt_files"))
+    return run_export_file_ingest(spark, _source(base_dir, "attempt_files"), job_dir(spark, "stream_exports"))

@@ -8,25 +8,23 @@ import math
 from pyspark.sql import functions as F
 
 from routewise.operators import models, routing, split
-from routewise.operators.encoding import Vocabulary
+from routewise.operators.encoding import fit_vocabulary
 from routewise.sources.tables import schedule_from_rows
 
 
 def test_split_matches_brute_force(spark):
     ids = list(range(0, 5000, 3)) + [10**12 + 7]
     rows = spark.createDataFrame([(i,) for i in ids], "row_id long")
-    split.SMALL_BUCKET, old = 10, split.SMALL_BUCKET  # force the prefix descent
-    try:
-        got = {r.row_id for r in split.with_test_flag(rows).where("is_test").collect()}
-    finally:
-        split.SMALL_BUCKET = old
+    got = {r.row_id for r in split.with_test_flag(rows).where("is_test").collect()}
     order = sorted(ids, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
     assert got == set(order[: math.ceil(len(ids) / 5)])
 
 
 def test_leaf_probabilities_survive(spark):
     rows = [(0.0, 1 if i < 10 else 0) for i in range(100)] + [(1.0, 1 if i < 40 else 0) for i in range(100)]
-    df = spark.createDataFrame(rows, "x double, success int").withColumn("features", models.feature_vector([F.col("x")], []))
+    df = spark.createDataFrame(rows, "x double, success int")
+    order = models.FeatureOrder(("x",), {})
+    df = models.with_features(df, order)
     model = models.train_success_tree(df)
     got = {r.x: round(r.p, 10) for r in models.success_probability(model, df, "features", "p").select("x", "p").distinct().collect()}
     assert got == {0.0: 0.1, 1.0: 0.4}
@@ -36,13 +34,18 @@ def test_leaf_probabilities_survive(spark):
 
 def test_saved_model_scores_the_same(spark, tmp_path):
     rows = [(float(i % 7), 1 if i % 3 == 0 else 0) for i in range(300)]
-    df = spark.createDataFrame(rows, "x double, success int").withColumn("features", models.feature_vector([F.col("x")], []))
+    df = spark.createDataFrame(rows, "x double, success int")
+    order = models.FeatureOrder(("x",), {})
+    df = models.with_features(df, order)
     model = models.train_success_tree(df)
-    vocab = Vocabulary({"country": ("A", None), "card": ("c",), "PSP": ("UK_Card",)})
+    values = spark.createDataFrame([("b",), (None,), ("a",), ("nan",)], "card string")
+    vocab = fit_vocabulary(values, ["card"], str(tmp_path / "vocabulary"))
     path = str(tmp_path / "model")
-    models.save_success_model(spark, model, vocab, ["x"], path)
-    loaded, vocab2, names = models.load_success_model(spark.newSession(), path)
-    assert names == ["x"] and vocab2 == vocab
+    models.save_success_model(spark, model, vocab, order, path)
+    loaded, _, loaded_order = models.load_success_model(spark.newSession(), path)
+    assert loaded_order == order
+    saved = spark.read.parquet(f"{path}/vocabulary").orderBy("position").collect()
+    assert [r.value for r in saved] == ["a", "b", "nan", None]
     a = models.success_probability(model, df, "features", "p").select("p").collect()
     b = models.success_probability(loaded, df, "features", "p").select("p").collect()
     assert a == b

@@ -42,14 +42,13 @@ def test_stream_matches_batch(spark, small_dir, tmp_path):
 def test_stream_routing_matches_batch(spark, small_dir, tmp_path):
     from routewise.operators import routing
     from routewise.plans import routing_jobs
-    from routewise.plans.features import SUCCESS_ARRAYS, SUCCESS_SCALARS
 
     src = str(tmp_path / "src")
     _arrivals(spark, small_dir, src)
     sm = routing_jobs.prepare_success_model(spark, small_dir, save=True)
     streamed = jobs.run_routing_decisions(spark, f"{src}/*", str(tmp_path / "route"), f"{sm.folder}/model", sm.schedule)
     best = routing.cheapest(sm.schedule)
-    batch = routing.score_candidates(sm.rows, sm.model, SUCCESS_SCALARS, SUCCESS_ARRAYS, sm.vocab, sm.schedule).select(
+    batch = routing.score_candidates(sm.rows, sm.model, sm.order, sm.vocab, sm.schedule).select(
         "row_id", best["candidate"].alias("provider"), best["p_success"].alias("p_success"),
         best["expected_cost"].alias("min_cost"),
     )
