@@ -132,11 +132,11 @@ def _string_hashes(pieces: pa.Table, length: int) -> tuple[np.ndarray, np.ndarra
     return rolling_hashes(data, length)[firsts[piece] + place], piece, place
 
 
-def _compare_pieces(length: int):
+def _compare_pieces(length: int, group_runs: int):
     """Repeated ranges of pieces that arrive by anchor; pieces of too frequent anchors come out as they are."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces, whole in grouped_rows(batches, "anchor", GROUP_RUNS):
+        for pieces, whole in grouped_rows(batches, "anchor", group_runs):
             if not whole:
                 ends = pa.chunked_array([pa.nulls(len(pieces), pa.int64())])
                 yield from pieces.add_column(3, "end", ends).to_batches()
@@ -189,7 +189,9 @@ def text_key(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
-def repeated_ranges(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_ranges(
+    docs: DataFrame, text: str = "text", length: int = LENGTH, group_runs: int = GROUP_RUNS
+) -> DataFrame:
     """For every different text with repeats: ``text_key`` and its ``ranges`` of (start, end) bytes.
 
     A byte is in a range if a string of ``length`` bytes over it starts anywhere else too, in
@@ -233,7 +235,7 @@ def repeated_ranges(docs: DataFrame, text: str = "text", length: int = LENGTH) -
         .mapInArrow(_cut_pieces(length), PIECES)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_compare_pieces(length), FOUND)
+        .mapInArrow(_compare_pieces(length, group_runs), FOUND)
         .write.parquet(f"{work_dir}/compared")
     )
     compared = spark.read.schema(FOUND).parquet(f"{work_dir}/compared")
@@ -299,14 +301,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     )
 
 
-def repeat_digests(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def repeat_digests(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, group_runs: int = GROUP_RUNS
+) -> DataFrame:
     """``key``, sizes in bytes, removed ranges and SHA-256 of what is left, for every document.
 
     A null text counts as empty, and texts shorter than ``length`` bytes lose nothing.  A
     repeated row is a copy like any other, so both lose their bytes.
     """
     rows = docs.select(key, text_key(text).alias("text_key"), F.col(text).alias("text"))
-    joined = rows.join(repeated_ranges(docs, text, length), "text_key", "left")
+    joined = rows.join(repeated_ranges(docs, text, length, group_runs), "text_key", "left")
     digests = _with_ranges(_digests, struct_type(FIELDS))(F.col("text"), F.col("ranges"))
     return joined.select(key, digests.alias("found")).select(key, "found.*")
 

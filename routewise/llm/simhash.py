@@ -126,11 +126,11 @@ def near_pairs(cells: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np
     return np.concatenate([at, *firsts]), np.concatenate([at, *seconds])
 
 
-def _links_in_cells(max_bits: int):
+def _links_in_cells(max_bits: int, cell_rows: int):
     """Sorted rows of (cell, fingerprint, node) to links; rows of too large cells come out as they are."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, whole in grouped_rows(batches, "cell", CELL_ROWS):
+        for rows, whole in grouped_rows(batches, "cell", cell_rows):
             cells = rows["cell"].to_numpy()
             nodes = rows["node"].to_numpy()
             if not whole:
@@ -165,7 +165,11 @@ def _links_in_blocks(max_bits: int):
 
 
 def near_links(
-    prints: DataFrame, max_bits: int, segment_bits: int = SEGMENT_BITS, work_dir: str | None = None
+    prints: DataFrame,
+    max_bits: int,
+    segment_bits: int = SEGMENT_BITS,
+    work_dir: str | None = None,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Links ``a``, ``b`` between nodes, which connect all that pairs within ``max_bits`` connect.
 
@@ -187,7 +191,7 @@ def near_links(
         .mapInArrow(spread, "cell long, fingerprint long, node long")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(_links_in_cells(max_bits), "cell long, a long, b long")
+        .mapInArrow(_links_in_cells(max_bits, cell_rows), "cell long, a long, b long")
         .write.parquet(work_dir)
     )
     found = spark.read.schema("cell long, a long, b long").parquet(work_dir)
@@ -195,7 +199,7 @@ def near_links(
 
     # Large cells: every pair of blocks meets in one task, so no task holds a whole cell.
     large = found.where(F.col("cell").isNotNull()).select("cell", F.col("a").alias("node"), F.col("b").alias("fingerprint"))
-    blocks = large.groupBy("cell").agg(F.ceil(F.count("*") / (CELL_ROWS // 2)).alias("n_blocks"))
+    blocks = large.groupBy("cell").agg(F.ceil(F.count("*") / (cell_rows // 2)).alias("n_blocks"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     in_pairs = (
