@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.llm.boosting import BoostedTrees
-from routewise.llm.text import batch_function, read_table
+from routewise.llm.text import batch_function, read_table, sample_texts
 
 # Pages that the trees learn from, at most, chosen by a hash, besides composed ones.
 TRAINING_PAGES = 600
@@ -267,8 +267,7 @@ def main_texts(trees: BoostedTrees, pages: list[str]) -> list[str]:
 
 def main_text(pages: DataFrame, html: str = "html") -> Callable[[Column], Column]:
     """Learn from ``pages``; column function: a page's HTML to a struct of ``FIELDS``."""
-    usable = pages.select(F.xxhash64(html).alias("order"), F.col(html).alias("html")).where(F.length("html") < 200_000)
-    sample = [h for _, h in usable.orderBy("order", "html").limit(TRAINING_PAGES).collect()]
+    sample = sample_texts(pages.select(F.col(html).alias("text")).where(F.length("text") < 200_000), TRAINING_PAGES)
     trees = pages.sparkSession.sparkContext.broadcast(fit_nodes(sample))
     return batch_function(lambda batch: [(t, len(t)) for t in main_texts(trees.value, batch)], FIELDS)
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm.text import batch_function, read_table
+from routewise.llm.text import batch_function, read_table, sample_texts
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 BASE_KINDS = KINDS[:4]
@@ -318,9 +318,8 @@ def _listed(spans: list[Span]) -> str:
 
 def training_texts(docs: DataFrame, text: str) -> list[str]:
     """At most ``TRAINING_TEXTS`` texts with a digit or @, by hash."""
-    short = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
-    keyed = short.select(F.xxhash64("text").alias("order"), "text").where(F.pmod("order", F.lit(4)) == 0)
-    return [t for _, t in keyed.orderBy("order", "text").limit(TRAINING_TEXTS).collect()]
+    marked = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
+    return sample_texts(marked, TRAINING_TEXTS)
 
 
 def _learned(docs: DataFrame, text: str):

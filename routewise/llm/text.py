@@ -70,3 +70,14 @@ def batch_function(
 def text_function(function: Callable[[str], tuple], fields: dict[str, str]) -> Callable[[Column], Column]:
     """Like ``batch_function``, for a function of one text."""
     return batch_function(lambda texts: [function(t) for t in texts], fields)
+
+
+def sample_texts(texts: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different values of the column ``text``, the lowest by hash.
+
+    Only hashes are ordered, so that no more than the sample itself reaches the driver.
+    """
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text").where("text is not null")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).collect()
+    return [text for _, text in sorted(chosen)]
