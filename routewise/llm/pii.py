@@ -286,8 +286,8 @@ def model_spans(model: SpanModel, texts: list[str]) -> list[list[Span]]:
     found: dict[int, np.ndarray] = {}
     chars = np.concatenate(chars) if chars else np.zeros((0, WINDOW), np.int64)
     edge = (WINDOW - STRIDE) // 2
-    for part in range(0, len(chars), 4096):
-        for (k, start), row in zip(places[part : part + 4096], model.tags(chars[part : part + 4096])):
+    for part in range(0, len(chars), 1024):
+        for (k, start), row in zip(places[part : part + 1024], model.tags(chars[part : part + 1024])):
             whole = found.setdefault(k, np.zeros(len(texts[k]), np.int8))
             first = edge if start else 0
             last = WINDOW if start + WINDOW >= len(whole) else WINDOW - edge
