@@ -6,12 +6,12 @@ cut into blocks of consecutive ``row_id`` values:
 
 1. Inside a block, ``lag`` and running maxima come from a window partitioned
    by block, so each block is one task.
-2. Each block contributes one summary row (its last row, its row count, its
-   latest chain start and switch).  Prefix results over the summary table give
-   what every block inherits from the blocks before it.  The summary has at most
-   ``max_blocks`` rows, so the unpartitioned window over it stays bounded
-   regardless of the table size.  It is joined back on the block number, by which
-   the rows are already partitioned, so only the summary moves.
+2. Each block contributes one summary row: its first and last row, its row count,
+   its latest chain start and switch.  One pass over the summary settles what every
+   block inherits from the blocks before it.  The summary has at most ``max_blocks``
+   rows, so the unpartitioned window over it stays bounded regardless of the table
+   size.  It is joined back on the block number, by which the rows are already
+   partitioned, so only the summary moves.
 3. The inherited value fills in where the in-block window has nothing.
 
 Since ``row_id`` is unique, a block never holds more than ``block_rows`` rows,
@@ -81,14 +81,11 @@ class SequenceState:
     last_switch: int | None = None
 
 
-def _lit(value, type_name: str) -> Column:
-    return F.lit(value).cast(type_name)
-
-
-def _state_struct(state: SequenceState | None) -> Column | None:
-    if state is None or state.last is None:
-        return None
-    return F.struct(*[_lit(state.last.get(f), _FIELD_TYPES[f]).alias(f) for f in PREVIOUS_FIELDS])
+def _state_struct(state: SequenceState) -> Column:
+    """The last row before the batch, or null."""
+    last = state.last or {}
+    row = F.struct(*[F.lit(last.get(f)).cast(_FIELD_TYPES[f]).alias(f) for f in PREVIOUS_FIELDS])
+    return F.when(F.lit(state.last is not None), row)
 
 
 def annotate_sequence(
@@ -106,97 +103,89 @@ def annotate_sequence(
     """
     if isinstance(block_rows, Blocks):
         block_rows = block_rows.rows
-
-    def attach(df: DataFrame, carry: DataFrame) -> DataFrame:
-        return df.join(carry, "_blk")
-
+    state = state or SequenceState()
     blk = F.expr(f"(row_id - pmod(row_id, {int(block_rows)})) div {int(block_rows)}")
     snap = F.struct(*[F.col(c) for c in PREVIOUS_FIELDS])
     in_block = Window.partitionBy("_blk").orderBy("row_id")
-    by_block = Window.orderBy("_blk")
-    before_block = by_block.rowsBetween(Window.unboundedPreceding, -1)
-
-    base = rows.withColumn("_blk", blk)
 
-    # Pass 1: previous row and position.
-    first = base.withColumns({"_prev_in": F.lag(snap).over(in_block), "_rn": F.row_number().over(in_block)})
-    summary = base.groupBy("_blk").agg(F.max_by(snap, "row_id").alias("_last"), F.count(F.lit(1)).alias("_n"))
-    inherited = summary.select(
-        "_blk",
-        F.lag("_last").over(by_block).alias("_prev_carry"),
-        F.coalesce(F.sum("_n").over(before_block), F.lit(0)).alias("_offset"),
+    # Inside blocks: the previous row, and the latest chain start and switch after the first row.
+    inner = rows.withColumn("_blk", blk).withColumns({"_prev": F.lag(snap).over(in_block), "_rn": F.row_number().over(in_block)})
+    retry, switch = _compared(snap, F.col("_prev"))
+    inner = inner.withColumns(
+        {
+            "_start": F.when(F.col("_prev").isNotNull() & ~retry, F.struct("row_id", "_rn")),
+            "_switch": F.when(switch, F.col("row_id")),
+        }
     )
-    joined = attach(first, inherited)
-
-    prev_parts = [F.col("_prev_in"), F.col("_prev_carry")]
-    carried = _state_struct(state)
-    if carried is not None:
-        prev_parts.append(carried)
-    prev = F.coalesce(*prev_parts)
-    start = state.rows if state else 0
-    same_key = reduce(lambda a, b: a & b, [F.col(k) == prev[k] for k in RETRY_KEY])
-
-    annotated = (
-        joined.withColumns(
-            {
-                "pos": F.lit(start).cast("long") + F.col("_offset") + F.col("_rn") - 1,
-                "prev_row_id": prev["row_id"],
-                "prev_psp": prev["PSP"],
-                "timedelta": F.coalesce(F.timestamp_diff("SECOND", prev["tmsp"], F.col("tmsp")), F.lit(0)).cast(
-                    "long"
-                ),
-                "is_retry": F.coalesce(same_key, F.lit(False)),
-            }
-        )
-        .withColumn(
-            "switch_step", F.col("is_retry") & F.coalesce(F.col("PSP") != F.col("prev_psp"), F.lit(False))
-        )
-        .withColumns(
-            {
-                "_cs_x": F.when(~F.col("is_retry"), F.col("row_id")),
-                "_cp_x": F.when(~F.col("is_retry"), F.col("pos")),
-                "_sw_x": F.when(F.col("switch_step"), F.col("row_id")),
-            }
-        )
-        .drop("_prev_in", "_prev_carry", "_offset", "_rn")
+    summary = inner.groupBy("_blk").agg(
+        F.min_by(snap, "row_id").alias("_first"),
+        F.max_by(snap, "row_id").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_start").alias("_start"),
+        F.max("_switch").alias("_switch"),
     )
-
-    # Pass 2: latest chain start and latest switch at or before each row.
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    second = annotated.withColumns(
+    latest = inner.withColumns({"_start": F.max("_start").over(running), "_switch": F.max("_switch").over(running)})
+    joined = latest.join(_inherited(summary, state), "_blk")
+
+    prev = F.coalesce("_prev", "_before")
+    retry, switch = _compared(snap, prev)
+    gap = F.timestamp_diff("SECOND", prev["tmsp"], F.col("tmsp"))
+    chain_pos = F.coalesce(F.col("_offset") + F.col("_start._rn") - 1, "_chain_pos")
+    return joined.withColumns(
         {
-            "_cs": F.max("_cs_x").over(running),
-            "_cp": F.max("_cp_x").over(running),
-            "_sw": F.max("_sw_x").over(running),
+            "pos": F.col("_offset") + F.col("_rn") - 1,
+            "prev_row_id": prev["row_id"],
+            "prev_psp": prev["PSP"],
+            "timedelta": F.coalesce(gap, F.lit(0)).cast("long"),
+            "is_retry": retry,
+            "switch_step": switch,
+            "chain_id": F.coalesce("_start.row_id", "_chain_id"),
+            "retry_count": (F.col("_offset") + F.col("_rn") - 1 - chain_pos).cast("long"),
+            "switch_sticky": F.coalesce(
+                F.coalesce("_switch", "_last_switch") >= F.coalesce("_start.row_id", "_chain_id"), F.lit(False)
+            ),
+        }
+    ).drop("_blk", "_prev", "_rn", "_start", "_switch", "_before", "_offset", "_chain_id", "_chain_pos", "_last_switch")
+
+
+def _compared(row: Column, prev: Column) -> tuple[Column, Column]:
+    """Whether a row repeats the payment key of the one before, and whether it also changes the provider."""
+    same_key = reduce(lambda a, b: a & b, [row[k] == prev[k] for k in RETRY_KEY])
+    retry = F.coalesce(same_key, F.lit(False))
+    return retry, retry & F.coalesce(row["PSP"] != prev["PSP"], F.lit(False))
+
+
+def _inherited(summary: DataFrame, state: SequenceState) -> DataFrame:
+    """What each block's rows inherit: the row before the block, and the chain and switch that hold at its first row."""
+    by_block = Window.orderBy("_blk")
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = summary.withColumns(
+        {
+            "_before": F.coalesce(F.lag("_last").over(by_block), _state_struct(state)),
+            "_offset": F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(state.rows).cast("long"),
         }
     )
-    summary2 = annotated.groupBy("_blk").agg(
-        F.max("_cs_x").alias("_bcs"), F.max("_cp_x").alias("_bcp"), F.max("_sw_x").alias("_bsw")
+    retry, switch = _compared(F.col("_first"), F.col("_before"))
+    blocks = blocks.withColumns(
+        {
+            "_own_start": F.when(~retry, F.struct(F.col("_first.row_id").alias("row_id"), F.col("_offset").alias("pos"))),
+            "_own_switch": F.when(switch, F.col("_first.row_id")),
+            "_end_start": F.struct(F.col("_start.row_id").alias("row_id"), (F.col("_offset") + F.col("_start._rn") - 1).alias("pos")),
+        }
     )
-    inherited2 = summary2.select(
+    # A block's last start is one after its first row, if there is any, or else that row's own.
+    ends = F.when(F.col("_start").isNotNull(), F.col("_end_start")).otherwise(F.col("_own_start"))
+    blocks = blocks.withColumns({"_end_start": ends, "_end_switch": F.coalesce("_switch", "_own_switch")})
+    start = F.coalesce("_own_start", F.max("_end_start").over(before))
+    return blocks.select(
         "_blk",
-        F.max("_bcs").over(before_block).alias("_ccs"),
-        F.max("_bcp").over(before_block).alias("_ccp"),
-        F.max("_bsw").over(before_block).alias("_csw"),
+        "_before",
+        "_offset",
+        F.coalesce(start["row_id"], F.lit(state.chain_id).cast("long")).alias("_chain_id"),
+        F.coalesce(start["pos"], F.lit(state.chain_pos).cast("long")).alias("_chain_pos"),
+        F.coalesce("_own_switch", F.max("_end_switch").over(before), F.lit(state.last_switch).cast("long")).alias("_last_switch"),
     )
-    done = attach(second, inherited2)
-
-    def carry(local: str, inherited_col: str, value) -> Column:
-        parts = [F.col(local), F.col(inherited_col)]
-        if value is not None:
-            parts.append(F.lit(value).cast("long"))
-        return F.coalesce(*parts)
-
-    chain_id = carry("_cs", "_ccs", state.chain_id if state else None)
-    chain_pos = carry("_cp", "_ccp", state.chain_pos if state else None)
-    last_switch = carry("_sw", "_csw", state.last_switch if state else None)
-    return done.withColumns(
-        {
-            "chain_id": chain_id,
-            "retry_count": (F.col("pos") - chain_pos).cast("long"),
-            "switch_sticky": F.coalesce(last_switch >= chain_id, F.lit(False)),
-        }
-    ).drop("_blk", "_cs_x", "_cp_x", "_sw_x", "_cs", "_cp", "_sw", "_ccs", "_ccp", "_csw")
 
 
 def state_after(annotated: DataFrame, previous: SequenceState | None = None) -> SequenceState:

@@ -47,38 +47,19 @@ def approx_distinct_keys(attempts: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct payment keys per country and overall (country null).
 
     Each country builds an HLL sketch; the overall estimate is the union of the
-    country sketches, so the table is scanned once.  Groups estimated below
-    ``EXACT_BELOW`` keys are recounted exactly over their own rows only.
+    country sketches.  Countries estimated below ``EXACT_BELOW`` keys are counted
+    exactly over their own rows only, and so is the whole table if all are.
     """
-    keyed = _key_rows(attempts).select(
-        "country", F.xxhash64(*RETRY_KEY).alias("h"), F.struct(*RETRY_KEY).alias("key")
-    )
-    per_country = keyed.groupBy("country").agg(F.hll_sketch_agg("h", lg_k).alias("sk")).cache()
-    overall = per_country.agg(F.hll_union_agg("sk").alias("sk")).select(F.lit(None).cast("string").alias("country"), "sk")
-    estimates = per_country.unionByName(overall).select(
-        "country", F.hll_sketch_estimate("sk").cast("long").alias("keys")
-    )
-    est_rows = estimates.collect()
-    per_country.unpersist()
-    small = [r["country"] for r in est_rows if r["keys"] < EXACT_BELOW and r["country"] is not None]
-    overall_small = any(r["country"] is None and r["keys"] < EXACT_BELOW for r in est_rows)
-    spark = attempts.sparkSession
-    result = {r["country"]: r["keys"] for r in est_rows}
-    if small:
-        small_df = spark.createDataFrame([(c,) for c in small], "country string")
-        exact = (
-            keyed.join(F.broadcast(small_df), "country")
-            .select("country", "key")
-            .distinct()
-            .groupBy("country")
-            .agg(F.count(F.lit(1)).alias("keys"))
-            .collect()
-        )
-        for r in exact:
-            result[r["country"]] = r["keys"]
-    if overall_small:
-        result[None] = keyed.select("key").distinct().count()
-    return spark.createDataFrame(sorted(result.items(), key=lambda kv: (kv[0] is None, kv[0] or "")), "country string, keys bigint")
+    keyed = _key_rows(attempts).select(*RETRY_KEY)
+    sketches = keyed.groupBy("country").agg(F.hll_sketch_agg(F.xxhash64(*RETRY_KEY), lg_k).alias("sketch"))
+    small = sketches.where(F.hll_sketch_estimate("sketch") < EXACT_BELOW).select("country")
+    exact = keyed.join(small, "country", "left_semi").distinct().groupBy("country").agg(F.count("*").alias("exact"))
+    groups = sketches.join(exact, "country", "left")
+    per_country = groups.select("country", F.coalesce("exact", F.hll_sketch_estimate("sketch")).alias("keys"))
+    # Keys of different countries differ, so exact counts add up.
+    total = F.when(F.count("exact") == F.count("*"), F.sum("exact")).otherwise(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    overall = groups.agg(F.coalesce(total, F.lit(0)).cast("long").alias("keys"))
+    return per_country.unionByName(overall.select(F.lit(None).cast("string").alias("country"), "keys"))
 
 
 def heavy_keys(attempts: DataFrame, report_share: float = 0.0075) -> DataFrame:

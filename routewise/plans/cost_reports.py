@@ -80,47 +80,37 @@ def fee_schedule_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SEGMENT = ["country", "card", "three_d_secured"]
+# Parts that each segment's payments are spread over, so that no task gets a whole large segment.
+SEGMENT_PARTS = 16
 
 
 def segment_rate_routing(spark: SparkSession, base_dir: str, schedule_name: str = REFERENCE_SCHEDULE) -> DataFrame:
     """Route test payments by the historical success rate of their segment and provider.
 
-    Segment rates come from one grouped aggregate of the training rows and are
-    joined to the test rows on the segment (nulls match nulls); a provider the
-    segment never used falls back to its overall training rate.
+    The provider is chosen once per segment, from one grouped aggregate, and joined to the
+    test rows on the segment (nulls match nulls); a provider the segment never used falls
+    back to its overall training rate.
     """
     sched = schedule(spark, base_dir, schedule_name)
     rows = cleaning.usable_attempts(attempts(spark, base_dir), sched).where(F.col("success").isNotNull())
-    table = materialize(spark, rows, "segment_rows")
-    flagged = split.with_test_flag(table)
-    train = flagged.where(~F.col("is_test"))
-    test = flagged.where(F.col("is_test"))
-    names = sched.names
-    overall = {
-        r["PSP"]: r["rate"]
-        for r in train.groupBy("PSP").agg(F.avg("success").alias("rate")).collect()
-    }
-    seg = (
-        train.groupBy(*SEGMENT)
-        .pivot("PSP", names)
-        .agg(F.avg("success"))
-    )
-    seg = seg.select(*[F.col(c).alias(f"_s_{c}") for c in SEGMENT], *[F.col(f"`{n}`").alias(f"_r{i}") for i, n in enumerate(names)])
-    cond = None
-    for c in SEGMENT:
-        e = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        cond = e if cond is None else cond & e
-    joined = test.join(seg, cond, "left")
+    flagged = split.with_test_flag(materialize(spark, rows, "segment_rows"))
+    learned = F.when(~F.col("is_test"), F.col("success"))
+    overall = {r["PSP"]: r["rate"] for r in flagged.groupBy("PSP").agg(F.avg(learned).alias("rate")).collect()}
+    segments = flagged.groupBy(*SEGMENT).pivot("PSP", sched.names).agg(F.avg(learned))
     for i, p in enumerate(sched.providers):
-        fallback = overall.get(p.name)
-        prob = F.coalesce(F.col(f"_r{i}"), F.lit(fallback).cast("double"))
-        joined = joined.withColumn(f"_p{i}", prob).withColumn(
-            f"_c{i}", F.col(f"_p{i}") * p.cost_if_success + (1 - F.col(f"_p{i}")) * p.cost_if_failure
-        )
-    best = routing.cheapest(sched)
-    return joined.select(
+        rate = F.coalesce(F.col(f"`{p.name}`"), F.lit(overall.get(p.name)).cast("double"))
+        segments = segments.withColumn(f"_p{i}", rate)
+        segments = segments.withColumn(f"_c{i}", rate * p.cost_if_success + (1 - rate) * p.cost_if_failure)
+    chosen = segments.select(
+        *[F.col(c).alias(f"_{c}") for c in SEGMENT],
+        routing.cheapest(sched).alias("best"),
+        F.explode(F.sequence(F.lit(0), F.lit(SEGMENT_PARTS - 1))).alias("_part"),
+    )
+    test = flagged.where("is_test").withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(SEGMENT_PARTS)))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SEGMENT]
+    return test.join(chosen, [F.col("part") == F.col("_part"), *same]).select(
         "row_id",
-        best["candidate"].alias("provider"),
-        best["p_success"].alias("p_success"),
-        best["expected_cost"].alias("min_cost"),
+        F.col("best.candidate").alias("provider"),
+        F.col("best.p_success").alias("p_success"),
+        F.col("best.expected_cost").alias("min_cost"),
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,15 +53,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system (tests, local runs)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

@@ -13,9 +13,10 @@ micro-batch after another.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.operators import cleaning
@@ -65,21 +66,11 @@ def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _load_state(spark: SparkSession, folder: str, batch_id: int) -> dict | None:
-    """State left by the latest batch before ``batch_id`` (a replayed batch ignores its own)."""
-    try:
-        rows = (
-            spark.read.schema("state string, batch long")
-            .parquet(f"{folder}/state")
-            .where(F.col("batch") < batch_id)
-            .orderBy(F.desc("batch"))
-            .limit(1)
-            .collect()
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    """State that the batch before ``batch_id`` left; every batch leaves one."""
+    if batch_id == 0:
         return None
-    return json.loads(rows[0]["state"]) if rows else None
+    saved = spark.read.schema("state string").parquet(f"{folder}/state/batch={batch_id - 1}")
+    return json.loads(saved.first()["state"])
 
 
 def _save_state(spark: SparkSession, folder: str, batch_id: int, state: dict) -> None:
@@ -91,11 +82,20 @@ def _save_state(spark: SparkSession, folder: str, batch_id: int, state: dict) ->
 # -- windowed counts ---------------------------------------------------------------
 
 
-def _complete_table_sink(folder: str):
+def _run_updates(spark: SparkSession, result: DataFrame, folder: str, keys: list[str]) -> DataFrame:
+    """Write the rows that each batch changes, and return the latest version of every row.
+
+    Earlier versions stay in place, so readers find a whole table at any time.
+    """
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/current")
+        _write_batch(batch, f"{folder}/updates", batch_id)
 
-    return sink
+    _drain(result.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in result.schema)
+    updates = _read_batches(spark, f"{folder}/updates", columns)
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*result.columns), "batch").alias("row"))
+    return latest.select("row.*")
 
 
 def hourly_provider_rates(stream: DataFrame) -> DataFrame:
@@ -111,25 +111,23 @@ def run_hourly_provider_rates(spark: SparkSession, source: str, folder: str) ->
     """Hourly attempts, successes and rate per provider; late rows update their hour.
 
     No watermark: the state holds one row per hour and provider, which grows
-    with the covered period only, and the complete result is rewritten per batch.
+    with the covered period only.
     """
-    agg = hourly_provider_rates(attempt_stream(spark, source))
-    _drain(agg.writeStream.outputMode("complete").foreachBatch(_complete_table_sink(folder)), f"{folder}/_checkpoint")
-    return spark.read.parquet(f"{folder}/current").select("window_start", "PSP", "attempts", "successes", "rate")
+    return _run_updates(spark, hourly_provider_rates(attempt_stream(spark, source)), folder, ["window_start", "PSP"])
 
 
 def run_provider_health(
     spark: SparkSession, source: str, folder: str, min_rate: float = 0.1, min_attempts: int = 50,
 ) -> DataFrame:
-    """Alerts for (clock hour, provider) with enough attempts and a success rate below ``min_rate``."""
-    agg = hourly_provider_rates(attempt_stream(spark, source))
-    alerts = agg.where((F.col("attempts") >= min_attempts) & (F.col("rate") < min_rate)).select(
-        "window_start", "PSP", "attempts", "rate"
-    )
-    _drain(alerts.writeStream.outputMode("complete").foreachBatch(_complete_table_sink(folder)), f"{folder}/_checkpoint")
-    return spark.read.schema("window_start timestamp_ntz, PSP string, attempts bigint, rate double").parquet(
-        f"{folder}/current"
-    )
+    """Alerts for (clock hour, provider) with enough attempts and a success rate below ``min_rate``.
+
+    They are written to ``alerts`` when the stream has caught up, since late rows can end an alert.
+    """
+    rates = run_hourly_provider_rates(spark, source, folder)
+    alerts = rates.where((F.col("attempts") >= min_attempts) & (F.col("rate") < min_rate))
+    path = f"{folder}/alerts/{uuid.uuid4().hex}"
+    alerts.select("window_start", "PSP", "attempts", "rate").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_daily_volume(spark: SparkSession, source: str, folder: str, lateness: str = "2 days") -> DataFrame:
@@ -148,15 +146,7 @@ def run_daily_volume(spark: SparkSession, source: str, folder: str, lateness: st
         F.count_if(F.col("success") == 1).alias("successes"),
     ).select("date", "attempts", "successes")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{folder}/updates", batch_id)
-
-    _drain(daily.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/_checkpoint")
-    updates = _read_batches(spark, f"{folder}/updates", "date date, attempts bigint, successes bigint")
-    latest = Window.partitionBy("date").orderBy(F.desc("batch"))
-    return updates.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(
-        "date", "attempts", "successes", (F.col("successes") / F.col("attempts")).alias("rate")
-    )
+    return _run_updates(spark, daily, folder, ["date"]).withColumn("rate", F.col("successes") / F.col("attempts"))
 
 
 # -- first copies --------------------------------------------------------------------
@@ -211,10 +201,10 @@ def _annotate_batch(spark: SparkSession, fresh: DataFrame, folder: str, batch_id
     """Annotates this batch's new usable rows, continuing the previous batch's sequence.
 
     The batch is written first (it is read twice: for the output and for the
-    state handed to the next batch).
+    state handed to the next batch), in place of the one before.
     """
     prior = _load_state(spark, folder, batch_id)
-    path = f"{folder}/batches/batch={batch_id}"
+    path = f"{folder}/current_batch"
     fresh.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
     annotated = annotate_sequence(rows, BLOCK_ROWS, _sequence_state(prior))
