@@ -34,20 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be present.  A local session without it gets a
-    fresh folder of its own, which is then recorded in the session so that every
-    later job of the session uses the same one.
+    fresh folder of its own, which Spark then keeps for every later job.
     """
+    context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not _is_local(spark):
+    if context.getCheckpointDir() is None:
+        if not path and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="routewise-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+        context.setCheckpointDir(path or tempfile.mkdtemp(prefix="routewise-"))
+    return (path or context.getCheckpointDir()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:

@@ -29,10 +29,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", f"{work}/shared")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{work}/shared")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -102,3 +101,12 @@ def assert_same(spark_df, expected_pdf):
         sb = set(b)
         diff = [x for x in a if x not in sb][:5]
         raise AssertionError(f"rows differ, e.g. {diff}")
+
+
+def write_tables(spark, folder, attempts, fees_dir, parts=1):
+    """A tables folder with the given attempts, as ``parts`` files, and the fees of ``fees_dir``."""
+    from routewise.sources.tables import read_fee_table, table_path
+
+    attempts.repartitionByRange(parts, "row_id").write.parquet(table_path(str(folder), "payment_attempts"))
+    read_fee_table(spark, fees_dir).write.parquet(table_path(str(folder), "provider_fees"))
+    return str(folder)

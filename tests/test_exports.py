@@ -111,3 +111,35 @@ def test_spark_parse_and_resume_after_stop(spark, tmp_path):
         pass
     resumed = sorted(tuple(r) for r in ingest_jobs.committed_rows(spark, table).collect())
     assert resumed == full
+
+
+def test_unreadable_input_is_kept_apart(spark):
+    # Deliberately broken input, made up for the test: each bad line or file must leave the others alone.
+    lines = [
+        b",tmsp,country,amount,success,PSP,3D_secured,card",
+        b"0,2025-03-01 10:00:00,Ger\rmany,1,0,UK_Card,0,A",  # a lone carriage return is text
+        b"1,2025-03-01 10:00:00,X,1,4294967296,UK_Card,0,A",
+        b"2,9999-12-31 23:59:59,X,1,0,UK_Card,0,A",
+        b"3,2025-03-01 10:00:00,\xff\xfe,1,0,UK_Card,0,A",
+        b"4,2025-03-01 10:00:00,X,1,0,UK_Card,0,A",
+    ]
+    whole = _xlsx(XLSX_ROWS)
+    contents = {"a.csv": b"\n".join(lines), "b.xlsx": b"no workbook", "c.xlsx": whole[: len(whole) // 2], "d.xlsx": whole}
+    files = spark.createDataFrame(
+        [(n, n[-4:].strip("."), dt.datetime(2025, 3, 2), len(c), c) for n, c in contents.items()],
+        "file_name string, file_type string, received_at timestamp_ntz, size_bytes long, content binary",
+    )
+    parsed = exports.parse_export_files(files).cache()
+    good = {(r.file_name, r.line_no): r for r in exports.good_rows(parsed).collect()}
+    assert sorted(good) == [("a.csv", 0), ("a.csv", 2), ("a.csv", 4), ("d.xlsx", 0), ("d.xlsx", 1)]
+    assert good["a.csv", 0].country == "Ger\rmany" and good["a.csv", 2].tmsp == dt.datetime(9999, 12, 31, 23, 59, 59)
+    bad = exports.bad_lines(parsed).collect()
+    assert sorted((r.file_name, r.line_no or 0) for r in bad) == [("a.csv", 1), ("a.csv", 3), ("b.xlsx", 0), ("c.xlsx", 0), ("d.xlsx", 2)]
+    assert all(r.reason for r in bad)
+
+
+def test_from_files_to_expected_fees(spark, small_dir):
+    row = ingest_jobs.evaluate_export_files(spark, small_dir).first()
+    assert row.attempts == ingest_jobs.ingest_export_files(spark, small_dir).count()
+    assert 0 < row.test_rows <= row.attempts / 5 + 1 and 0 <= row.accuracy <= 1
+    assert 0.5 * row.test_rows <= row.total_expected_cost <= row.test_rows

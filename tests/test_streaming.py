@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import write_tables
 from routewise.operators import cleaning
-from routewise.plans import common
+from routewise.plans import common, ingest_jobs, routing_jobs
 from routewise.streaming import jobs
 
 PARTS = 4
@@ -53,3 +57,64 @@ def test_stream_routing_matches_batch(spark, small_dir, tmp_path):
         best["expected_cost"].alias("min_cost"),
     )
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, small_dir, tmp_path_factory):
+    """The small tables with the attempts as a folder of several files."""
+    return write_tables(spark, tmp_path_factory.mktemp("tables"), common.attempts(spark, small_dir), small_dir, PARTS)
+
+
+def test_counts_over_part_files(spark, part_files):
+    raw = common.attempts(spark, part_files)
+    wins = F.count_if(F.col("success") == 1)
+    known = raw.where("tmsp is not null and PSP is not null and success is not null")
+    hours = known.groupBy(F.date_trunc("hour", "tmsp").cast("timestamp_ntz").alias("window_start"), "PSP").agg(
+        F.count("*").alias("attempts"), wins.alias("successes"), (wins / F.count("*")).alias("rate")
+    )
+    assert rows_of(jobs.stream_provider_hourly_rates(spark, part_files)) == rows_of(hours)
+    alerts = jobs.run_provider_health(spark, f"{part_files}/payment_attempts.parque*", jobs.job_dir(spark, "health"), 0.3, 5)
+    expected = hours.where("attempts >= 5 and rate < 0.3").select("window_start", "PSP", "attempts", "rate")
+    assert rows_of(alerts) == rows_of(expected) and expected.count()
+    assert jobs.stream_provider_health(spark, part_files).where("attempts < 50 or rate >= 0.1").isEmpty()
+
+    # Dates are those of the wall clock, whatever the session's time zone.
+    days = raw.where("tmsp > timestamp_ntz'1970-01-01'").groupBy(F.to_date("tmsp").alias("date")).agg(
+        F.count("success").alias("attempts"), wins.alias("successes")
+    )
+    expected = rows_of(days.withColumn("rate", F.col("successes") / F.col("attempts")))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows_of(jobs.stream_daily_volume(spark, part_files)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rows_over_part_files(spark, part_files, small_dir):
+    raw = common.attempts(spark, part_files)
+    assert rows_of(jobs.stream_deduplicate_attempts(spark, part_files)) == rows_of(cleaning.deduplicate(raw))
+    retries = common.annotated(spark, part_files).select("row_id", "timedelta", "is_retry", "retry_count")
+    assert rows_of(jobs.stream_retry_detection(spark, part_files)) == rows_of(retries)
+    batch = routing_jobs.score_with_saved_model(spark, part_files)
+    assert rows_of(jobs.stream_score_attempts(spark, part_files)) == rows_of(batch)
+    assert rows_of(jobs.stream_export_file_ingest(spark, small_dir)) == rows_of(ingest_jobs.ingest_export_files(spark, small_dir))
+
+
+def test_restart_continues_and_refuses_earlier_rows(spark, small_dir, tmp_path):
+    raw = common.attempts(spark, small_dir)
+    low, high = raw.approxQuantile("row_id", [0.3, 0.7], 0.0)
+    source, folder, sched = str(tmp_path / "source"), str(tmp_path / "job"), common.schedule(spark, small_dir)
+    for part in (raw.where((F.col("row_id") > low) & (F.col("row_id") <= high)), raw.where(F.col("row_id") > high)):
+        part.write.mode("append").parquet(source)
+        found = jobs.run_retry_detection(spark, source, folder, sched)
+    rows = cleaning.usable_attempts(raw.where(F.col("row_id") > low), sched)
+    batch = jobs.annotate_sequence(rows).select("row_id", "timedelta", "is_retry", "retry_count")
+    assert rows_of(found) == rows_of(batch)
+    raw.where(F.col("row_id") <= low).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="earlier batches reached"):
+        jobs.run_retry_detection(spark, source, folder, sched)
