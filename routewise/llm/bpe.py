@@ -107,7 +107,7 @@ class ChunkEncoder:
         return known
 
     def _agrees(self, left: bytes, right: bytes) -> bool:
-        """Whether the words around a cut have the same tokens together as apart."""
+        """Whether the whole words around a cut have the same tokens together as apart."""
         pair = left.rsplit(None, 1)[-1:] + right.split(None, 1)[:1]
         if len(pair) < 2:
             return True
@@ -119,7 +119,7 @@ class ChunkEncoder:
         start, before, parts = 0, b"", []
         for end in chunk_cuts(data):
             chunk = data[start:end]
-            if before and not self._agrees(before[-512:], chunk[:512]):
+            if before and not self._agrees(before, chunk):
                 parts.pop()
                 before += chunk
                 parts += self._encoded([before])

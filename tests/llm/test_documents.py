@@ -131,6 +131,20 @@ def test_tokens_equal_the_tokenizer():
         assert decoded.decode() == tokenizer.decode(expected, skip_special_tokens=False)
 
 
+def test_tokens_of_long_words_beyond_ascii():
+    from tokenizers import Tokenizer
+
+    path = bpe.default_tokenizer()
+    tokenizer, encoder, rng = Tokenizer.from_file(path), bpe.ChunkEncoder(path), random.Random(10)
+    for letters in ("\u7684\u4e00\u662f\u4e0d\u4e86", "\u0e01\u0e32\u0e23\u0e19", "\u00e9\u00e8\u00fca"):
+        for _ in range(5):
+            # Words of several hundred to two thousand letters, as in prose written without spaces.
+            text = " ".join("".join(rng.choices(letters, k=rng.randint(300, 2000))) for _ in range(12))
+            assert len(bpe.chunk_cuts(text.encode())) > 1
+            ids, _ = encoder.encode(text)
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("block_chars", [decontaminate.BLOCK_CHARS, 300])
 def test_benchmark_windows(spark, block_chars):
     values = texts(6, 60)
