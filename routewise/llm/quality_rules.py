@@ -1,9 +1,10 @@
 """Quality rules for texts: fixed limits, and outliers among the texts of a language and source.
 
 Each text becomes a few transformed statistics.  For every language and source, the centre and
-covariance of most of its texts are estimated by minimum covariance determinant, which junk
-can't pull towards itself, and texts at a large Mahalanobis distance are rejected.  Everything
-runs as DataFrame expressions.
+covariance of half of its texts are estimated by minimum covariance determinant, which junk
+can't pull towards itself, and texts at a large Mahalanobis distance are rejected.  Texts with
+equal statistics count once in the estimate, however many copies there are.  Everything runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ MAX_REPEATED_PERCENT = 50
 WINDOW = 3
 SYMBOLS = "#*$%&|<>"
 
-# Share of a group's texts that an estimate rests on, and refinements from each start.
-CORE_SHARE = 0.75
+# Share of a group's different rows that an estimate rests on, so that junk may make up nearly
+# the other half, and refinements from each start.
+CORE_SHARE = 0.5
 REFINEMENTS = 3
-# What the covariance of the closest 75 % of normal rows in five dimensions has to be multiplied by.
-CORE_SCALE = 1.41
-# Groups with fewer texts are judged together with the other small groups of their language.
+# What the covariance of the closest half of normal rows in five dimensions has to be multiplied by.
+CORE_SCALE = 1.91
+# Groups with fewer different texts are judged together with the other small groups of their language.
 MIN_GROUP = 100
 # The chi-square value for five statistics that one normal row in ten million exceeds.
 MAX_DISTANCE = 41.0
@@ -196,10 +198,10 @@ def judge_quality(
     counts.withColumn("base_failed", failed).withColumns(statistics()).write.parquet(f"{work_dir}/counts")
     rows = spark.read.parquet(f"{work_dir}/counts")
 
-    passed = rows.where(~F.col("base_failed"))
+    passed = rows.where(~F.col("base_failed")).select("language", "group", *STATISTICS).distinct()
     small = passed.groupBy("group").count().where(F.col("count") < MIN_GROUP).select("group", F.lit(True).alias("small"))
     rows = rows.join(small, "group", "left").withColumn("group", F.when(F.col("small"), F.col("language")).otherwise(F.col("group")))
-    passed = rows.where(~F.col("base_failed")).select("group", *STATISTICS)
+    passed = rows.where(~F.col("base_failed")).select("group", *STATISTICS).distinct()
     judged = _with_distance(rows.join(robust_estimates(passed, work_dir), "group", "left"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
     return judged.select(F.col("key").alias(key), *COUNTS, "base_failed", kept.alias("kept"), "distance")

@@ -64,6 +64,16 @@ def test_outliers_are_rejected(spark):
     assert all(r.kept == (r.doc_id < 150) for r in rows)
 
 
+def test_copies_of_junk_are_rejected(spark):
+    """Junk that makes up two fifths of a group, as copies of one text or as different texts."""
+    rng = random.Random(11)
+    ordinary = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(60, 300))) for _ in range(180)]
+    junk = [" ".join(w + "&&$$" for w in t.upper().split()) for t in ordinary[:120]]
+    rows = [(i, t, "en", source) for source, bad in (("a", junk[:1] * 120), ("b", junk)) for i, t in enumerate(ordinary + bad)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert all(r.kept == (r.doc_id < 180) for r in quality_rules.judge_quality(docs).collect())
+
+
 def test_license_places(spark):
     values = ["Released under the MIT License. MIT license!", "mit licenses", "GNU General Public License v3; Apache-License", "", None]
     values.append(f"x {license_scan.TEMPLATES[3][1].upper()} y")
