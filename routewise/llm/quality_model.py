@@ -1,19 +1,21 @@
 """Text quality scores: random-indexing word vectors, pooled per document, and a small network.
 
-Every frequent word has a fixed random index vector; its meaning vector sums the index vectors
-of the words around it.  A document is the mean of its words' vectors, and a two-layer network
+Every frequent word has a fixed random index vector; its meaning vector sums the
+index vectors of the words around it in all documents.  A document is the mean of its words' vectors, and a two-layer network
 turns that into a probability, whose temperature is fitted on rows that training didn't see.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,12 @@ from routewise.llm.text import batch_function, read_table
 
 # Labelled rows that training takes at most, chosen by a hash of their id.
 TRAINING_ROWS = 6_000
+# Most frequent words of all documents, which get a vector each.  All other words share a vector
+# with those of the same shape and hash, so that none is left out and memory stays bounded.
 VOCABULARY = 20_000
+BUCKETS = 4_096
+# Different words that a task counts before it passes them on.
+TASK_WORDS = 500_000
 DIMENSIONS = 48
 HIDDEN = 24
 STEPS = 400
@@ -35,7 +42,7 @@ AGAIN = "<again>"
 
 
 def shape(word: str) -> int:
-    """Which of ``SHAPES`` stands for a word outside the vocabulary."""
+    """Which of ``SHAPES`` a word has."""
     if word.islower():
         return 0
     if word.isupper() and len(word) > 1:
@@ -55,10 +62,10 @@ class WordVectors:
         words = WORD.findall(text)
         found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
         for i in np.flatnonzero(found < 0).tolist():
-            found[i] = shape(words[i])
+            found[i] = shape(words[i]) * BUCKETS + zlib.crc32(words[i].encode()) % BUCKETS
         again = np.flatnonzero(found[1:] == found[:-1]) + 1
         same = [i for i in again.tolist() if words[i] == words[i - 1] and words[i].isalnum()]
-        found[same] = len(SHAPES)
+        found[same] = self.numbers[AGAIN]
         return found
 
     def pooled(self, text: str) -> np.ndarray:
@@ -71,23 +78,85 @@ class WordVectors:
         return counts[used] @ self.vectors[used] / len(words)
 
 
-def learn_vectors(texts: list[str], size: int = VOCABULARY, dimensions: int = DIMENSIONS) -> WordVectors:
-    """Random indexing over the given texts: sparse random signs, summed over neighbouring words."""
-    random = np.random.default_rng(SEED)
-    counts = Counter(w for t in texts for w in set(WORD.findall(t)))
-    frequent = [w for w, n in counts.most_common(size) if n > 1]
-    numbers = {w: i for i, w in enumerate([*SHAPES, AGAIN, *frequent])}
-    index = random.choice([-1.0, 0.0, 0.0, 1.0], (len(numbers), dimensions)).astype(np.float32)
-    found = WordVectors(numbers, index)
-    around = np.zeros_like(index)
+def count_words(texts: Iterable[str]) -> Counter:
+    """Number of texts that each word occurs in."""
+    return Counter(w for t in texts for w in set(WORD.findall(t)))
+
+
+def index_vectors(frequent: list[str], dimensions: int = DIMENSIONS) -> WordVectors:
+    """Sparse random signs for the given words and for the buckets of all others.
+
+    Buckets of one shape also have that shape's signs in common.
+    """
+    shared = len(SHAPES) * BUCKETS
+    numbers = {w: i for i, w in enumerate([AGAIN, *frequent], shared)}
+    signs, random = np.array([-1, 0, 0, 1], np.int8), np.random.default_rng(SEED)
+    vectors = random.choice(signs, (shared + len(numbers), dimensions))
+    vectors[:shared] += np.repeat(random.choice(signs, (len(SHAPES), dimensions)), BUCKETS, axis=0)
+    return WordVectors(numbers, vectors)
+
+
+def add_neighbours(index: WordVectors, texts: Iterable[str], sums: np.ndarray) -> None:
+    """Adds to each word's row of ``sums`` the index vectors of the words beside it."""
     for text in texts:
-        words = found.word_numbers(text)
-        np.add.at(around, words[1:], index[words[:-1]])
-        np.add.at(around, words[:-1], index[words[1:]])
+        words = index.word_numbers(text)
+        if len(words) < 2:
+            continue
+        own = index.vectors[words]
+        beside = np.zeros(own.shape, np.int32)
+        beside[1:] += own[:-1]
+        beside[:-1] += own[1:]
+        order = np.argsort(words, kind="stable")
+        used, firsts = np.unique(words[order], return_index=True)
+        sums[used] += np.add.reduceat(beside[order], firsts)
+
+
+def meaning_vectors(index: WordVectors, sums: np.ndarray) -> WordVectors:
+    around = sums.astype(np.float32)
     around /= np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-6)
     # A word's own index vector keeps words apart that stand in like places.
-    found.vectors = around + index / np.sqrt(dimensions / 2)
-    return found
+    return WordVectors(index.numbers, around + index.vectors / np.float32(np.sqrt(sums.shape[1] / 2)))
+
+
+def learn_vectors(texts: list[str]) -> WordVectors:
+    """Random indexing over the given texts: sparse random signs, summed over neighbouring words."""
+    index = index_vectors([w for w, n in count_words(texts).most_common(VOCABULARY) if n > 1])
+    sums = np.zeros(index.vectors.shape, np.int64)
+    add_neighbours(index, texts, sums)
+    return meaning_vectors(index, sums)
+
+
+def corpus_vectors(docs: DataFrame, text: str = "text") -> WordVectors:
+    """Like ``learn_vectors``, over all documents: each task sums its own, and Spark adds these up."""
+    texts = docs.select(F.col(text).alias("text")).where(F.col(text).isNotNull())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            counts.update(count_words(batch.column(0).to_pylist()))
+            if len(counts) > TASK_WORDS:
+                yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+                counts.clear()
+        yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = counted.where("n > 1").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    index = index_vectors([word for word, _ in frequent])
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    names = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shared.value.vectors.shape, np.int64)
+        for batch in batches:
+            add_neighbours(shared.value, batch.column(0).to_pylist(), sums)
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[used].T.copy())], names=["number", *names])
+
+    parts = texts.mapInArrow(add, "number long, " + ", ".join(f"{v} long" for v in names))
+    total = parts.groupBy("number").agg(*[F.sum(v).cast("float").alias(v) for v in names]).toArrow()
+    sums = np.zeros(index.vectors.shape, np.float32)
+    sums[total.column("number").to_numpy()] = np.stack([total.column(v).to_numpy() for v in names], axis=1)
+    return meaning_vectors(index, sums)
 
 
 @dataclass
@@ -133,13 +202,14 @@ def _fit_layers(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return layers
 
 
-def fit_quality(texts: list[str], labels: list[int]) -> QualityModel:
+def fit_quality(texts: list[str], labels: list[int], words: WordVectors | None = None) -> QualityModel:
     """Train on labelled texts; a fifth of them only sets the temperature.
 
+    Without ``words``, word vectors are learned from the same texts.
     With no rows, or one label only, scores are the label's smoothed share for every text.
     """
     y = np.array(labels, float)
-    words = learn_vectors(texts)
+    words = words or learn_vectors(texts)
     x = np.array([words.pooled(t) for t in texts]).reshape(len(texts), words.vectors.shape[1])
     if len(set(labels)) < 2:
         share = (y.sum() + 1) / (len(y) + 2)
@@ -180,9 +250,10 @@ def quality_scores(
     label: str = "quality",
     most: int = TRAINING_ROWS,
 ) -> Callable[[Column], Column]:
-    """Train on the labelled rows of ``docs``; column function: a text to a struct with its ``score``."""
+    """Train on the labelled rows of ``docs``, with word vectors of all rows; column function: a text to a struct with its ``score``."""
     rows = training_rows(docs, labels, key, text, label, most)
-    model = docs.sparkSession.sparkContext.broadcast(fit_quality([t for t, _ in rows], [y for _, y in rows]))
+    fitted = fit_quality([t for t, _ in rows], [y for _, y in rows], corpus_vectors(docs, text))
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
     return batch_function(lambda texts: [(float(s),) for s in model.value.scores(texts)], FIELDS)
 
 

@@ -207,6 +207,20 @@ def test_quality_scores_hold_out():
     assert 0 < quality_model.fit_quality([], []).scores([""])[0] < 1
 
 
+def test_word_vectors_cover_all_documents(spark):
+    values = [*texts(12, 60), "rare words here", "rare words there", None]
+    found, expected = quality_model.corpus_vectors(frame(spark, values)), quality_model.learn_vectors([t or "" for t in values])
+    assert found.numbers.keys() == expected.numbers.keys() >= {"rare", "words"}
+    sums = np.zeros(found.vectors.shape, np.int64)
+    index = quality_model.index_vectors(list(found.numbers)[1:])
+    for text in filter(None, values):
+        numbers = index.word_numbers(text).tolist()
+        for a, b in zip(numbers, numbers[1:]):
+            sums[a] += index.vectors[b]
+            sums[b] += index.vectors[a]
+    assert np.allclose(found.vectors, quality_model.meaning_vectors(index, sums).vectors, atol=1e-5)
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers.
     text = "Ask jo.doe@mail.example.com, 10.0.0.256 or 10.0.0.255; card 4111 1111 1111 1111, call +1 (555) 010-9999."
