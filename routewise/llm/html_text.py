@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from math import log1p
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +37,8 @@ BLOCKS = {
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main",
     "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+# Elements that can stand in a page's head; any other, or text, ends a head without an end tag.
+HEAD_TAGS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Elements that end when another of the listed kind begins, without an end tag.
 ENDED_BY = {
     "p": BLOCKS,
@@ -71,6 +75,7 @@ class Node:
     main: int
     order: int  # among its siblings
     parts: list = field(default_factory=list)  # texts and child numbers
+    children: int = 0
     chars: int = 0
     linked: int = 0
     stops: int = 0
@@ -97,12 +102,15 @@ class PageTree(HTMLParser):
             parent.blocks += node.blocks + (node.tag in BLOCKS)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in HEAD_TAGS and self.nodes[self.open[-1]].tag == "head"):
+            self.handle_endtag("head")
         while len(self.open) > 1 and tag in ENDED_BY.get(self._last_block(), ()):
             self._end(self._last_block())
         parent = self.open[-1]
         named = set(WORDS.findall(" ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))))
         above = self.nodes[parent]
-        self.nodes.append(Node(tag, parent, above.depth + 1, len(named & MARGIN_WORDS), len(named & MAIN_WORDS), above.size))
+        self.nodes.append(Node(tag, parent, above.depth + 1, len(named & MARGIN_WORDS), len(named & MAIN_WORDS), above.children))
+        above.children += 1
         above.parts.append(len(self.nodes) - 1)
         if tag not in EMPTY:
             self.open.append(len(self.nodes) - 1)
@@ -128,14 +136,31 @@ class PageTree(HTMLParser):
             self._end(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.nodes[self.open[-1]].tag == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             node = self.nodes[self.open[-1]]
             node.parts.append(data)
             node.chars += len(data.strip())
             node.stops += data.count(".") + data.count(",")
 
+    def siblings(self) -> list[tuple[float, ...]]:
+        """Per element: number of siblings, share of its tag among them, its share of their text, and its neighbours' text."""
+        found: list[tuple[float, ...]] = [(1, 1.0, 1.0, 0.0, 0.0)] * len(self.nodes)
+        for n in self.nodes:
+            if not n.children:
+                continue
+            inner = [part for part in n.parts if isinstance(part, int)]
+            tags = Counter(self.nodes[i].tag for i in inner)
+            chars = [self.nodes[i].chars for i in inner]
+            total, sizes = max(1, sum(chars)), [0.0, *map(log1p, chars), 0.0]
+            for k, i in enumerate(inner):
+                found[i] = (len(inner), tags[self.nodes[i].tag] / len(inner), chars[k] / total, sizes[k], sizes[k + 2])
+        return found
+
     def features(self) -> np.ndarray:
         whole = max(1, self.nodes[0].chars)
+        siblings = self.siblings()
         rows, above = [], [(0, 0)] * len(self.nodes)
         for i, n in enumerate(self.nodes):
             if i:
@@ -153,6 +178,7 @@ class PageTree(HTMLParser):
                     np.log1p(n.size),
                     np.log1p(n.blocks),
                     n.order,
+                    *siblings[i],
                     n.margin,
                     n.main,
                     *above[i],

@@ -18,6 +18,22 @@ def test_main_text(spark):
     assert found[2].text == found[3].text == ""
 
 
+def test_head_without_end_tag():
+    trees = html_text.fit_nodes([])
+    expected = html_text.main_texts(trees, [PAGE])
+    open_head = PAGE.replace("</head>", "")
+    assert html_text.main_texts(trees, [open_head, open_head.replace("<body>", "")]) == expected * 2
+    loose = html_text.PageTree("<head><title>No</title> Plain words <b>here</b>")
+    assert loose.text(loose.chosen(trees.log_odds(loose.features()) * 0 + 1)) == "Plain words here"
+
+
+def test_siblings():
+    page = html_text.PageTree("<ul><li>one</li><li>three</li><b></b></ul>")
+    assert [n.order for n in page.nodes] == [0, 0, 0, 1, 2]
+    shares = [[round(v, 3) for v in s[:3]] for s in page.siblings()[2:]]
+    assert shares == [[3, 0.667, 0.375], [3, 0.667, 0.625], [3, 0.333, 0]]
+
+
 def test_trees_agree_with_held_out_pages():
     pages = html_text.composed_pages(500)
     trees = html_text.fit_nodes([])
