@@ -2,8 +2,8 @@
 
 Everything runs as DataFrame expressions and MLlib stages.  The trees learn from URLs that
 rules label, on lexical features only: lengths, depth, digits, entropy, parameters, and how
-often rules block the URL's host suffix.  Suffixes that rules treat all alike are left out of
-the training, since they would teach the trees the suffix and nothing about its URLs.
+often rules block the URL's host suffix.  In the training, that share leaves out the URLs of the
+same fold, so that no URL's own label is part of it.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ RULES = [
 ]
 # URLs that rules label and the trees learn from, at most, chosen by a hash.
 TRAINING_URLS = 20_000
+FOLDS = 5
 TREES = 12
 DEPTH = 4
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -117,24 +118,26 @@ def judge_urls(
         .withColumn("ruled", verdicts)
         .withColumn("suffix", host_suffix(F.col("host")))
     )
-    blocked = (F.col("ruled") == BLOCK).cast("double")
-    # The share that rules block, moved towards one half for suffixes with few such URLs.
-    suffixes = parsed.groupBy("suffix").agg(
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("ruled") + 2)).alias("suffix_blocked"),
-        F.coalesce(F.min("ruled") != F.max("ruled"), F.lit(False)).alias("mixed"),
+    labelled = parsed.where("ruled is not null").withColumns(
+        {"label": (F.col("ruled") == BLOCK).cast("double"), "fold": F.pmod(F.xxhash64("url"), F.lit(FOLDS))}
     )
+    folds = labelled.groupBy("suffix", "fold").agg(F.sum("label").alias("fold_blocked"), F.count("label").alias("fold_ruled"))
+    suffixes = folds.groupBy("suffix").agg(F.sum("fold_blocked").alias("n_blocked"), F.sum("fold_ruled").alias("n_ruled"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
 
-    def with_features(rows: DataFrame) -> DataFrame:
+    def with_features(rows: DataFrame, blocked: Column, ruled: Column) -> DataFrame:
         found = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-        return assembler.transform(rows.withColumns(found).join(suffixes, "suffix"))
+        # The share that rules block, moved towards one half for suffixes with few such URLs.
+        share = (F.coalesce(blocked, F.lit(0.0)) + 1) / (F.coalesce(ruled, F.lit(0)) + 2)
+        return assembler.transform(rows.withColumns(found | {"suffix_blocked": share}))
 
+    n_blocked, n_ruled = F.col("n_blocked"), F.col("n_ruled")
     folder = job_dir(spark, "url-filter")
-    mixed = parsed.where("ruled is not null").join(suffixes.where("mixed").select("suffix"), "suffix", "left_semi")
-    labelled = mixed.orderBy(F.xxhash64("url"), "url").limit(training_urls)
-    with_features(labelled).select("features", (F.col("ruled") == BLOCK).cast("double").alias("label")).write.parquet(folder)
+    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(training_urls).join(suffixes, "suffix").join(folds, ["suffix", "fold"])
+    others = with_features(sample, n_blocked - F.col("fold_blocked"), n_ruled - F.col("fold_ruled"))
+    others.select("features", "label").write.parquet(folder)
     training = spark.read.parquet(folder)
-    rows = with_features(parsed)
+    rows = with_features(parsed.join(suffixes, "suffix", "left"), n_blocked, n_ruled)
     if training.select("label").distinct().count() < 2:
         score = F.lit(0.0)
     else:

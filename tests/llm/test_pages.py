@@ -61,3 +61,13 @@ def test_url_rules(spark):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
     assert url_filter.judge_urls(pages.where("false")).count() == 0
+
+
+def test_url_trees_learn_from_all_suffixes(spark):
+    """Every suffix here has one verdict only; the URL without a rule is like the blocked ones."""
+    urls = [f"http://shop.com/{i}" for i in range(60)] + [f"http://a.b.c.spam.net/fr/{i}?a={i}&b=1&c=2#x" for i in range(60)]
+    urls += ["http://a.b.c.spam.net/de/7?a=7&b=1&c=2#x", "http://shop.org/7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge_urls(pages).orderBy("page_id").collect()
+    assert rows[120].rule is None and rows[120].verdict == "block" and rows[120].block_score > 0.5
+    assert rows[121].rule is None and rows[0].block_score < 0.5
