@@ -31,7 +31,7 @@ HIDDEN = 16
 STEPS = 200
 BATCH = 64
 SEED = 11
-# Spans of the model that are shorter are left out, as are those without a digit or @.
+# Spans of the model that are shorter are left out, as are those without a digit or @ unless they are secrets.
 MIN_LENGTH = 7
 
 FIELDS = {
@@ -51,6 +51,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A credential given a value in quotes, as in configuration files.
 SECRET = re.compile(r"(?:token|secret|password|api_?key)\s*[:=]\s*[\"']([^\s\"']{12,})[\"']", re.IGNORECASE)
 MARK = re.compile(r"[0-9@]")
+CREDENTIAL_WORDS = ("token", "secret", "password", "api_key", "apikey")
+CREDENTIAL = re.compile("|".join(CREDENTIAL_WORDS), re.IGNORECASE)
+QUOTED = re.compile(r"[\"'][^\s\"']{7,}[\"']")
 
 Span = tuple[int, int, str]  # start, end, kind
 
@@ -91,9 +94,19 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def names_credentials(text: str) -> bool:
+    folded = text.casefold()
+    return any(word in folded for word in CREDENTIAL_WORDS)
+
+
+def secret_spans(text: str) -> list[Span]:
+    """Quoted values given to credentials, of any characters."""
+    return [(*m.span(1), "secret") for m in SECRET.finditer(text)] if names_credentials(text) else []
+
+
 def labelled_spans(text: str) -> list[Span]:
     """What the model learns from: pattern matches, and values given to credentials."""
-    return base_spans(text) + [(*m.span(1), "secret") for m in SECRET.finditer(text)]
+    return base_spans(text) + secret_spans(text)
 
 
 def character_classes(text: str) -> np.ndarray:
@@ -270,15 +283,16 @@ def fit_spans(texts: list[str]) -> SpanModel | None:
 def model_spans(model: SpanModel, texts: list[str]) -> list[list[Span]]:
     """The model's spans of each text.
 
-    A span needs a digit or an @, so windows are read only if they or their neighbours have one.
+    Windows are read if they or their neighbours have a digit, an @, a quoted word or a credential's name.
     """
     chars, places = [], []
     for k, text in enumerate(texts):
         starts = windows_of(len(text))
         marked = np.zeros(len(starts) + 2, bool)
-        for match in MARK.finditer(text):
-            last = min(match.start() // STRIDE, len(starts) - 1)
-            marked[last : last + 3] = True
+        for pattern in (MARK, QUOTED, CREDENTIAL) if names_credentials(text) else (MARK, QUOTED):
+            for match in pattern.finditer(text):
+                first, last = (min(at // STRIDE, len(starts) - 1) for at in match.span())
+                marked[first : last + 3] = True
         near = np.flatnonzero(marked[1:-1])
         if len(near):
             chars.append(_cut(character_classes(text), starts[near]))
@@ -297,18 +311,23 @@ def model_spans(model: SpanModel, texts: list[str]) -> list[list[Span]]:
     for k, tags in found.items():
         cuts = np.r_[0, np.flatnonzero(np.diff(tags)) + 1, len(tags)].tolist()
         for start, end in zip(cuts, cuts[1:]):
-            if tags[start] and end - start >= MIN_LENGTH and MARK.search(texts[k], start, end):
-                spans[k].append((start, end, KINDS[tags[start] - 1]))
+            kind = KINDS[tags[start] - 1] if tags[start] else None
+            if kind and end - start >= MIN_LENGTH and (kind == "secret" or MARK.search(texts[k], start, end)):
+                spans[k].append((start, end, kind))
     return spans
 
 
 def all_spans(model: SpanModel | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
-    """Base spans, and those with the model's added, of each text.  The model adds what no base span touches."""
+    """Base spans, and those with secrets and the model's added, of each text.
+
+    The model adds what no other span touches.
+    """
     found = []
     for text, more in zip(texts, model_spans(model, texts) if model else [[]] * len(texts)):
         base = base_spans(text)
-        free = [m for m in more if not any(m[0] < end and start < m[1] for start, end, _ in base)]
-        found.append((base, sorted(base + free, key=lambda s: (s[0], KINDS.index(s[2])))))
+        sure = base + secret_spans(text)
+        free = [m for m in more if not any(m[0] < end and start < m[1] for start, end, _ in sure)]
+        found.append((base, sorted(sure + free, key=lambda s: (s[0], KINDS.index(s[2])))))
     return found
 
 
@@ -317,8 +336,9 @@ def _listed(spans: list[Span]) -> str:
 
 
 def training_texts(docs: DataFrame, text: str) -> list[str]:
-    """At most ``TRAINING_TEXTS`` texts with a digit or @, by hash."""
-    marked = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
+    """At most ``TRAINING_TEXTS`` texts with a digit, an @ or a credential's name, by hash."""
+    telling = f"(?i)[0-9@]|{CREDENTIAL.pattern}"
+    marked = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(telling) & (F.length("text") < 20_000))
     return sample_texts(marked, TRAINING_TEXTS)
 
 

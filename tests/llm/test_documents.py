@@ -250,6 +250,23 @@ def test_model_finds_held_out_spans():
     assert pii.model_spans(model, ["no digits here", ""]) == [[], []]
 
 
+def test_credentials_of_letters_only():
+    # Made-up credentials in made-up sentences.
+    rng = random.Random(13)
+
+    def row():
+        words = [rng.choice(["open", "the", "door", "now", "and", "wait"]) for _ in range(12)]
+        value = "-".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3))
+        words.insert(rng.randrange(12), f"password = '{value}'")
+        return " ".join(words)
+
+    text = "Set password = 'correct-horse-battery' first."
+    assert pii.masked(text, pii.all_spans(None, [text])[0][1]) == "Set password = '<secret>' first."
+    model = pii.fit_spans([row() for _ in range(300)])
+    tests = [row() for _ in range(50)]
+    assert sum(f == pii.labelled_spans(t) for f, t in zip(pii.model_spans(model, tests), tests)) >= 40
+
+
 def test_odd_rows(spark, odd_documents):
     """Every operator gives one row per input row, with and without rows."""
     labels = spark.createDataFrame([(3, 1, 0), (4, 0, 0), (None, None, None)], "doc_id long, quality int, toxic int")
