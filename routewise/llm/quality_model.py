@@ -29,6 +29,8 @@ VOCABULARY = 20_000
 BUCKETS = 4_096
 # Different words that a task counts before it passes them on.
 TASK_WORDS = 500_000
+# Words whose neighbours are summed at a time.
+BATCH_WORDS = 3_000
 DIMENSIONS = 48
 HIDDEN = 24
 STEPS = 400
@@ -98,17 +100,30 @@ def index_vectors(frequent: list[str], dimensions: int = DIMENSIONS) -> WordVect
 
 def add_neighbours(index: WordVectors, texts: Iterable[str], sums: np.ndarray) -> None:
     """Adds to each word's row of ``sums`` the index vectors of the words beside it."""
-    for text in texts:
-        words = index.word_numbers(text)
-        if len(words) < 2:
-            continue
+    waiting, size = [], 0
+
+    def add() -> None:
+        words, ends = np.concatenate(waiting), np.cumsum([len(w) for w in waiting]) - 1
         own = index.vectors[words]
-        beside = np.zeros(own.shape, np.int32)
+        beside = np.zeros_like(own)
+        beside[:-1] = own[1:]
+        # Texts don't neighbour each other.
+        beside[ends] = own[ends] = 0
         beside[1:] += own[:-1]
-        beside[:-1] += own[1:]
         order = np.argsort(words, kind="stable")
         used, firsts = np.unique(words[order], return_index=True)
-        sums[used] += np.add.reduceat(beside[order], firsts)
+        sums[used] += np.add.reduceat(beside[order].astype(np.int32), firsts)
+
+    for text in texts:
+        words = index.word_numbers(text)
+        if len(words):
+            waiting.append(words)
+            size += len(words)
+        if size > BATCH_WORDS:
+            add()
+            waiting, size = [], 0
+    if waiting:
+        add()
 
 
 def meaning_vectors(index: WordVectors, sums: np.ndarray) -> WordVectors:
