@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duck
+from helpers import duck
 from routewise.plans import cost_reports, modeling, routing_jobs
 from routewise.plans.retry_reports_sql import USABLE_CTE
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import write_tables
+from helpers import write_tables
 from routewise import session
 from routewise.plans import features, reports, routing_jobs
 from routewise.schema import ATTEMPT_SCHEMA

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from helpers import assert_same, duck
 from routewise.plans import (
     cost_reports,
     cost_reports_sql,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck
+from helpers import duck
 from routewise.plans import reports
 
 KEYED = "country IS NOT NULL AND amount IS NOT NULL AND three_d_secured IS NOT NULL AND card IS NOT NULL"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_tables
+from helpers import write_tables
 from routewise.operators import cleaning
 from routewise.plans import common, ingest_jobs, routing_jobs
 from routewise.streaming import jobs
