@@ -31,8 +31,8 @@ from routewise.llm.text import batch_function
 MIN_WORDS = 12
 # Shorter periods than 3 * FIRST_SCALE are compared directly.
 FIRST_SCALE = 4
-# Words searched together, about; a longer text is searched alone.
-BATCH_WORDS = 200_000
+# Characters searched together, about; a longer text is searched alone.
+BATCH_CHARS = 1_000_000
 
 WORD_ENDS = "\t\n\x0b\f\r "
 FIELDS = {"starts": "array<long>", "lengths": "array<long>", "periods": "array<long>", "collapsed": "string"}
@@ -216,7 +216,7 @@ def _together(sizes: list[int]) -> Iterator[range]:
     """Neighbouring texts that are searched together."""
     first = total = 0
     for k, size in enumerate(sizes):
-        if total and total + size > BATCH_WORDS:
+        if total and total + size > BATCH_CHARS:
             yield range(first, k)
             first, total = k, 0
         total += size
@@ -225,9 +225,9 @@ def _together(sizes: list[int]) -> Iterator[range]:
 
 def text_runs(texts: list[str]) -> list[tuple[list[int], list[int], list[int], str]]:
     """Starts, lengths and periods of each text's runs, and its words without repetitions."""
-    split = [words_of(t) for t in texts]
     found = []
-    for part in _together([len(w) for w in split]):
+    for part in _together([len(t) for t in texts]):
+        split = {k: words_of(texts[k]) for k in part}
         numbers: dict[str, int] = {}
         codes, firsts, at = [], [], 0
         for k in part:
@@ -236,7 +236,7 @@ def text_runs(texts: list[str]) -> list[tuple[list[int], list[int], list[int], s
             numbers[f" {k}"] = len(numbers)  # no word holds a space
             codes.append(numbers[f" {k}"])
             at = len(codes)
-        runs = find_runs(np.array(codes, np.int64), max((len(split[k]) for k in part), default=0))
+        runs = find_runs(np.array(codes, np.int64), max(map(len, split.values()), default=0))
         dropped = _covered(at, runs[:, 0] + runs[:, 2], runs[:, 1])
         cuts = np.searchsorted(runs[:, 0], [*firsts, at])
         for i, k in enumerate(part):
