@@ -3,7 +3,8 @@
 Each text becomes a few transformed statistics.  For every language and source, the centre and
 covariance of half of its texts are estimated by minimum covariance determinant, which junk
 can't pull towards itself, and texts at a large Mahalanobis distance are rejected.  Texts with
-equal statistics count once in the estimate, however many copies there are.  Everything runs as
+equal statistics count once in the estimate, however many copies there are.  Each estimate is
+blended with that of the whole language, which steadies small groups.  Everything runs as
 DataFrame expressions.
 """
 
@@ -26,8 +27,8 @@ CORE_SHARE = 0.5
 REFINEMENTS = 3
 # What the covariance of the closest half of normal rows in five dimensions has to be multiplied by.
 CORE_SCALE = 1.91
-# Groups with fewer different texts are judged together with the other small groups of their language.
-MIN_GROUP = 100
+# How many rows the estimate of its language counts for in each group's own.
+LANGUAGE_ROWS = 50
 # The chi-square value for five statistics that one normal row in ten million exceeds.
 MAX_DISTANCE = 41.0
 # Standard deviation that each statistic gets at least, so that one that is nearly constant in
@@ -127,8 +128,8 @@ def _with_distance(rows: DataFrame) -> DataFrame:
 
 
 def _estimate(core: DataFrame) -> DataFrame:
-    """Centre and covariance root of the rows of each group and start."""
-    found = []
+    """Number of rows, centre, covariance and its root for the rows of each group and start."""
+    found = [F.count("*").alias("rows")]
     for i, a in enumerate(STATISTICS):
         found.append(F.avg(a).alias(f"centre_{i}"))
         for j, b in enumerate(STATISTICS[: i + 1]):
@@ -138,43 +139,60 @@ def _estimate(core: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame, work_dir: str) -> DataFrame:
-    """Per ``group``: centre and covariance root of the core with the smallest determinant found.
+    """Per ``group``: size, centre and covariance of the core with the smallest determinant found.
 
     Starts from the rows nearest to the medians and from those nearest to the means, and
     refines each: the core becomes the ``CORE_SHARE`` of rows nearest to the last estimate.
+    ``rows`` is read several times, so it should be a written table.
     """
     spark = rows.sparkSession
-
-    def kept(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
     both = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     middles = rows.groupBy("group").agg(
         *[F.percentile_approx(s, 0.5, 1000).alias(f"median_{s}") for s in STATISTICS],
         *[F.avg(s).alias(f"mean_{s}") for s in STATISTICS],
     )
+    middles.write.parquet(f"{work_dir}/middles")
     first = F.lit(0.0)
     for s in STATISTICS:
         middle = F.when(F.col("start") == 0, F.col(f"median_{s}")).otherwise(F.col(f"mean_{s}"))
         first = first + F.pow((F.col(s) - middle) / SLACK[s], 2)
-    ranked = both.join(middles, "group").withColumn("distance", first)
-    estimates = None
+    ranked = both.join(spark.read.parquet(f"{work_dir}/middles"), "group").withColumn("distance", first)
     for step in range(REFINEMENTS + 1):
         if step:
             ranked = _with_distance(both.join(estimates, ["group", "start"]))
         ranked = ranked.select("group", "start", "distance", *STATISTICS)
         limits = ranked.groupBy("group", "start").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = ranked.join(limits, ["group", "start"]).where("distance <= limit")
-        estimates = kept(_estimate(core), f"estimate-{step}")
+        limits.write.parquet(f"{work_dir}/limit-{step}")
+        core = ranked.join(spark.read.parquet(f"{work_dir}/limit-{step}"), ["group", "start"]).where("distance <= limit")
+        _estimate(core).write.parquet(f"{work_dir}/estimate-{step}")
+        estimates = spark.read.parquet(f"{work_dir}/estimate-{step}")
     size = F.lit(0.0)
     for i in range(len(STATISTICS)):
         size = size + F.log(F.col(f"root_{i}_{i}"))
-    values = [c for c in estimates.columns if c not in ("group", "start")]
+    values = [c for c in estimates.columns if c not in ("group", "start") and not c.startswith("root")]
     best = estimates.groupBy("group").agg(F.min_by(F.struct(*values), F.struct(size, "start")).alias("best"))
     return best.select("group", "best.*")
 
 
+def blended_estimates(estimates: DataFrame, languages: DataFrame) -> DataFrame:
+    """Centre and covariance root per group, each blended with its language's estimate.
+
+    ``languages`` names the ``language`` of every ``group``.  The language counts like
+    ``LANGUAGE_ROWS`` more rows in the group's core, so it decides for a group of a few texts and
+    hardly matters for one of thousands.
+    """
+    shared = estimates.select(F.col("group").alias("language"), F.struct(*[c for c in estimates.columns if c != "group"]).alias("shared"))
+    joined = languages.join(estimates, "group").join(shared, "language")
+    own = F.col("rows") / (F.col("rows") + LANGUAGE_ROWS)
+    apart = [F.col(f"centre_{i}") - F.col(f"shared.centre_{i}") for i in range(len(STATISTICS))]
+    values = {f"centre_{i}": F.col(f"shared.centre_{i}") + own * gap for i, gap in enumerate(apart)}
+    for i in range(len(STATISTICS)):
+        for j in range(i + 1):
+            name = _spread(i, j)
+            values[name] = own * F.col(name) + (1 - own) * F.col(f"shared.{name}") + own * (1 - own) * apart[i] * apart[j]
+    return _triangle(joined.select("group", *[v.alias(k) for k, v in values.items()]))
+
+
 def judge_quality(
     docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", source: str = "source"
 ) -> DataFrame:
@@ -198,11 +216,13 @@ def judge_quality(
     counts.withColumn("base_failed", failed).withColumns(statistics()).write.parquet(f"{work_dir}/counts")
     rows = spark.read.parquet(f"{work_dir}/counts")
 
-    passed = rows.where(~F.col("base_failed")).select("language", "group", *STATISTICS).distinct()
-    small = passed.groupBy("group").count().where(F.col("count") < MIN_GROUP).select("group", F.lit(True).alias("small"))
-    rows = rows.join(small, "group", "left").withColumn("group", F.when(F.col("small"), F.col("language")).otherwise(F.col("group")))
-    passed = rows.where(~F.col("base_failed")).select("group", *STATISTICS).distinct()
-    judged = _with_distance(rows.join(robust_estimates(passed, work_dir), "group", "left"))
+    # Every text counts in its group and in its language; equal statistics count once in each.
+    passed = rows.where(~F.col("base_failed")).select(F.explode(F.array("language", "group")).alias("group"), *STATISTICS)
+    passed.distinct().write.parquet(f"{work_dir}/passed")
+    estimates = robust_estimates(spark.read.parquet(f"{work_dir}/passed"), work_dir)
+    languages = rows.select("language", "group").distinct()
+    blended_estimates(estimates, languages).write.parquet(f"{work_dir}/estimates")
+    judged = _with_distance(rows.join(spark.read.parquet(f"{work_dir}/estimates"), "group", "left"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
     return judged.select(F.col("key").alias(key), *COUNTS, "base_failed", kept.alias("kept"), "distance")
 
