@@ -26,6 +26,7 @@ from routewise.llm.text import batch_function, read_table, sample_texts
 # Pages that the trees learn from, at most, chosen by a hash, besides composed ones.
 TRAINING_PAGES = 600
 COMPOSED_PAGES = 400
+TRAINING_CHARS = 200_000
 SEED = 5
 
 FIELDS = {"text": "string", "n_chars": "long"}
@@ -90,6 +91,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("", -1, 0, 0, 0, 0)]
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
+        self.open_blocks: list[str] = []  # open elements that can end without an end tag, and blocks
         self.hidden = 0
         self.feed(html)
         self.close()
@@ -104,8 +107,9 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (tag not in HEAD_TAGS and self.nodes[self.open[-1]].tag == "head"):
             self.handle_endtag("head")
-        while len(self.open) > 1 and tag in ENDED_BY.get(self._last_block(), ()):
-            self._end(self._last_block())
+        # Inline elements don't keep a block from ending.
+        while self.open_blocks and tag in ENDED_BY.get(self.open_blocks[-1], ()):
+            self._end(self.open_blocks[-1])
         parent = self.open[-1]
         named = set(WORDS.findall(" ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))))
         above = self.nodes[parent]
@@ -114,25 +118,23 @@ class PageTree(HTMLParser):
         above.parts.append(len(self.nodes) - 1)
         if tag not in EMPTY:
             self.open.append(len(self.nodes) - 1)
+            self.open_tags[tag] += 1
             self.hidden += tag in HIDDEN
-
-    def _last_block(self) -> str:
-        """The innermost open element that can end without an end tag, inline elements passed over."""
-        for i in reversed(self.open):
-            tag = self.nodes[i].tag
             if tag in ENDED_BY or tag in BLOCKS:
-                return tag
-        return ""
+                self.open_blocks.append(tag)
 
     def _end(self, tag: str) -> None:
         while self.open[-1]:
             ended = self.nodes[self.open.pop()].tag
+            self.open_tags[ended] -= 1
             self.hidden -= ended in HIDDEN
+            if ended in ENDED_BY or ended in BLOCKS:
+                self.open_blocks.pop()
             if ended == tag:
                 break
 
     def handle_endtag(self, tag: str) -> None:
-        if any(self.nodes[i].tag == tag for i in self.open):
+        if self.open_tags[tag]:
             self._end(tag)
 
     def handle_data(self, data: str) -> None:
@@ -144,6 +146,27 @@ class PageTree(HTMLParser):
             node.chars += len(data.strip())
             node.stops += data.count(".") + data.count(",")
 
+    # What never ends takes the rest of the page with it, as in browsers.
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_pi(self, i: int) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips a declaration such as ``<![if IE]>``, whatever it holds."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def siblings(self) -> list[tuple[float, ...]]:
         """Per element: number of siblings, share of its tag among them, its share of their text, and its neighbours' text."""
         found: list[tuple[float, ...]] = [(1, 1.0, 1.0, 0.0, 0.0)] * len(self.nodes)
@@ -293,7 +316,7 @@ def main_texts(trees: BoostedTrees, pages: list[str]) -> list[str]:
 
 def main_text(pages: DataFrame, html: str = "html") -> Callable[[Column], Column]:
     """Learn from ``pages``; column function: a page's HTML to a struct of ``FIELDS``."""
-    sample = sample_texts(pages.select(F.col(html).alias("text")).where(F.length("text") < 200_000), TRAINING_PAGES)
+    sample = sample_texts(pages.select(F.col(html).alias("text")).where(F.length("text") < TRAINING_CHARS), TRAINING_PAGES)
     trees = pages.sparkSession.sparkContext.broadcast(fit_nodes(sample))
     return batch_function(lambda batch: [(t, len(t)) for t in main_texts(trees.value, batch)], FIELDS)
 
@@ -302,7 +325,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...
     """The columns ``keep`` with the page's main ``text`` and its length ``n_chars``.
 
     A null or empty page, and one without an article, has an empty text.  Repeated rows give
-    repeated results, and other columns are not read.
+    repeated results, and other columns are not read.  Pages of any length are read as a whole;
+    only those under ``TRAINING_CHARS`` characters can be among the few that the trees learn from.
     """
     return pages.select(*keep, main_text(pages, html)(F.col(html)).alias("found")).select(*keep, "found.*")
 

@@ -297,3 +297,18 @@ def test_filters_keep_columns(spark, odd_documents):
     assert firsts.columns == odd_documents.columns and {r.doc_id for r in firsts.collect()} >= {1, 3, 4, None}
     assert repeats.remove_repeats(odd_documents).columns == odd_documents.columns
 
+
+
+def test_passages_around_the_length(spark):
+    """Copied passages go from 400 bytes on; one of over 50 words can be shorter than that."""
+    rng = random.Random(12)
+
+    def words(count: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghijk", k=5)) for _ in range(count))
+
+    found = {}
+    for size in (320, 399, 400, 401, 900):
+        shared = words(200)[:size]
+        values = [f"{words(30)}|{shared}|{words(30)}", f"{words(20)}#{shared}#{words(40)}"]
+        found[size] = [(r.n_removed, r.n_spans) for r in repeats.repeat_digests(frame(spark, values)).collect()]
+    assert found == {320: [(0, 0)] * 2, 399: [(0, 0)] * 2, 400: [(400, 1)] * 2, 401: [(401, 1)] * 2, 900: [(900, 1)] * 2}

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import time
+
+import numpy as np
+from pyspark.sql import functions as F
+
 from routewise.llm import html_text, url_filter
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body><nav><ul><li><a href=/>Menu</a></ul></nav>
@@ -18,6 +24,29 @@ def test_main_text(spark):
     assert found[2].text == found[3].text == ""
 
 
+def test_odd_pages(spark):
+    """Declarations that no standard knows, tags that never end, and pages of a hundred thousand of them."""
+
+    def everything(html: str) -> str:
+        page = html_text.PageTree(html)
+        return page.text(np.ones(len(page.nodes), bool))
+
+    assert everything("<p>a<![foo[bar]]>b<![ x ]>c<?php x?>d<!-- e --><p>f<![5") == "abcd\nf"
+    assert everything("<p>a</p><a href='x") == everything("<p>a<!-- b") == "a"
+    rng = random.Random(8)
+    parts = ["<![", "]>", "<!", "<!--", "-->", "<", ">", "</", "&#", "&#x", ";", "'", '"', "=", "p", "1", " ", "<script>", "<!DOCTYPE "]
+    for _ in range(5000):
+        html_text.PageTree("".join(rng.choices(parts, k=12))).features()
+    started = time.monotonic()
+    many = ["<b>", "<b><p>", "</b>", "<a b='", "<!--", "</a", "<?", "<![x", "<a b", "<"]
+    rows = [(i, part * 100_000, "x") for i, part in enumerate(many)] + [(10, PAGE, "y"), (10, PAGE, "y")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, n_chars string").withColumn("url", F.lit(None).cast("string"))
+    found = html_text.extract_main_text(pages).collect()
+    assert len(found) == 12 and [r.text[:11] for r in found if r.page_id == 10] == ["Big & small"] * 2
+    assert time.monotonic() - started < 120
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_head_without_end_tag():
     trees = html_text.fit_nodes([])
     expected = html_text.main_texts(trees, [PAGE])
