@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,15 +24,18 @@ BASE_KINDS = KINDS[:4]
 
 # Texts that the model learns from at most, chosen by a hash.
 TRAINING_TEXTS = 1_500
-TRAINING_WINDOWS = 3_000
-WINDOW = 96
-STRIDE = 64
+TRAINING_WINDOWS = 4_000
+TRAINING_CHARS = 20_000  # texts of this length or more are searched like all others, but not learned from
+TRAINING_WINDOW = 96
+# Characters that the model reads at once, and how many of them the next window reads again.
+WINDOW = 256
+OVERLAP = 32
+# Windows that are read together.
+WINDOWS = 1024
 HIDDEN = 16
 STEPS = 200
 BATCH = 64
 SEED = 11
-# Spans of the model that are shorter are left out, as are those without a digit or @ unless they are secrets.
-MIN_LENGTH = 7
 
 FIELDS = {
     "n_email": "long",
@@ -48,12 +51,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# A credential given a value in quotes, as in configuration files.
-SECRET = re.compile(r"(?:token|secret|password|api_?key)\s*[:=]\s*[\"']([^\s\"']{12,})[\"']", re.IGNORECASE)
-MARK = re.compile(r"[0-9@]")
+# A credential given a value, as in configuration files.
+SECRET = re.compile(r"(?:token|secret|password|api_?key)\s*[:=]\s*[\"']?([^\s\"']{11,}[^\s\"'.,;:)])", re.IGNORECASE)
 CREDENTIAL_WORDS = ("token", "secret", "password", "api_key", "apikey")
-CREDENTIAL = re.compile("|".join(CREDENTIAL_WORDS), re.IGNORECASE)
-QUOTED = re.compile(r"[\"'][^\s\"']{7,}[\"']")
 
 Span = tuple[int, int, str]  # start, end, kind
 
@@ -100,7 +100,7 @@ def names_credentials(text: str) -> bool:
 
 
 def secret_spans(text: str) -> list[Span]:
-    """Quoted values given to credentials, of any characters."""
+    """Values given to credentials, of any characters but quotes and white space."""
     return [(*m.span(1), "secret") for m in SECRET.finditer(text)] if names_credentials(text) else []
 
 
@@ -133,9 +133,13 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 @dataclass
 class SpanModel:
-    """Weights: for each direction input and recurrent gates, then output layer and tag transitions."""
+    """Weights: for each direction input and recurrent gates, then output layer and tag transitions.
+
+    ``lengths`` holds the shortest and longest spans of each kind that the model was shown.
+    """
 
     weights: dict[str, np.ndarray]
+    lengths: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def new(cls) -> SpanModel:
@@ -222,14 +226,51 @@ class SpanModel:
             **self._read_slopes(chars[:, ::-1], "right", kept_right, slope[:, ::-1, HIDDEN:]),
         }
 
+    def _states(self, chars: np.ndarray, side: str) -> np.ndarray:
+        """Hidden states like those of ``_read``, by time and window, without what only a gradient needs."""
+        # sigmoid(x) = 0.5 + 0.5 * tanh(x / 2), so that one call serves all gates.
+        half = np.repeat(np.float32([0.5, 1]), [3 * HIDDEN, HIDDEN])
+        inputs, back = self.weights[f"{side}_in"] * half, self.weights[f"{side}_back"] * half
+        columns = np.ascontiguousarray(chars.T)
+        states = np.empty((*columns.shape, HIDDEN), np.float32)
+        h, c = np.zeros((2, len(chars), HIDDEN), np.float32)
+        z, entered = np.empty((2, len(chars), 4 * HIDDEN), np.float32)
+        gates, new = z[:, : 3 * HIDDEN], z[:, 3 * HIDDEN :]
+        for t, column in enumerate(columns):
+            np.take(inputs, column, axis=0, out=entered, mode="clip")
+            np.matmul(h, back, out=z)
+            np.add(z, entered, out=z)
+            np.tanh(z, out=z)
+            gates *= 0.5
+            gates += 0.5
+            c *= gates[:, HIDDEN : 2 * HIDDEN]
+            c += gates[:, :HIDDEN] * new
+            h = states[t]
+            np.tanh(c, out=h)
+            h *= gates[:, 2 * HIDDEN :]
+        return states
+
     def tags(self, chars: np.ndarray) -> np.ndarray:
         """The most likely tags of each window."""
-        scores, move = self._emissions(chars)[0], self.weights["move"]
-        best, came = scores[:, 0], []
-        for t in range(1, chars.shape[1]):
+        out, move = self.weights["out"], self.weights["move"]
+        right = self._states(chars[:, ::-1], "right")[::-1]
+        scores = self._states(chars, "left") @ out[:HIDDEN] + right @ out[HIDDEN:] + self.weights["bias"]
+        # A character with a tag takes part in two transitions.  Where each loses more by its tag
+        # than these can gain, no tags at all are the most likely ones.
+        lost = (scores[..., 0] - scores[..., 1:].max(axis=2)).min(axis=0)
+        open_ = np.flatnonzero(lost <= 2 * (move.max() - move[0, 0]))
+        found = np.zeros(chars.shape, np.int64)
+        if len(open_):
+            found[open_] = self._decoded(scores[:, open_])
+        return found
+
+    def _decoded(self, scores: np.ndarray) -> np.ndarray:
+        move = self.weights["move"]
+        best, came = scores[0], []
+        for score in scores[1:]:
             options = best[:, :, None] + move
             came.append(options.argmax(1))
-            best = options.max(1) + scores[:, t]
+            best = options.max(1) + score
         found = [best.argmax(1)]
         for step in reversed(came):
             found.append(step[np.arange(len(step)), found[-1]])
@@ -249,74 +290,95 @@ class SpanModel:
                 self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
 
 
-def windows_of(size: int) -> np.ndarray:
-    """Window starts that cover ``size`` characters, each ``STRIDE`` after the one before."""
-    return np.arange(0, max(1, size - (WINDOW - STRIDE)), STRIDE)
+def windows_of(size: int, window: int, overlap: int) -> np.ndarray:
+    """Starts of windows that cover ``size`` characters."""
+    return np.arange(0, max(1, size - overlap), window - overlap)
 
 
-def _cut(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    padded = np.concatenate((values, np.zeros(WINDOW, values.dtype)))
-    return padded[starts[:, None] + np.arange(WINDOW)]
+def _cut(values: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    padded = np.concatenate((values, np.zeros(window, values.dtype)))
+    return padded[starts[:, None] + np.arange(window)]
 
 
 def fit_spans(texts: list[str]) -> SpanModel | None:
     """A model of the labelled spans of some texts; None if they have none."""
-    chars, tags = [], []
+    chars, tags, lengths = [], [], {}
     for text in texts:
         found = np.zeros(len(text), np.int64)
         for start, end, kind in labelled_spans(text):
             found[start:end] = KINDS.index(kind) + 1
-        starts = windows_of(len(text))
-        cut = _cut(found, starts)
+            least, most = lengths.get(kind, (end - start, 0))
+            lengths[kind] = min(least, end - start), max(most, end - start)
+        starts = windows_of(len(text), TRAINING_WINDOW, OVERLAP)
+        cut = _cut(found, starts, TRAINING_WINDOW)
         has = cut.any(axis=1)
         has[:: max(1, len(starts) // 2)] = True  # and some windows without spans
-        chars.append(_cut(character_classes(text), starts)[has])
+        chars.append(_cut(character_classes(text), starts, TRAINING_WINDOW)[has])
         tags.append(cut[has])
     if not tags or not any(t.any() for t in tags):
         return None
     model = SpanModel.new()
+    model.lengths = lengths
     order = np.random.default_rng(SEED).permutation(sum(map(len, tags)))[:TRAINING_WINDOWS]
     model.fit(np.concatenate(chars)[order], np.concatenate(tags)[order])
     return model
 
 
 def model_spans(model: SpanModel, texts: list[str]) -> list[list[Span]]:
-    """The model's spans of each text.
+    """The model's spans of each text.  All texts are read as a whole, in overlapping windows.
 
-    Windows are read if they or their neighbours have a digit, an @, a quoted word or a credential's name.
+    A span of less than half or over twice the length of any that the model learned from isn't
+    one of that kind.
     """
-    chars, places = [], []
-    for k, text in enumerate(texts):
-        starts = windows_of(len(text))
-        marked = np.zeros(len(starts) + 2, bool)
-        for pattern in (MARK, QUOTED, CREDENTIAL) if names_credentials(text) else (MARK, QUOTED):
-            for match in pattern.finditer(text):
-                first, last = (min(at // STRIDE, len(starts) - 1) for at in match.span())
-                marked[first : last + 3] = True
-        near = np.flatnonzero(marked[1:-1])
-        if len(near):
-            chars.append(_cut(character_classes(text), starts[near]))
-            places += [(k, int(starts[i])) for i in near]
-    found: dict[int, np.ndarray] = {}
-    chars = np.concatenate(chars) if chars else np.zeros((0, WINDOW), np.int64)
-    edge = (WINDOW - STRIDE) // 2
-    for part in range(0, len(chars), 1024):
-        for (k, start), row in zip(places[part : part + 1024], model.tags(chars[part : part + 1024])):
-            whole = found.setdefault(k, np.zeros(len(texts[k]), np.int8))
-            first = edge if start else 0
-            last = WINDOW if start + WINDOW >= len(whole) else WINDOW - edge
-            piece = whole[start + first : start + last]
-            piece[:] = row[first : first + len(piece)]
+
+    def likely(span: Span) -> bool:
+        least, most = model.lengths.get(span[2], (1, 0))
+        return least <= 2 * (span[1] - span[0]) <= 4 * most
+
     spans: list[list[Span]] = [[] for _ in texts]
-    for k, tags in found.items():
-        cuts = np.r_[0, np.flatnonzero(np.diff(tags)) + 1, len(tags)].tolist()
-        for start, end in zip(cuts, cuts[1:]):
-            kind = KINDS[tags[start] - 1] if tags[start] else None
-            if kind and end - start >= MIN_LENGTH and (kind == "secret" or MARK.search(texts[k], start, end)):
-                spans[k].append((start, end, kind))
+    starts = [windows_of(len(text), WINDOW, OVERLAP) for text in texts]
+    first = 0
+    while first < len(texts):
+        # Some texts at a time; a long one can have more windows than that.
+        last, count = first + 1, len(starts[first])
+        while last < len(texts) and count + len(starts[last]) <= WINDOWS:
+            count += len(starts[last])
+            last += 1
+        tags = np.empty((count, WINDOW), np.int8)
+        done = 0
+        chars = [(character_classes(texts[k]), starts[k]) for k in range(first, last)]
+        for part in _cut_parts(chars):
+            tags[done : done + len(part)] = model.tags(part)
+            done += len(part)
+        row = 0
+        for k in range(first, last):
+            own = tags[row : row + len(starts[k])]
+            row += len(own)
+            if own.any():
+                spans[k] = [s for s in _joined(own, len(texts[k])) if likely(s)]
+        first = last
     return spans
 
 
+def _cut_parts(texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Windows of characters, at most ``WINDOWS`` at a time."""
+    if len(texts) > 1:
+        yield np.concatenate([_cut(chars, starts, WINDOW) for chars, starts in texts])
+        return
+    ((chars, starts),) = texts
+    for at in range(0, len(starts), WINDOWS):
+        yield _cut(chars, starts[at : at + WINDOWS], WINDOW)
+
+
+def _joined(tags: np.ndarray, size: int) -> list[Span]:
+    """Spans of a text from its windows, each of which decides on the characters nearest to its middle."""
+    edge = OVERLAP // 2
+    middle = tags[:, edge : WINDOW - edge].ravel()
+    whole = np.concatenate((tags[0, :edge], middle, tags[-1, WINDOW - edge :]))[:size]
+    cuts = np.r_[0, np.flatnonzero(np.diff(whole)) + 1, size].tolist()
+    return [(start, end, KINDS[whole[start] - 1]) for start, end in zip(cuts, cuts[1:]) if whole[start]]
+
+
 def all_spans(model: SpanModel | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """Base spans, and those with secrets and the model's added, of each text.
 
@@ -336,10 +398,12 @@ def _listed(spans: list[Span]) -> str:
 
 
 def training_texts(docs: DataFrame, text: str) -> list[str]:
-    """At most ``TRAINING_TEXTS`` texts with a digit, an @ or a credential's name, by hash."""
-    telling = f"(?i)[0-9@]|{CREDENTIAL.pattern}"
-    marked = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(telling) & (F.length("text") < 20_000))
-    return sample_texts(marked, TRAINING_TEXTS)
+    """At most ``TRAINING_TEXTS`` texts with a digit, an @ or a credential's name, and a third as many of any kind."""
+    texts = docs.select(F.col(text).alias("text")).where(F.length("text") < TRAINING_CHARS)
+    telling = F.col("text").rlike("[0-9@]")
+    for word in CREDENTIAL_WORDS:
+        telling |= F.lower("text").contains(word)
+    return sample_texts(texts.where(telling), TRAINING_TEXTS) + sample_texts(texts, TRAINING_TEXTS // 3)
 
 
 def _learned(docs: DataFrame, text: str):

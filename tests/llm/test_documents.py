@@ -312,3 +312,33 @@ def test_passages_around_the_length(spark):
         values = [f"{words(30)}|{shared}|{words(30)}", f"{words(20)}#{shared}#{words(40)}"]
         found[size] = [(r.n_removed, r.n_spans) for r in repeats.repeat_digests(frame(spark, values)).collect()]
     assert found == {320: [(0, 0)] * 2, 399: [(0, 0)] * 2, 400: [(400, 1)] * 2, 401: [(401, 1)] * 2, 900: [(900, 1)] * 2}
+
+
+def test_base_spans_against_patterns():
+    """Random strings of address and number characters against the plain patterns."""
+    rng = random.Random(21)
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub(r"\D", "", m)) <= 19 and luhn(re.sub(r"\D", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
+    }
+    for alphabet in ("ab.@@-_ 1", "0123456789.. ", "0123456789- ", "+0123456789().- "):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 40)))
+            found = [(m.start(), m.end(), kind) for kind, (p, valid) in patterns.items() for m in re.finditer(p, text) if valid(m[0])]
+            assert pii.base_spans(text) == sorted(found, key=lambda s: (s[0], pii.KINDS.index(s[2])))
+
+
+def test_model_reads_every_window(monkeypatch):
+    """Windows at all places of texts of all lengths, with a model that marks one letter."""
+    monkeypatch.setattr(pii.SpanModel, "tags", lambda self, chars: (chars == ord("X") - 31).astype(int))
+    monkeypatch.setattr(pii, "WINDOWS", 7)
+    rng = random.Random(22)
+    texts = ["".join(rng.choices("a1 X", [90, 5, 5, 3], k=rng.choice([0, 1, 255, 256, 257, 900, 5000]))) for _ in range(60)]
+    expected = [[(*m.span(), "email") for m in re.finditer("X+", t)] for t in texts]
+    assert pii.model_spans(pii.SpanModel({}, {"email": (1, 99)}), texts) == expected
