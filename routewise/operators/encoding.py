@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.operators.positions import with_positions
+from routewise.session import job_dir
+
 VOCABULARY_SCHEMA = "feature string, position int, value string"
 
 
@@ -33,12 +36,14 @@ class Vocabulary:
 
 
 def fit_vocabulary(df: DataFrame, columns: list[str], path: str) -> Vocabulary:
-    """Write the distinct values of the columns with their positions to ``path``."""
+    """Write the distinct values of the columns with their positions to ``path``.
+
+    The values are sorted in ranges, so a column may have more of them than fit into a task.
+    """
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
     values = df.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
-    order = Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_last())
-    table = values.select("feature", (F.row_number().over(order) - 1).cast("int").alias("position"), "value")
-    table.write.parquet(path)
+    numbered = with_positions(values, ["feature"], [F.col("value").asc_nulls_last()], job_dir(df.sparkSession, "vocabulary_order"))
+    numbered.select("feature", F.col("position").cast("int"), "value").write.parquet(path)
     return load_vocabulary(df.sparkSession, path, columns)
 
 

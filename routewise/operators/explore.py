@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from routewise.functions.binning import equal_width_histogram, exact_quantiles, exact_quantiles_by, ranked_distinct
 from routewise.functions.calendar import day_label, weekday
+from routewise.operators.positions import with_positions
+from routewise.session import job_dir
 
 NUMERIC_COLUMNS = ["amount", "success", "three_d_secured"]
 CATEGORY_DIMENSIONS = ["country", "PSP", "card"]
@@ -337,7 +339,8 @@ def sorted_breakdown(attempts: DataFrame) -> DataFrame:
     """Counts, percentages and success rates per category value, in the order of the charts.
 
     Counts and rates come largest first, percentages with the flag's 1 before its 0, and ties
-    by value.  One aggregate over all dimensions feeds the three reports.
+    by value.  One aggregate over all dimensions feeds the three reports.  Positions are counted in
+    sorted ranges, so a column may have any number of values.
     """
     dimensions = ["country", "PSP", "card", "success", "three_d_secured"]
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
@@ -358,13 +361,11 @@ def sorted_breakdown(attempts: DataFrame) -> DataFrame:
     rates = counted.where(F.col("dimension") != "success").select(
         F.lit("rate").alias("report"), "dimension", "value", F.col("rate").alias("measure"), F.col("rate").alias("rank")
     )
-    order = Window.partitionBy("report", "dimension").orderBy(F.desc_nulls_last("rank"), "value")
-    return (
-        counts.unionByName(percents)
-        .unionByName(rates)
-        .select("report", "dimension", F.row_number().over(order).alias("position"), "value", "measure")
-        .orderBy("report", "dimension", "position")
-    )
+    everything = counts.unionByName(percents).unionByName(rates)
+    folder = job_dir(attempts.sparkSession, "sorted_breakdown")
+    placed = with_positions(everything, ["report", "dimension"], [F.desc_nulls_last("rank"), F.col("value")], folder)
+    position = (F.col("position") + 1).cast("int").alias("position")
+    return placed.select("report", "dimension", position, "value", "measure").orderBy("report", "dimension", "position")
 
 
 def rolling_daily_volume(attempts: DataFrame) -> DataFrame:

@@ -19,12 +19,14 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators.encoding import Vocabulary, load_vocabulary
+from routewise.operators.encoding import Vocabulary, fit_vocabulary, load_vocabulary
 from routewise.schema import SPLIT_SEED
 
 SUCCESS_MAX_DEPTH = 5
 PROVIDER_MAX_DEPTH = 30  # MLlib's deepest tree, standing in for "no depth limit"
 MAX_BINS = 256
+# Training rows, about, whose categories get a place in a model's vectors.
+VOCABULARY_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,26 @@ def with_features(df: DataFrame, order: FeatureOrder, out: str = "features", ren
     return assembler.transform(df).select(*columns, out)
 
 
-def train_success_tree(train: DataFrame, features: str = "features", label: str = "success") -> DecisionTreeRegressionModel:
+def training_vocabulary(train: DataFrame, categories: list[str], path: str, most: int = VOCABULARY_ROWS) -> Vocabulary:
+    """The categories that occur in about ``most`` training rows, chosen by a hash.
+
+    A tree can't split on a category without training rows, so vectors need no place for it, and
+    their length follows ``most`` instead of the table's size.  All rows are still learned from;
+    those with another value count as having none of the listed ones.
+    """
+    share = most / max(1, train.count())
+    if share < 1:
+        train = train.where(F.pmod(F.xxhash64("row_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return fit_vocabulary(train, categories, path)
+
+
+def train_success_tree(
+    train: DataFrame, features: str = "features", label: str = "success", depth: int = SUCCESS_MAX_DEPTH
+) -> DecisionTreeRegressionModel:
     learner = DecisionTreeRegressor(
         featuresCol=features,
         labelCol="_label",
-        maxDepth=SUCCESS_MAX_DEPTH,
+        maxDepth=depth,
         maxBins=MAX_BINS,
         minInstancesPerNode=1,
         seed=SPLIT_SEED,

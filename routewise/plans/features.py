@@ -43,10 +43,8 @@ def annotated_usable(raw: DataFrame, sched: FeeSchedule, block_rows: int | None
     return annotate_sequence(rows, block_rows or choose_blocks(raw))
 
 
-def build_model_features(
-    annotated: DataFrame, sched: FeeSchedule, vocab: encoding.Vocabulary, strict: bool = True
-) -> DataFrame:
-    """The success model's inputs from annotated usable rows, categories as positions."""
+def success_inputs(annotated: DataFrame, sched: FeeSchedule) -> DataFrame:
+    """The success model's inputs from annotated usable rows, categories as they are."""
     df = with_time_features(annotated).withColumns(
         {
             "cost_if_success": sched.success_fee(F.col("PSP")),
@@ -55,9 +53,21 @@ def build_model_features(
             "PSP_switch": F.lit(True),
         }
     )
-    for c in SUCCESS_CATEGORIES:
+    return df.select("row_id", "amount", "success", *SUCCESS_SCALARS[1:], *SUCCESS_CATEGORIES)
+
+
+def as_positions(df: DataFrame, vocab: encoding.Vocabulary, categories: list[str], strict: bool = True) -> DataFrame:
+    """Category positions in place of the categories."""
+    for c in categories:
         df = encoding.with_position(df, vocab, c, strict)
-    return df.select("row_id", "amount", "success", *SUCCESS_SCALARS[1:], *[f"{c}_position" for c in SUCCESS_CATEGORIES])
+    return df.drop(*categories)
+
+
+def build_model_features(
+    annotated: DataFrame, sched: FeeSchedule, vocab: encoding.Vocabulary, strict: bool = True
+) -> DataFrame:
+    """The success model's inputs from annotated usable rows, categories as positions."""
+    return as_positions(success_inputs(annotated, sched), vocab, SUCCESS_CATEGORIES, strict)
 
 
 def as_arrays(df: DataFrame, vocab: encoding.Vocabulary, categories: list[str]) -> DataFrame:
@@ -119,22 +129,15 @@ def analysis_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*ATTEMPT_COLUMNS, *CALENDAR_COLUMNS, "cost", *SEQUENCE_COLUMNS)
 
 
-def provider_features_frame(spark: SparkSession, base_dir: str) -> tuple[DataFrame, encoding.Vocabulary]:
-    """The provider model's inputs, with country and card as positions among the usable rows' values."""
+def provider_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The provider model's inputs, categories as they are.  Also writes the rows that it can't use."""
     raw = attempts(spark, base_dir)
     sched = schedule(spark, base_dir)
     write_quarantine(raw, sched, job_dir(spark, "provider_model_features"))
-    # Removing repeats does not change which values occur, so the vocabulary
-    # is read from the filtered rows without the deduplicating shuffle.
-    usable = raw.where(cleaning.usable_condition(sched))
-    vocab = encoding.fit_vocabulary(usable, PROVIDER_CATEGORIES, job_dir(spark, "vocabulary"))
     df = with_time_features(annotated_usable(raw, sched)).withColumns(
         {"cost": sched.realized_fee(F.col("PSP"), F.col("success")), "PSP_switch": F.col("switch_step")}
     )
-    for c in PROVIDER_CATEGORIES:
-        df = encoding.with_position(df, vocab, c)
-    positions = [f"{c}_position" for c in PROVIDER_CATEGORIES]
-    return df.select("row_id", "amount", "success", "PSP", *PROVIDER_SCALARS[1:], *positions), vocab
+    return df.select("row_id", "amount", "success", "PSP", *PROVIDER_SCALARS[1:], *PROVIDER_CATEGORIES)
 
 
 def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +145,12 @@ def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Also writes the quarantined rows (null time or unknown provider).
     """
-    return as_arrays(*provider_features_frame(spark, base_dir), PROVIDER_CATEGORIES)
+    # Removing repeats does not change which values occur, so the vocabulary
+    # is read from the filtered rows without the deduplicating shuffle.
+    usable = attempts(spark, base_dir).where(cleaning.usable_condition(schedule(spark, base_dir)))
+    vocab = encoding.fit_vocabulary(usable, PROVIDER_CATEGORIES, job_dir(spark, "vocabulary"))
+    encoded = as_positions(provider_inputs(spark, base_dir), vocab, PROVIDER_CATEGORIES)
+    return as_arrays(encoded, vocab, PROVIDER_CATEGORIES)
 
 
 def fit_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:

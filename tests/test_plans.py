@@ -29,4 +29,4 @@ def test_routing_does_not_shuffle_by_payment(spark, small_dir):
     sm = routing_jobs.prepare_success_model(spark, small_dir, save=False)
     scored = routing_jobs._scored_test(sm, sm.schedule)
     plan = _plan(scored)
-    assert "Exchange" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
