@@ -26,11 +26,11 @@ def test_row_count(n: int) -> int:
     return -(-n // TEST_FRACTION_DENOMINATOR)
 
 
-def test_boundary(rows: DataFrame, k: int, seed: int = SPLIT_SEED) -> tuple[str, int] | None:
-    """(hash, row_id) of the k-th row in split order, or None when k is 0."""
+def test_boundary(rows: DataFrame, k: int, seed: int = SPLIT_SEED, key: str = "row_id") -> tuple[str, int | str] | None:
+    """(hash, key) of the k-th row in split order, or None when k is 0."""
     if k <= 0:
         return None
-    hashed = rows.select(split_hash(F.col("row_id"), seed).alias("_h"), "row_id")
+    hashed = rows.select(split_hash(F.col(key), seed).alias("_h"), key)
     prefix, remaining = "", k
     while True:
         scope = hashed.where(F.col("_h").startswith(prefix)) if prefix else hashed
@@ -51,20 +51,23 @@ def test_boundary(rows: DataFrame, k: int, seed: int = SPLIT_SEED) -> tuple[str,
         if n == 1 or len(prefix) >= 32:
             last = (
                 hashed.where(F.col("_h").startswith(prefix))
-                .orderBy("_h", "row_id")
+                .orderBy("_h", key)
                 .offset(remaining - 1)
                 .limit(1)
                 .first()
             )
-            return last["_h"], last["row_id"]
+            return last["_h"], last[key]
 
 
-def with_test_flag(rows: DataFrame, n: int | None = None, seed: int = SPLIT_SEED) -> DataFrame:
-    """Adds ``is_test``; ``rows`` should be materialized, since it is read a few times."""
+def with_test_flag(rows: DataFrame, n: int | None = None, seed: int = SPLIT_SEED, key: str = "row_id") -> DataFrame:
+    """Adds ``is_test``; ``rows`` should be materialized, since it is read a few times.
+
+    ``key`` names the column of unique values that decides.
+    """
     n = rows.count() if n is None else n
-    boundary = test_boundary(rows, test_row_count(n), seed)
+    boundary = test_boundary(rows, test_row_count(n), seed, key)
     if boundary is None:
         return rows.withColumn("is_test", F.lit(False))
-    h, rid = boundary
-    hv = split_hash(F.col("row_id"), seed)
-    return rows.withColumn("is_test", (hv < F.lit(h)) | ((hv == F.lit(h)) & (F.col("row_id") <= F.lit(rid))))
+    h, last = boundary
+    hv = split_hash(F.col(key), seed)
+    return rows.withColumn("is_test", (hv < F.lit(h)) | ((hv == F.lit(h)) & (F.col(key) <= F.lit(last))))

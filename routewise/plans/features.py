@@ -43,8 +43,8 @@ def annotated_usable(raw: DataFrame, sched: FeeSchedule, block_rows: int | None
     return annotate_sequence(rows, block_rows or choose_blocks(raw))
 
 
-def success_inputs(annotated: DataFrame, sched: FeeSchedule) -> DataFrame:
-    """The success model's inputs from annotated usable rows, categories as they are."""
+def success_inputs(annotated: DataFrame, sched: FeeSchedule, kept: tuple[str, ...] = ()) -> DataFrame:
+    """The success model's inputs from annotated usable rows, categories as they are, and the columns ``kept``."""
     df = with_time_features(annotated).withColumns(
         {
             "cost_if_success": sched.success_fee(F.col("PSP")),
@@ -53,21 +53,21 @@ def success_inputs(annotated: DataFrame, sched: FeeSchedule) -> DataFrame:
             "PSP_switch": F.lit(True),
         }
     )
-    return df.select("row_id", "amount", "success", *SUCCESS_SCALARS[1:], *SUCCESS_CATEGORIES)
+    return df.select("row_id", "amount", "success", *SUCCESS_SCALARS[1:], *SUCCESS_CATEGORIES, *kept)
 
 
 def as_positions(df: DataFrame, vocab: encoding.Vocabulary, categories: list[str], strict: bool = True) -> DataFrame:
-    """Category positions in place of the categories."""
+    """Adds the position of each category."""
     for c in categories:
         df = encoding.with_position(df, vocab, c, strict)
-    return df.drop(*categories)
+    return df
 
 
 def build_model_features(
     annotated: DataFrame, sched: FeeSchedule, vocab: encoding.Vocabulary, strict: bool = True
 ) -> DataFrame:
     """The success model's inputs from annotated usable rows, categories as positions."""
-    return as_positions(success_inputs(annotated, sched), vocab, SUCCESS_CATEGORIES, strict)
+    return as_positions(success_inputs(annotated, sched), vocab, SUCCESS_CATEGORIES, strict).drop(*SUCCESS_CATEGORIES)
 
 
 def as_arrays(df: DataFrame, vocab: encoding.Vocabulary, categories: list[str]) -> DataFrame:
@@ -149,7 +149,7 @@ def provider_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
     # is read from the filtered rows without the deduplicating shuffle.
     usable = attempts(spark, base_dir).where(cleaning.usable_condition(schedule(spark, base_dir)))
     vocab = encoding.fit_vocabulary(usable, PROVIDER_CATEGORIES, job_dir(spark, "vocabulary"))
-    encoded = as_positions(provider_inputs(spark, base_dir), vocab, PROVIDER_CATEGORIES)
+    encoded = as_positions(provider_inputs(spark, base_dir), vocab, PROVIDER_CATEGORIES).drop(*PROVIDER_CATEGORIES)
     return as_arrays(encoded, vocab, PROVIDER_CATEGORIES)
 
 

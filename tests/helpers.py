@@ -10,7 +10,7 @@ def duck(base_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("payment_attempts", "provider_fees", "attempt_files"):
+    for t in ("payment_attempts", "provider_fees", "attempt_files", "url_reviews"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con
 

@@ -14,6 +14,7 @@ from routewise.plans import (
     reports_sql,
     retry_reports,
     retry_reports_sql,
+    url_labels,
 )
 
 CASES = {
@@ -74,6 +75,7 @@ CASES = {
     "provider_kpis": (cost_reports.provider_kpis, cost_reports_sql.PROVIDER_KPIS_SQL),
     "daily_provider_kpis": (cost_reports.daily_provider_kpis, cost_reports_sql.DAILY_PROVIDER_KPIS_SQL),
     "fee_schedule_comparison": (cost_reports.fee_schedule_comparison, cost_reports_sql.FEE_SCHEDULE_COMPARISON_SQL),
+    "labelled_urls": (url_labels.labelled_urls, url_labels.LABELLED_URLS_SQL),
     "segment_rate_routing": (cost_reports.segment_rate_routing, cost_reports_sql.SEGMENT_RATE_ROUTING_SQL),
 }
 
