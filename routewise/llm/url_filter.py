@@ -1,9 +1,10 @@
 """Allow or block URLs: rules for hosts and paths, and boosted trees for URLs that no rule fits.
 
 Everything runs as DataFrame expressions and MLlib stages.  The trees learn from URLs that
-rules label, on lexical features only: lengths, depth, digits, entropy, parameters, and how
-often rules block the URL's host suffix.  In the training, that share leaves out the URLs of the
-same fold, so that no URL's own label is part of it.
+people labelled, or else from those that rules label, on lexical features only: lengths, depth,
+digits, entropy, parameters, and how often URLs with the same host suffix or the same words are
+blocked.  In the training, these shares leave out the URLs of the same fold of hosts, so that no
+URL's own label is part of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.llm.text import read_table
+from routewise.plans.url_labels import label_urls
 from routewise.session import job_dir
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,7 +28,7 @@ RULES = [
     ("net/es/", BLOCK),
     ("net/fr/", BLOCK),
 ]
-# URLs that rules label and the trees learn from, at most, chosen by a hash.
+# Labelled URLs that the trees learn from, at most, chosen by a hash.
 TRAINING_URLS = 20_000
 FOLDS = 5
 TREES = 12
@@ -43,6 +45,9 @@ FEATURES = [
     "hyphens",
     "has_fragment",
     "suffix_blocked",
+    "words_blocked",
+    "best_word_blocked",
+    "worst_word_blocked",
 ]
 
 
@@ -65,9 +70,10 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.coalesce(*options) if options else F.lit(None).cast("string")
 
 
-def host_suffix(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def tokens(url: Column, host: Column) -> Column:
+    """The last two labels of a host after a dot, and the different words of the URL."""
+    words = F.split(F.translate(F.coalesce(url, F.lit("")), UPPER, LOWER), r"[\x00-\x60\x7B-\x7F]+")
+    return F.array_union(F.array(F.concat(F.lit("."), F.substring_index(host, ".", -2))), F.array_remove(words, ""))
 
 
 def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
@@ -94,66 +100,94 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def _parsed(urls: DataFrame, folder: str) -> DataFrame:
+    """``urls`` with ``row``, ``host``, ``path`` and lexical features, written to ``folder``."""
+    host, path = host_and_path(F.col("url"))
+    parsed = urls.withColumns({"row": F.monotonically_increasing_id(), "host": host, "path": path})
+    parsed.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path"))).write.parquet(folder)
+    return urls.sparkSession.read.parquet(folder)
+
+
+def _with_shares(parsed: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds how often URLs with the same host suffix and with the same words are blocked.
+
+    ``counts`` has ``labelled`` and ``blocked`` URLs by ``keys``, a token among them.  Shares of
+    rare tokens are moved towards one half, which is also what unknown ones get.
+    """
+    token = F.explode(tokens(F.col("url"), F.col("host"))).alias("token")
+    others = [k for k in keys if k != "token"]
+    joined = parsed.select("row", *others, token).join(counts, keys, "left")
+    share = (F.coalesce("blocked", F.lit(0)) + 2) / (F.coalesce("labelled", F.lit(0)) + 4)
+    suffix = F.col("token").startswith(".")
+    shares = joined.groupBy("row").agg(
+        F.max(F.when(suffix, share)).alias("suffix_blocked"),
+        F.coalesce(F.avg(F.when(~suffix, share)), F.lit(0.5)).alias("words_blocked"),
+        F.coalesce(F.min(F.when(~suffix, share)), F.lit(0.5)).alias("best_word_blocked"),
+        F.coalesce(F.max(F.when(~suffix, share)), F.lit(0.5)).alias("worst_word_blocked"),
+    )
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(parsed.join(shares, "row"))
+
+
+def block_scores(parsed: DataFrame, labels: DataFrame, folder: str, training_urls: int = TRAINING_URLS) -> DataFrame:
+    """Adds ``block_score``, the trees' chance that people would block the URL.
+
+    ``labels`` has ``url`` and ``label`` (1: block).  Without labels, or with all alike, the score is 0.
+    """
+    spark = parsed.sparkSession
+    chosen = labels.where("url IS NOT NULL AND label IS NOT NULL").select("url", F.col("label").cast("int"))
+    sample = _parsed(chosen.orderBy(F.xxhash64("url"), "url").limit(training_urls), f"{folder}/labelled")
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("host"), F.lit(FOLDS)))
+    if sample.select("label").distinct().count() < 2:
+        return parsed.withColumn("block_score", F.lit(0.0))
+    counted = sample.select("fold", "label", F.explode(tokens(F.col("url"), F.col("host"))).alias("token"))
+    by_fold = counted.groupBy("token", "fold").agg(F.count("*").alias("labelled"), F.sum("label").alias("blocked"))
+    by_fold.write.parquet(f"{folder}/folds")
+    by_fold = spark.read.parquet(f"{folder}/folds")
+    totals = by_fold.groupBy("token").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    totals.write.parquet(f"{folder}/tokens")
+    totals = spark.read.parquet(f"{folder}/tokens")
+    own = by_fold.select("token", "fold", F.col("labelled").alias("own_labelled"), F.col("blocked").alias("own_blocked"))
+    rest = own.join(totals, "token").select(
+        "token", "fold", (F.col("labelled") - F.col("own_labelled")).alias("labelled"), (F.col("blocked") - F.col("own_blocked")).alias("blocked")
+    )
+    _with_shares(sample, rest, ["token", "fold"]).select("features", F.col("label").cast("double")).write.parquet(f"{folder}/training")
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, cacheNodeIds=False).fit(spark.read.parquet(f"{folder}/training"))
+    return trees.transform(_with_shares(parsed, totals, ["token"])).withColumn("block_score", vector_to_array("probability")[1])
+
+
 def judge_urls(
     pages: DataFrame,
     url: str = "url",
     key: str = "page_id",
     rules: list[tuple[str, str]] = RULES,
     training_urls: int = TRAINING_URLS,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of every page.
 
-    The longest fitting rule decides; where none fits, the trees do.  A null URL, or one
-    without ``://``, has an empty host and path, and is judged by the trees like others.  If
-    rules label no URL, or all alike, pages without a rule are allowed.  Repeated rows give
-    repeated results, and other columns are not read.
+    The longest fitting rule decides; where none fits, the trees do.  They learn from ``labels``
+    (``url`` and ``label``, 1 for block), or without them from the URLs that rules decide.  A null
+    URL, or one without ``://``, has an empty host and path, and is judged by the trees like
+    others.  If no URL is labelled, or all are alike, pages without a rule are allowed.
+    Repeated rows give repeated results, and other columns are not read.
     """
-    spark = pages.sparkSession
-    host, path = host_and_path(F.col("url"))
+    folder = job_dir(pages.sparkSession, "url-filter")
+    parsed = _parsed(pages.select(F.col(key).alias("key"), F.col(url).alias("url")), f"{folder}/pages")
     verdicts = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(v)) for rule, v in rules], F.lit(None).cast("string"))
-    parsed = (
-        pages.select(F.col(key).alias("key"), F.col(url).alias("url"))
-        .withColumns({"host": host, "path": path})
-        .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-        .withColumn("ruled", verdicts)
-        .withColumn("suffix", host_suffix(F.col("host")))
-    )
-    labelled = parsed.where("ruled is not null").withColumns(
-        {"label": (F.col("ruled") == BLOCK).cast("double"), "fold": F.pmod(F.xxhash64("url"), F.lit(FOLDS))}
-    )
-    folds = labelled.groupBy("suffix", "fold").agg(F.sum("label").alias("fold_blocked"), F.count("label").alias("fold_ruled"))
-    suffixes = folds.groupBy("suffix").agg(F.sum("fold_blocked").alias("n_blocked"), F.sum("fold_ruled").alias("n_ruled"))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-
-    def with_features(rows: DataFrame, blocked: Column, ruled: Column) -> DataFrame:
-        found = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-        # The share that rules block, moved towards one half for suffixes with few such URLs.
-        share = (F.coalesce(blocked, F.lit(0.0)) + 1) / (F.coalesce(ruled, F.lit(0)) + 2)
-        return assembler.transform(rows.withColumns(found | {"suffix_blocked": share}))
-
-    n_blocked, n_ruled = F.col("n_blocked"), F.col("n_ruled")
-    folder = job_dir(spark, "url-filter")
-    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(training_urls).join(suffixes, "suffix").join(folds, ["suffix", "fold"])
-    others = with_features(sample, n_blocked - F.col("fold_blocked"), n_ruled - F.col("fold_ruled"))
-    others.select("features", "label").write.parquet(folder)
-    training = spark.read.parquet(folder)
-    rows = with_features(parsed.join(suffixes, "suffix", "left"), n_blocked, n_ruled)
-    if training.select("label").distinct().count() < 2:
-        score = F.lit(0.0)
-    else:
-        trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, cacheNodeIds=False).fit(training)
-        rows = trees.transform(rows)
-        score = vector_to_array("probability")[1]
-    return rows.select(
+    parsed = parsed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("ruled", verdicts)
+    if labels is None:
+        labels = parsed.select("url", (F.col("ruled") == BLOCK).alias("label"))
+    scored = block_scores(parsed, labels, folder, training_urls)
+    return scored.select(
         F.col("key").alias(key),
         "host",
         "path",
         "rule",
-        F.coalesce("ruled", F.when(score > 0.5, BLOCK).otherwise(ALLOW)).alias("verdict"),
-        score.alias("block_score"),
+        F.coalesce("ruled", F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)).alias("verdict"),
+        "block_score",
     )
 
 
 def url_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdict for the URL of every page."""
-    return judge_urls(read_table(spark, base_dir, "pages"))
+    """Verdict for the URL of every page, learned from people's reviews."""
+    return judge_urls(read_table(spark, base_dir, "pages"), labels=label_urls(read_table(spark, base_dir, "url_reviews")))

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from routewise.llm import html_text, url_filter
+from routewise.plans import url_labels
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body><nav><ul><li><a href=/>Menu</a></ul></nav>
 <div class="ad">Buy now</div><article><h1>Big &amp; small</h1><p>First  line,<br>with <b>bold</b> words.<p>Second one, with
@@ -100,3 +101,25 @@ def test_url_trees_learn_from_all_suffixes(spark):
     rows = url_filter.judge_urls(pages).orderBy("page_id").collect()
     assert rows[120].rule is None and rows[120].verdict == "block" and rows[120].block_score > 0.5
     assert rows[121].rule is None and rows[0].block_score < 0.5
+
+
+def test_url_trees_on_held_out_hosts(spark, data_root):
+    """Trees that learned from people's verdicts on other hosts agree with most of those on held-out ones."""
+    labels = url_labels.labelled_urls(spark, f"{data_root}/sf0.1")
+    tests = labels.where("is_test").withColumnRenamed("url", "address")
+    judged = url_filter.judge_urls(tests, url="address", key="address", rules=[("none.invalid/", "allow")], labels=labels.where("NOT is_test"))
+    right, base = judged.join(tests.select("address", "label"), "address").agg(
+        F.avg(((F.col("verdict") == "block") == (F.col("label") == 1)).cast("double")), F.avg("label")
+    ).first()
+    print("held-out accuracy", right, "most frequent verdict", max(base, 1 - base))
+    assert right > 0.7 > max(base, 1 - base)
+
+
+def test_odd_urls(spark):
+    urls = [None, "", "x", "HTTP://A.org/" + "w/" * 30_000, "http://b.org/1", "http://b.org/1"]
+    pages = spark.createDataFrame([(1, u, "x", "y") for u in urls], "page_id long, url string, host string, row string")
+    labels = spark.createDataFrame([("http://b.org/2", 1), ("http://c.org/2", 0), (None, 1), ("http://c.org/", None)] * 5, "url string, label int")
+    found = url_filter.judge_urls(pages, labels=labels).collect()
+    assert len(found) == len(urls) and {r.host for r in found} == {"", "a.org", "b.org"}
+    assert len({r.block_score for r in found if r.host == "b.org"}) == 1
+    assert {r.verdict for r in url_filter.judge_urls(pages, labels=labels.limit(0)).collect()} == {"allow"}
