@@ -2,58 +2,32 @@
 
 All templates go into one generalised suffix automaton over word numbers.  A text streams
 through it word by word, which gives for every word the longest template part that ends
-there (the matching statistics).  Long matches are then chained in template order into the
-part of each template that the text covers.
+there (the matching statistics).  Long matches are then chained in template order into spans of
+the text that cover a template.  Where spans overlap, the one that covers most words wins, and
+among equals the one whose template is covered best: a text under a variant of a licence, which
+has some words more, isn't taken for the plain one.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.llm.license_texts import TEMPLATES
 from routewise.llm.text import plain_words, read_table, text_function
 
 # Short forms that name a licence, with the label each one stands for.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
-# Opening notices of common licences, as projects put them into their files.
-TEMPLATES = [
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the Software), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software",
-    ),
-    (
-        "apache",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at",
-    ),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version",
-    ),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    ),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-]
+# Words that a match has at least, and that may lie between two matches of a chain.
 MIN_MATCH = 3
 MAX_GAP = 20
-MIN_COVERED = 0.7
+# A licence is found if a chain covers this share of a template, or this many of its words.
+MIN_COVERED = 0.8
+MIN_WORDS = 25
 
 FIELDS = {
     "n_words": "long",
@@ -63,6 +37,9 @@ FIELDS = {
     "base_labels": "string",
     "labels": "string",
     "score": "double",
+    "span_labels": "array<string>",
+    "span_starts": "array<long>",
+    "span_ends": "array<long>",
 }
 
 
@@ -165,21 +142,36 @@ class TemplateAutomaton:
             keep(len(words))
         return len(words), places, matches
 
-    def covered(self, template: int, matches: list[tuple[int, int, int]]) -> float:
-        """Largest share of a template that one chain of matches covers.
+    def chains(self, template: int, matches: list[tuple[int, int, int]]) -> list[tuple[int, float, int, int]]:
+        """Words covered, share of the template, and start and end in the text of the best chain up to each match.
 
-        The matches of a chain keep the template's order, don't overlap there, and lie at
-        most ``MAX_GAP`` words apart in the text.
+        The matches of a chain keep the template's order, don't overlap, and lie at most
+        ``MAX_GAP`` words apart in the text.
         """
-        size = len(self.texts[template])
-        best = [(0, 0)] * (size + 1)  # by template end: words covered, end in the text
-        most = 0
+        size, found = len(self.texts[template]), []
+        # By place in the template: words covered, and start and end in the text, of the best open chain that ends there.
+        best: dict[int, tuple[int, int, int]] = {}
         for start, at, n in sorted(matches):
-            before = max(c for c, end in best[: at + 1] if not c or 0 <= start - end <= MAX_GAP)
-            if before + n >= best[at + n][0] or start - best[at + n][1] > MAX_GAP:
-                best[at + n] = (before + n, start + n)
-            most = max(most, before + n)
-        return most / size
+            covered, first = n, start
+            for place, (words, begin, end) in best.items():
+                if place <= at and end <= start <= end + MAX_GAP and words + n > covered:
+                    covered, first = words + n, begin
+            known = best.get(at + n)
+            if not known or covered >= known[0] or start > known[2] + MAX_GAP:
+                best[at + n] = (covered, first, start + n)
+            found.append((covered, covered / size, first, start + n))
+        return found
+
+    def spans(self, matches: dict[int, list[tuple[int, int, int]]]) -> tuple[list[tuple[int, int, str]], float]:
+        """Start, end and label of covered spans that don't overlap, and the largest share of any template."""
+        options = [(*chain, self.labels[k]) for k, found in matches.items() for chain in self.chains(k, found)]
+        chosen: list[tuple[int, int, str]] = []
+        for covered, share, start, end, label in sorted(options, key=lambda o: (-o[0], -o[1], o[3] - o[2], o[2], o[4])):
+            if share >= MIN_COVERED or covered >= MIN_WORDS:
+                at = bisect_left(chosen, (end,))
+                if not at or chosen[at - 1][1] <= start:
+                    chosen.insert(at, (start, end, label))
+        return chosen, max((o[1] for o in options), default=0.0)
 
 
 def scanner(phrases=PHRASES, templates=TEMPLATES):
@@ -189,18 +181,19 @@ def scanner(phrases=PHRASES, templates=TEMPLATES):
     def scan(text: str) -> tuple:
         n_words, places, matches = automaton.scan(text)
         base = {automaton.labels[k] for _, k in places}
-        covered = {k: automaton.covered(k, found) for k, found in matches.items()}
-        more = {automaton.labels[k] for k, share in covered.items() if share >= MIN_COVERED}
+        spans, share = automaton.spans(matches)
         starts = [start for start, _ in places]
-        score = 1.0 if places else max(covered.values(), default=0.0)
         return (
             n_words,
             len(places),
             min(starts, default=None),
             max(starts, default=None),
             ",".join(sorted(base)),
-            ",".join(sorted(base | more)),
-            score,
+            ",".join(sorted(base | {label for _, _, label in spans})),
+            1.0 if places else share,
+            [label for _, _, label in spans],
+            [start for start, _, _ in spans],
+            [end for _, end, _ in spans],
         )
 
     return text_function(scan, FIELDS)
@@ -210,13 +203,19 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     """Licence findings per document: ``key`` and the columns of ``FIELDS``.
 
     ``n_base`` counts the places of the naming phrases, whose first and last start are
-    ``first_word`` and ``last_word``.  ``labels`` adds licences of which a template is
-    covered for the most part; ``score`` is the largest covered share, 1 for a naming
-    phrase.  A null or empty text has no words, no labels and score 0.  Repeated rows give
-    repeated results, and other columns of ``docs`` are not read.
+    ``first_word`` and ``last_word``.  ``labels`` adds licences whose text or notice the document
+    holds, as a whole or in a longer part; ``spans`` says where, with label, first word and end in
+    words.  ``score`` is the largest covered share of a template, 1 for a naming phrase.  A
+    null or empty text has no words, no labels and score 0.  Repeated rows give repeated results,
+    and other columns of ``docs`` are not read.
     """
-    found = docs.select(F.col(key), scanner()(F.col(text)).alias("found"))
-    return found.select(key, "found.*")
+    found = docs.select(F.col(key).alias("key"), scanner()(F.col(text)).alias("found"))
+    spans = F.transform(
+        F.arrays_zip("found.span_labels", "found.span_starts", "found.span_ends"),
+        lambda s: F.struct(s["span_labels"].alias("label"), s["span_starts"].alias("start"), s["span_ends"].alias("end")),
+    )
+    columns = [F.col(f"found.{name}") for name in FIELDS if not name.startswith("span_")]
+    return found.select(F.col("key").alias(key), *columns, spans.alias("spans"))
 
 
 def license_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from routewise.llm import bpe, decontaminate, license_scan, pii, quality_model, quality_rules, repeats, simhash
+from routewise.llm import bpe, decontaminate, license_scan, license_texts, pii, quality_model, quality_rules, repeats, simhash
 
 
 def texts(seed: int, count: int, size: int = 120) -> list[str]:
@@ -76,13 +76,43 @@ def test_copies_of_junk_are_rejected(spark):
 
 def test_license_places(spark):
     values = ["Released under the MIT License. MIT license!", "mit licenses", "GNU General Public License v3; Apache-License", "", None]
-    values.append(f"x {license_scan.TEMPLATES[3][1].upper()} y")
+    values.append(f"x {license_texts.BSD_CONDITIONS.upper()} y")
     found = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, values)).collect()}
     assert (found[0].n_base, found[0].first_word, found[0].last_word, found[0].labels) == (2, 3, 5, "mit")
     assert (found[1].n_base, found[1].first_word, found[1].labels) == (0, None, "")
     assert found[2].base_labels == "apache,gpl" and found[2].score == 1
     assert found[3].n_words == found[4].n_words == 0 and found[4].score == 0
-    assert (found[5].n_base, found[5].labels, found[5].score) == (0, "bsd", 1)
+    assert (found[5].n_base, found[5].labels) == (0, "bsd-2-clause")
+
+
+def test_license_spans(spark):
+    """Whole texts, later parts of them, notices and variants, each between other words."""
+    mit, isc, gnu = license_texts.MIT, license_texts.ISC, license_texts.GNU_NOTICE
+    cases = {
+        mit: ["mit"],
+        mit[mit.index("THE SOFTWARE IS") :]: ["mit"],
+        mit.replace("Software", "Program"): ["mit"],
+        isc[isc.index("THE SOFTWARE IS") :]: ["isc"],
+        license_texts.BSD_DISCLAIMER: ["bsd-2-clause"],
+        license_texts.BSD_CONDITIONS + license_texts.BSD_NAMES + license_texts.BSD_DISCLAIMER: ["bsd-3-clause"],
+        license_texts.MOZILLA: ["mpl"],
+        gnu.format("Lesser General Public License", "3"): ["lgpl"],
+        gnu.format("General Public License", "2"): ["gpl"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": ["cc-by-nc-sa"],
+        "available as CC BY-ND 4.0": ["cc-by-nd"],
+        f"{mit} {license_texts.APACHE} {mit}": ["mit", "apache", "mit"],
+        "the software is provided for any purpose, in no event shall the authors use this list of conditions": [],
+    }
+    docs = frame(spark, [f"some words before {text} and after" for text in cases])
+    for row in license_scan.scan_licenses(docs).collect():
+        text, labels = list(cases.items())[row.doc_id]
+        size = len(plain(text))
+        assert [s.label for s in row.spans] == labels, text
+        assert all(3 <= s.start < s.end <= 3 + size for s in row.spans)
+        if text in (mit, license_texts.MOZILLA):
+            assert (row.spans[0].start, row.spans[0].end, row.score) == (3, 3 + size, 1)
 
 
 @pytest.mark.parametrize("cell_rows", [simhash.CELL_ROWS, 8])
