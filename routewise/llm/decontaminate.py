@@ -15,10 +15,13 @@ from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm.text import batch_function, plain_words, read_table, text_function
+from routewise.llm.text import batch_function, plain_words, read_table, struct_array, struct_type
+from routewise.session import job_dir
 
 WINDOW_WORDS = 10
 # Characters of benchmark text that one block, and so one broadcast, holds at most.
@@ -47,13 +50,13 @@ FIELDS = {
 class WindowIndex:
     """The windows of one block of benchmark items, as rows of word numbers (0: past the end)."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW_WORDS):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
         places: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
-        self.items = sorted({item for item, _ in items})
+        self.items = [*sorted({item for item, _ in items if item is not None}), None]
         number = {item: i for i, item in enumerate(self.items)}
-        for item, text in sorted(set(items)):
+        for item, text in sorted(set(items), key=lambda i: (number[i[0]], i[1])):
             words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in plain_words(text)]
             for at in range(max(1, len(words) - window + 1) if words else 0):
                 places[tuple(words[at : at + window])].append((number[item], at))
@@ -126,7 +129,7 @@ class WindowIndex:
         first = np.flatnonzero(np.r_[True, ~follows])
         runs = np.diff(np.r_[first, len(spot)])
         longest = int((runs + np.repeat(self.lengths[window], counts)[order][first] - 1).max())
-        items = [self.items[i] for i in np.unique(item).tolist()]
+        items = [self.items[i] for i in np.unique(item).tolist() if self.items[i] is not None]
         return place[new].tolist(), ends[np.r_[new[1:] - 1, len(ends) - 1]].tolist(), items, longest
 
 
@@ -138,10 +141,10 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.r_[starts[1:], len(values)]
 
 
-def benchmark_blocks(benchmark: DataFrame, item: str, text: str, block_chars: int) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark's items in blocks of bounded size; rows without item or text are left out."""
+def benchmark_blocks(benchmark: DataFrame, item: str, text: str, block_chars: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The benchmark's items in blocks of bounded size; rows without text are left out."""
     block, size = [], 0
-    rows = benchmark.where(F.col(item).isNotNull() & F.col(text).isNotNull())
+    rows = benchmark.where(F.col(text).isNotNull())
     for name, words in rows.select(F.col(item).cast("string"), text).toLocalIterator():
         if block and size + len(words) > block_chars:
             yield block
@@ -174,25 +177,30 @@ def _merged(hits: list[dict]) -> tuple:
     )
 
 
-def benchmark_hits(
-    benchmark: DataFrame, item: str = "item_id", text: str = "text", window: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS
-) -> Callable[[Column], Column]:
-    """Column function: a text to a struct of ``FIELDS``."""
-    context = benchmark.sparkSession.sparkContext
-    searches = []
-    for block in benchmark_blocks(benchmark, item, text, block_chars):
-        index = context.broadcast(WindowIndex(block, window))
-        searches.append(index)
+def _block_hits(spark: SparkSession, block: list[tuple[str | None, str]], window: int) -> tuple[Broadcast, Callable[[Column], Column]]:
+    """One block's windows on all executors, and a column function: a text to a struct of ``FIELDS``."""
+    index = spark.sparkContext.broadcast(WindowIndex(block, window))
 
     def search(texts: list[str]) -> list[tuple]:
-        found = [index.value.search(texts) for index in searches]
-        return [_merged([dict(zip(HIT_FIELDS, hit)) for hit in hits]) for hits in zip(*found)]
+        return [_merged([dict(zip(HIT_FIELDS, hit))]) for hit in index.value.search(texts)]
 
-    return batch_function(search, FIELDS)
+    return index, batch_function(search, FIELDS)
+
+
+def _merge_all(found: pa.Array, others: pa.Array) -> pa.Array:
+    return struct_array([_merged([f, *(o or [])]) for f, o in zip(found.to_pylist(), others.to_pylist())], FIELDS)
+
+
+_merge_all.__annotations__ = {"found": pa.Array, "others": pa.Array, "return": pa.Array}
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    window: int = WINDOW_WORDS,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Benchmark passages per document: ``key`` and the columns of ``FIELDS``.
 
@@ -200,17 +208,43 @@ def find_contamination(
     without words have none.  ``n_hit`` counts the document's words inside occurrences of
     windows, ``starts`` and ``ends`` are their ranges (end exclusive), ``items`` the items whose
     windows occur, and ``longest_match`` the words of the longest common passage.  Null and
-    empty texts have no words.  Repeated rows give repeated results, repeated items count once.
+    empty texts have no words.  Repeated rows give repeated results, repeated items count once,
+    and an item without an id counts in all but ``items``.  Executors hold one block of
+    ``block_chars`` characters of the benchmark at a time.
     """
-    hits = benchmark_hits(benchmark, window=window)
-    return docs.select(key, hits(F.col(text)).alias("found")).select(key, "found.*")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
-    columns = docs.columns
-    found = docs.select(F.struct("*").alias("row"), benchmark_hits(benchmark)(F.col(text)).alias("found"))
-    return found.where(~F.col("found.contaminated")).select(*[F.col("row")[c].alias(c) for c in columns])
+    spark, folder, others = docs.sparkSession, job_dir(docs.sparkSession, "contamination"), 0
+    rows = docs.select(F.col(key).alias("key"), F.md5(F.coalesce(text, F.lit(""))).alias("text_key"), F.col(text).alias("text"))
+    blocks = benchmark_blocks(benchmark, "item_id", "text", block_chars)
+    first = next(blocks)
+    for others, block in enumerate(blocks, 1):
+        index, hits = _block_hits(spark, block, window)
+        found = rows.select("text_key", hits(F.col("text")).alias("found")).where("found.contaminated")
+        found.dropDuplicates(["text_key"]).write.parquet(f"{folder}/block={others}")
+        index.destroy()
+    found = rows.select("key", "text_key", _block_hits(spark, first, window)[1](F.col("text")).alias("found"))
+    if others:
+        more = spark.read.parquet(folder).groupBy("text_key").agg(F.collect_list("found").alias("others"))
+        merged = F.arrow_udf(_merge_all, struct_type(FIELDS))("found", "others")
+        found = found.join(more, "text_key", "left").select("key", merged.alias("found"))
+    return found.select(F.col("key").alias(key), "found.*")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents that hold no benchmark window, with all their columns.  Those without a text stay.
+
+    If the benchmark has several blocks, what each leaves is written before the next one.
+    """
+    spark, columns, index = docs.sparkSession, docs.columns, None
+    for block in benchmark_blocks(benchmark, "item_id", "text", block_chars):
+        if index is not None:
+            folder = job_dir(spark, "uncontaminated")
+            docs.write.parquet(folder)
+            index.destroy()
+            docs = spark.read.parquet(folder)
+        index, hits = _block_hits(spark, block, WINDOW_WORDS)
+        found = docs.select(F.struct("*").alias("row"), hits(F.col(text)).alias("found"))
+        docs = found.where(~F.col("found.contaminated")).select(*[F.col("row")[c].alias(c) for c in columns])
+    return docs
 
 
 def contamination_report(spark: SparkSession, base_dir: str) -> DataFrame:

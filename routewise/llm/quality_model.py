@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.llm.text import batch_function, read_table
+from routewise.session import job_dir
 
 # Labelled rows that training takes at most, chosen by a hash of their id.
 TRAINING_ROWS = 6_000
@@ -141,6 +142,32 @@ def learn_vectors(texts: list[str]) -> WordVectors:
     return meaning_vectors(index, sums)
 
 
+def most_frequent(counted: DataFrame, most: int) -> list[str]:
+    """The ``most`` words with the largest ``n``, ties by word.
+
+    The number of words is summed up per doubling of ``n`` first, then per ``n`` within the
+    one that holds the limit, so that only the wanted words reach the driver, however many
+    tasks there are.
+    """
+    size = F.floor(F.log2("n"))
+    above, low = 0, 0
+    for grade, words in counted.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        low = 2**grade
+        if above + words >= most:
+            break
+        above += words
+    # Few words are frequent, and rare ones have few different counts, so both steps stay small.
+    tied = counted.where((F.col("n") >= low) & (F.col("n") < 2 * low)).groupBy("n").count().orderBy(F.desc("n"))
+    for n, words in tied.toLocalIterator():
+        low = n
+        if above + words >= most:
+            break
+        above += words
+    sure = [tuple(r) for r in counted.where(F.col("n") > low).select("n", "word").collect()]
+    last = counted.where(F.col("n") == low).select("word").repartitionByRange("word").sortWithinPartitions("word").limit(most - len(sure))
+    return [word for _, word in sorted(sure, key=lambda r: (-r[0], r[1]))] + [r.word for r in last.collect()]
+
+
 def corpus_vectors(docs: DataFrame, text: str = "text") -> WordVectors:
     """Like ``learn_vectors``, over all documents: each task sums its own, and Spark adds these up."""
     texts = docs.select(F.col(text).alias("text")).where(F.col(text).isNotNull())
@@ -155,8 +182,9 @@ def corpus_vectors(docs: DataFrame, text: str = "text") -> WordVectors:
         yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
     counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counted.where("n > 1").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    index = index_vectors([word for word, _ in frequent])
+    folder = job_dir(docs.sparkSession, "word-counts")
+    counted.where("n > 1").write.parquet(folder)
+    index = index_vectors(most_frequent(docs.sparkSession.read.parquet(folder), VOCABULARY))
     shared = docs.sparkSession.sparkContext.broadcast(index)
     names = [f"v{i}" for i in range(DIMENSIONS)]
 

@@ -188,22 +188,32 @@ def test_tokens_of_long_words_beyond_ascii():
 @pytest.mark.parametrize("block_chars", [decontaminate.BLOCK_CHARS, 300])
 def test_benchmark_windows(spark, block_chars):
     values = texts(6, 60)
-    items = [(f"i{k}", t[:200]) for k, t in enumerate(values[::7])] + [("short", "lmno F lmno"), ("short", "lmno F lmno"), ("none", " . "), (None, "ab"), ("null", None)]
+    items = [(f"i{k}", t[:200]) for k, t in enumerate(values[::7])] + [("short", "lmno F lmno"), ("short", "lmno F lmno"), ("none", " . "), (None, "ab cde"), ("null", None)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    hits = decontaminate.benchmark_hits(benchmark, block_chars=block_chars)
-    docs = frame(spark, values)
-    for row in docs.select("doc_id", hits(docs.text).alias("f")).select("doc_id", "f.*").collect():
+    docs, clean = frame(spark, values), set()
+    for row in decontaminate.find_contamination(docs, benchmark, block_chars=block_chars).collect():
         words, hit, found = plain(values[row.doc_id]), set(), set()
         for item, text in items:
-            own = plain(text or "") if item else []
+            own = plain(text or "")
             for at in range(max(1, len(own) - 9) if own else 0):
                 window = own[at : at + 10]
                 for i in range(len(words) - len(window) + 1):
                     if words[i : i + len(window)] == window:
                         hit |= set(range(i, i + len(window)))
-                        found.add(item)
+                        found |= {item} - {None}
+        clean |= set() if hit else {row.doc_id}
         assert (row.n_words, row.n_hit, row.items) == (len(words), len(hit), sorted(found))
         assert row.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, block_chars=block_chars).collect()} == clean
+
+
+def test_most_frequent_words(spark):
+    rng = random.Random(31)
+    counts = {f"w{i}": rng.choice([2, 3, 3, 3, 5, 9, 17, 40, 900]) for i in range(400)}
+    frame = spark.createDataFrame(list(counts.items()), "word string, n long").repartition(5)
+    expected = sorted(counts, key=lambda w: (-counts[w], w))
+    for most in (1, 30, 200, 399, 400, 1000):
+        assert quality_model.most_frequent(frame, most) == expected[:most]
 
 
 @pytest.mark.parametrize("group_runs", [repeats.GROUP_RUNS, 3])
