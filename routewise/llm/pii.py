@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.llm.text import batch_function, read_table, sample_texts
+from routewise.session import job_dir
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 BASE_KINDS = KINDS[:4]
 
 # Texts that the model learns from at most, chosen by a hash.
 TRAINING_TEXTS = 1_500
+CANDIDATES = 20_000
 TRAINING_WINDOWS = 4_000
 TRAINING_CHARS = 20_000  # texts of this length or more are searched like all others, but not learned from
 TRAINING_WINDOW = 96
@@ -32,7 +34,7 @@ WINDOW = 256
 OVERLAP = 32
 # Windows that are read together.
 WINDOWS = 1024
-HIDDEN = 16
+HIDDEN = 10
 STEPS = 200
 BATCH = 64
 SEED = 11
@@ -227,24 +229,26 @@ class SpanModel:
         }
 
     def _states(self, chars: np.ndarray, side: str) -> np.ndarray:
-        """Hidden states like those of ``_read``, by time and window, without what only a gradient needs."""
-        # sigmoid(x) = 0.5 + 0.5 * tanh(x / 2), so that one call serves all gates.
+        """Twice the hidden states of ``_read``, by time and window, without what only a gradient needs."""
+        # sigmoid(x) = (1 + tanh(x / 2)) / 2, so that one call serves all gates.  Their factors of
+        # one half are left out: states are twice as large, and the weights that read them half.
         half = np.repeat(np.float32([0.5, 1]), [3 * HIDDEN, HIDDEN])
-        inputs, back = self.weights[f"{side}_in"] * half, self.weights[f"{side}_back"] * half
+        inputs, back = self.weights[f"{side}_in"] * half, self.weights[f"{side}_back"] * half / 2
         columns = np.ascontiguousarray(chars.T)
         states = np.empty((*columns.shape, HIDDEN), np.float32)
-        h, c = np.zeros((2, len(chars), HIDDEN), np.float32)
-        z, entered = np.empty((2, len(chars), 4 * HIDDEN), np.float32)
+        h, c, entered = np.zeros((3, len(chars), HIDDEN), np.float32)
+        z, read = np.empty((2, len(chars), 4 * HIDDEN), np.float32)
         gates, new = z[:, : 3 * HIDDEN], z[:, 3 * HIDDEN :]
         for t, column in enumerate(columns):
-            np.take(inputs, column, axis=0, out=entered, mode="clip")
+            inputs.take(column, axis=0, out=read, mode="clip")
             np.matmul(h, back, out=z)
-            np.add(z, entered, out=z)
+            z += read
             np.tanh(z, out=z)
-            gates *= 0.5
-            gates += 0.5
+            gates += 1
             c *= gates[:, HIDDEN : 2 * HIDDEN]
-            c += gates[:, :HIDDEN] * new
+            np.multiply(gates[:, :HIDDEN], new, out=entered)
+            c += entered
+            c *= 0.5
             h = states[t]
             np.tanh(c, out=h)
             h *= gates[:, 2 * HIDDEN :]
@@ -252,12 +256,13 @@ class SpanModel:
 
     def tags(self, chars: np.ndarray) -> np.ndarray:
         """The most likely tags of each window."""
-        out, move = self.weights["out"], self.weights["move"]
+        out, move = self.weights["out"] / 2, self.weights["move"]
         right = self._states(chars[:, ::-1], "right")[::-1]
         scores = self._states(chars, "left") @ out[:HIDDEN] + right @ out[HIDDEN:] + self.weights["bias"]
         # A character with a tag takes part in two transitions.  Where each loses more by its tag
         # than these can gain, no tags at all are the most likely ones.
-        lost = (scores[..., 0] - scores[..., 1:].max(axis=2)).min(axis=0)
+        most = np.maximum.reduce([scores[..., k] for k in range(1, TAGS)])
+        lost = (scores[..., 0] - most).min(axis=0)
         open_ = np.flatnonzero(lost <= 2 * (move.max() - move[0, 0]))
         found = np.zeros(chars.shape, np.int64)
         if len(open_):
@@ -265,16 +270,16 @@ class SpanModel:
         return found
 
     def _decoded(self, scores: np.ndarray) -> np.ndarray:
-        move = self.weights["move"]
-        best, came = scores[0], []
-        for score in scores[1:]:
-            options = best[:, :, None] + move
-            came.append(options.argmax(1))
-            best = options.max(1) + score
-        found = [best.argmax(1)]
-        for step in reversed(came):
-            found.append(step[np.arange(len(step)), found[-1]])
-        return np.stack(found[::-1], axis=1)
+        """The best sequence of tags for scores by time, window and tag."""
+        scores, move = np.ascontiguousarray(scores.transpose(0, 2, 1)), self.weights["move"]
+        best = scores.copy()
+        for t in range(1, len(scores)):
+            best[t] += (best[t - 1][:, None] + move[:, :, None]).max(axis=0)
+        found = np.empty((len(scores), scores.shape[2]), np.int64)
+        found[-1] = best[-1].argmax(axis=0)
+        for t in reversed(range(len(scores) - 1)):
+            found[t] = (best[t] + move[:, found[t + 1]]).argmax(axis=0)
+        return found.T
 
     def fit(self, chars: np.ndarray, tags: np.ndarray, steps: int = STEPS) -> None:
         random = np.random.default_rng(SEED)
@@ -398,11 +403,20 @@ def _listed(spans: list[Span]) -> str:
 
 
 def training_texts(docs: DataFrame, text: str) -> list[str]:
-    """At most ``TRAINING_TEXTS`` texts with a digit, an @ or a credential's name, and a third as many of any kind."""
+    """At most ``TRAINING_TEXTS`` texts with a digit, an @ or a credential's name, and a third as many of any kind.
+
+    They are chosen by a hash from the ``CANDIDATES`` texts with the lowest ones, so that only
+    these are searched and written.
+    """
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "training-texts")
     texts = docs.select(F.col(text).alias("text")).where(F.length("text") < TRAINING_CHARS)
-    telling = F.col("text").rlike("[0-9@]")
-    for word in CREDENTIAL_WORDS:
-        telling |= F.lower("text").contains(word)
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    # Hashes are even, so the share of the wanted texts among all gives the limit.
+    share = min(1.0, CANDIDATES / max(1, docs.count()))
+    limit = min(2**63 - 1, int((2 * share - 1) * 2**63))
+    hashed.where(F.col("hash") <= F.lit(limit)).select("text").write.parquet(folder)
+    texts = spark.read.parquet(folder)
+    telling = F.col("text").rlike(f"(?i)[0-9@]|{'|'.join(CREDENTIAL_WORDS)}")
     return sample_texts(texts.where(telling), TRAINING_TEXTS) + sample_texts(texts, TRAINING_TEXTS // 3)
 
 
