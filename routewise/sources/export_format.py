@@ -1,14 +1,13 @@
-"""Parsing of one delivered export file (CSV or XLSX) into attempt rows.
+"""Reading one delivered workbook (XLSX) into attempt rows.
 
-This is the per-file helper that Spark tasks call: it turns a file's bytes
-into rows and bad-line records.  Spark supplies the parallelism (files are
-spread over tasks by the Parquet scan of the files table); nothing here holds
+This is the per-file helper that Spark tasks call, as Spark has no reader for
+workbooks: it turns a file's bytes into rows and bad-line records.  Files are
+spread over tasks by the Parquet scan of the files table; nothing here holds
 more than one file.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import io
 import re
@@ -16,21 +15,14 @@ import zipfile
 import zlib
 from xml.etree import ElementTree
 
+from routewise.sources.csv_lines import COLUMN_HEADERS
+
 SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Header names in the files and the attempt columns they fill.
-HEADER_TO_COLUMN = {
-    "tmsp": "tmsp",
-    "country": "country",
-    "amount": "amount",
-    "success": "success",
-    "PSP": "PSP",
-    "3D_secured": "three_d_secured",
-    "three_d_secured": "three_d_secured",
-    "card": "card",
-}
+HEADER_TO_COLUMN = {name: column for column, names in COLUMN_HEADERS.items() for name in names}
 TEXT_COLUMNS = ("country", "PSP", "card")
 INT_COLUMNS = ("success", "three_d_secured")
 OUTPUT_COLUMNS = ["row_label", "tmsp", "country", "amount", "success", "PSP", "three_d_secured", "card"]
@@ -104,37 +96,6 @@ def _header_map(header: list[str]) -> dict[int, str]:
     return mapping
 
 
-def _fields(line: str) -> list[str]:
-    """Fields of one line; without quotes, any other character than a comma is text."""
-    return next(csv.reader([line]), []) if '"' in line else line.split(",")
-
-
-def parse_csv(content: bytes):
-    """Yields ``("row", line_no, values)`` or ``("bad", line_no, raw, reason)``."""
-    lines = content.removeprefix(b"\xef\xbb\xbf").split(b"\n")
-    if lines[-1] == b"":
-        lines.pop()
-    if not lines:
-        return
-    header = _fields(lines[0].removesuffix(b"\r").decode())
-    mapping = _header_map(header)
-    for line_no, data in enumerate(lines[1:]):
-        data = data.removesuffix(b"\r")
-        line = data.decode(errors="replace")
-        try:
-            fields = _fields(data.decode())
-            if len(fields) != len(header):
-                raise BadLine(f"expected {len(header)} fields, found {len(fields)}")
-            values = dict.fromkeys(OUTPUT_COLUMNS)
-            for i, raw in enumerate(fields):
-                col = mapping.get(i)
-                if col is not None:
-                    values[col] = _typed(col, raw)
-            yield ("row", line_no, values)
-        except (ValueError, OverflowError, csv.Error) as e:
-            yield ("bad", line_no, line, str(e))
-
-
 def _column_index(ref: str) -> int:
     n = 0
     for ch in ref:
@@ -236,11 +197,9 @@ def parse_xlsx(content: bytes):
                 yield ("bad", line_no, raw, str(e))
 
 
-def parse_file(file_type: str, file_name: str, content: bytes):
-    """Rows and bad lines of a file; one that can't be read ends with a bad line without a number."""
-    kind = (file_type or "").lower()
-    is_csv = kind == "csv" or (not kind and file_name.lower().endswith(".csv"))
+def parse_file(content: bytes | None):
+    """Rows and bad lines of a workbook; one that can't be read ends with a bad line without a number."""
     try:
-        yield from parse_csv(content) if is_csv else parse_xlsx(content)
-    except (ValueError, LookupError, AttributeError, TypeError, OSError, csv.Error, zipfile.BadZipFile, zlib.error, ElementTree.ParseError) as e:
+        yield from parse_xlsx(content)
+    except (ValueError, LookupError, AttributeError, TypeError, OSError, zipfile.BadZipFile, zlib.error, ElementTree.ParseError) as e:
         yield ("bad", None, None, f"unreadable file: {e}")

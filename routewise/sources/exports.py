@@ -1,9 +1,9 @@
 """Parsing delivered export files into typed attempt rows on Spark.
 
-The files table is scanned as usual, so its Parquet row groups spread the
-files over tasks; each task parses its files with ``mapInPandas`` and emits
-good rows and bad lines in one Arrow stream, tagged by ``kind``.  Nothing is
-shuffled and no file passes through the driver.
+CSV files are split and typed by Spark's own functions, and their lines spread
+over all tasks.  Workbooks, for which Spark has no reader, are read file by
+file with ``mapInPandas``.  Good rows and bad lines come in one table, tagged by
+``kind``.  No file passes through the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from routewise.schema import BAD_LINE_SCHEMA, PARSED_ROW_SCHEMA
 from routewise.sources import export_format
+from routewise.sources.csv_lines import parse_csv_files
 from routewise.sources.export_format import OUTPUT_COLUMNS
 
 # Ship the parsing code with the tasks, so executors need not have this
@@ -33,11 +34,18 @@ PARSE_SCHEMA = T.StructType(
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """Every line of every file: ``kind`` 'row' with typed columns or 'bad' with raw text and reason."""
-    return files.select("file_name", "file_type", "content").mapInPandas(_task_parser(), PARSE_SCHEMA)
+    kind = F.lower(F.coalesce("file_type", F.lit("")))
+    named_csv = (kind == "") & F.lower("file_name").endswith(".csv")
+    is_csv = F.coalesce(((kind == "csv") | named_csv) & F.col("content").isNotNull(), F.lit(False))
+    # Reading a workbook takes far longer than moving it, so those of one scan task are spread out.
+    workbooks = files.where(~is_csv).select("file_name", "content").repartition("file_name")
+    return parse_csv_files(files.where(is_csv)).select(*PARSE_SCHEMA.fieldNames()).union(
+        workbooks.mapInPandas(_task_parser(), PARSE_SCHEMA)
+    )
 
 
 def _task_parser():
-    """The batch parser as a closure, pickled by value together with its helpers."""
+    """The workbook reader as a closure, pickled by value together with its helpers."""
     columns = PARSE_SCHEMA.fieldNames()
     outputs = list(OUTPUT_COLUMNS)
     parse = export_format.parse_file
@@ -58,9 +66,9 @@ def _task_parser():
 
     def run(batches):
         for batch in batches:
-            for file_name, file_type, content in zip(batch["file_name"], batch["file_type"], batch["content"]):
+            for file_name, content in zip(batch["file_name"], batch["content"]):
                 records = []
-                for item in parse(file_type, file_name, bytes(content)):
+                for item in parse(content):
                     if item[0] == "row":
                         _, line_no, values = item
                         records.append({"kind": "row", "file_name": file_name, "line_no": line_no, **values, "raw": None, "reason": None})

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
+import random
 import zipfile
 
 import pytest
 
 from routewise.plans import ingest_jobs
 from routewise.sources import exports
-from routewise.sources.export_format import parse_csv, parse_xlsx
+from routewise.sources.csv_lines import parse_csv_files
+from routewise.sources.export_format import parse_xlsx
 
 # Made-up export text: BOM, CRLF, reordered columns, quotes, bad lines.
 CSV_TEXT = (
@@ -67,14 +70,37 @@ XLSX_ROWS = [
 ]
 
 
-def test_csv_lines():
-    out = list(parse_csv(CSV_TEXT.encode("utf-8")))
-    good = {item[1]: item[2] for item in out if item[0] == "row"}
-    bad = {item[1] for item in out if item[0] == "bad"}
-    assert sorted(good) == [0, 2, 6] and bad == {1, 3, 4, 5}
-    assert good[0]["tmsp"] == dt.datetime(2025, 3, 1, 10, 0) and good[0]["country"] == "Germany"
-    assert good[2]["country"] == 'Say "hi"' and good[2]["success"] is None and good[2]["card"] is None
-    assert good[6]["tmsp"] is None and good[6]["PSP"] == "Goldcard "
+def _csv_file(spark, content: bytes):
+    return spark.createDataFrame([("a.csv", content)], "file_name string, content binary")
+
+
+def test_csv_lines(spark):
+    out = parse_csv_files(_csv_file(spark, CSV_TEXT.encode("utf-8"))).collect()
+    good = {r.line_no: r for r in out if r.kind == "row"}
+    bad = {r.line_no: r for r in out if r.kind == "bad"}
+    assert sorted(good) == [0, 2, 6] and sorted(bad) == [1, 3, 4, 5]
+    assert good[0].tmsp == dt.datetime(2025, 3, 1, 10, 0) and good[0].country == "Germany"
+    assert good[2].country == 'Say "hi"' and good[2].success is None and good[2].card is None
+    assert good[6].tmsp is None and good[6].PSP == "Goldcard "
+    assert bad[4].raw == "4,Germany,2025-03-01 11:00:00" and bad[4].reason == "expected 8 fields, found 3"
+    assert bad[5].reason == "bad amount: n/a" and bad[5].country is None
+
+
+def test_csv_fields_survive_writing_and_reading(spark):
+    # Made-up texts with every character that matters to the format, and one very long field.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices('ab ",\r\u00e9\u4e2d', k=rng.randint(1, 9))) for _ in range(500)] + ['"' * 100_000]
+    buffer = io.StringIO(newline="")
+    writer = csv.writer(buffer, lineterminator="\r\n")
+    writer.writerow(["", "card", "other", "country"])
+    writer.writerows([i, text, "x", text[::-1]] for i, text in enumerate(texts))
+    rows = parse_csv_files(_csv_file(spark, buffer.getvalue().encode())).collect()
+    assert {r.row_label: (r.kind, r.card, r.country) for r in rows} == {i: ("row", t, t[::-1]) for i, t in enumerate(texts)}
+
+
+def test_csv_files_without_lines(spark):
+    for content in (b"", b"\xef\xbb\xbf", b",tmsp,country", b",tmsp,country\r\n"):
+        assert parse_csv_files(_csv_file(spark, content)).count() == 0
 
 
 def test_xlsx_rows():
