@@ -1,19 +1,26 @@
 """Equal-width histograms and exact order statistics that scale out.
 
-Exact quantiles are found without gathering values in one task: values are
-first counted per distinct value (a partial aggregate), the distinct values are
-cut into ranges by approximate quantile boundaries, and running counts are
-computed per range with a window plus a small prefix table, as in file-order
-sequences.  Only the few rows holding the wanted ranks reach the driver.
+Exact quantiles are found without gathering values in one task.  Approximate
+quantiles first give narrow brackets around the wanted ones; all values outside
+count as one value beside a bracket.  The values are then counted, and cut
+into ranges whose running counts are computed with a window plus a small prefix
+table, as in file-order sequences.  So only values near a wanted quantile are
+shuffled one by one, and only the few rows holding the wanted ranks reach the driver.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 512
+# Approximate ranks are off by at most 1 / BRACKET_ACCURACY of the rows.  Brackets reach farther on
+# both sides, so that the next rank is inside too, in all but tiny tables.
+BRACKET_ACCURACY = 10_000
+BRACKET_SHARE = 0.002
 
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int = 100) -> DataFrame:
@@ -113,17 +120,47 @@ def ranked_distinct(
     return ranked, totals
 
 
+def quantile_brackets(longform: DataFrame, group: str, value: str, probs: list[float]) -> dict:
+    """``{group: [(low, high), ...]}``: ascending bounds around the values at ``probs``."""
+    edges = sorted({min(max(q + side * BRACKET_SHARE, 0.0), 1.0) for q in probs for side in (-1, 1)})
+    found = longform.groupBy(group).agg(F.percentile_approx(value, edges, BRACKET_ACCURACY).alias("_edges")).collect()
+    brackets = {}
+    for row in found:
+        at = dict(zip(edges, row["_edges"] or []))
+        pairs = sorted((at[max(q - BRACKET_SHARE, 0.0)], at[min(q + BRACKET_SHARE, 1.0)]) for q in probs if at)
+        brackets[row[group]] = pairs
+    return brackets
+
+
+def _nearest_in_brackets(value: Column, brackets: list[tuple[float, float]]) -> Column:
+    """The value, or the number just outside a bracket next to it; never changes the order of two values."""
+    nearest = F.lit(math.nextafter(brackets[-1][1], math.inf))
+    for low, high in reversed(brackets):
+        inside = F.when(value < low, F.lit(math.nextafter(low, -math.inf))).otherwise(value)
+        nearest = F.when(value <= high, inside).otherwise(nearest)
+    return nearest
+
+
 def exact_quantiles_by(longform: DataFrame, group: str, value: str, probs: list[float]) -> dict:
-    """Interpolated quantiles at (n-1)*q of ``value`` for every ``group``, in three actions.
+    """Interpolated quantiles at (n-1)*q of the double ``value`` for every ``group`` (few, not null).
 
     Returns ``{group: {"count": n, q: value}}``; groups without values are absent.
     """
-    counts = (
-        longform.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    values = longform.where(F.col(value).isNotNull())
+    near = F.col(value)
+    for name, brackets in quantile_brackets(values, group, value, probs).items():
+        near = F.when(F.col(group) == name, _nearest_in_brackets(F.col(value), brackets)).otherwise(near)
+    result = _quantiles_of(values.withColumn("_near", near), group, value, "_near", probs)
+    # A wanted value outside its bracket: then every value is counted.
+    return result if result is not None else _quantiles_of(values, group, value, value, probs)
+
+
+def _quantiles_of(values: DataFrame, group: str, value: str, near: str, probs: list[float]) -> dict | None:
+    """Quantiles from counts of ``near``; none if one falls among different values that ``near`` has merged."""
+    counts = values.groupBy(group, F.col(near).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min(value).alias("_low"), F.max(value).alias("_high")
     )
-    ranked, totals = ranked_distinct(counts, value, "_c", group=group)
+    ranked, totals = ranked_distinct(counts, "_v", "_c", group=group)
     wanted = {}
     hit = None
     for t in totals:
@@ -137,7 +174,9 @@ def exact_quantiles_by(longform: DataFrame, group: str, value: str, probs: list[
         for p in sorted({p for lo, hi, _ in spots.values() for p in (lo, hi)}):
             cond = (F.col(group) == t["_g"]) & (F.col("below") <= p) & (F.lit(p) < F.col("below") + F.col("_c"))
             hit = cond if hit is None else hit | cond
-    rows = ranked.where(hit).select(group, value, "below", "_c").collect() if hit is not None else []
+    rows = ranked.where(hit).select(group, "_low", "_high", "below", "_c").collect() if hit is not None else []
+    if any(r["_low"] != r["_high"] for r in rows):
+        return None
     out = {}
     for gname, (n, spots) in wanted.items():
         mine = [r for r in rows if r[group] == gname]
@@ -145,7 +184,7 @@ def exact_quantiles_by(longform: DataFrame, group: str, value: str, probs: list[
         def at(p):
             for r in mine:
                 if r["below"] <= p < r["below"] + r["_c"]:
-                    return float(r[value])
+                    return float(r["_low"])
             raise RuntimeError(f"rank {p} not found")
 
         res = {"count": n}

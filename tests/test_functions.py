@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
-from routewise.functions.binning import equal_width_histogram, exact_quantiles
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from routewise.functions.binning import equal_width_histogram, exact_quantiles, exact_quantiles_by, quantile_brackets
 from routewise.functions.calendar import calendar_parts, cyclical_encode, day_label
 from routewise.operators import explore
 
@@ -44,6 +49,27 @@ def test_interpolated_quartiles(spark):
     assert (q["count"], q[0.25], q[0.5], q[0.75]) == (4, 1.75, 2.5, 3.25)
 
 
+def test_quantiles_equal_a_full_sort(spark):
+    rng = random.Random(8)
+    columns = {
+        "spread": [rng.gauss(0, 1e6) for _ in range(20_000)],
+        "ties": [float(rng.choice([1, 1, 1, 2, 5])) for _ in range(9_999)],
+        "few": [float(i * i) for i in range(7)],
+        "one": [3.5],
+    }
+    df = spark.createDataFrame([(name, v) for name, values in columns.items() for v in values], "name string, v double")
+    got = exact_quantiles_by(df.repartition(7), "name", "v", [0.0, 0.1, 0.5, 0.999, 1.0])
+    for name, values in columns.items():
+        assert got[name].pop("count") == len(values)
+        assert list(got[name].values()) == pytest.approx(np.quantile(values, list(got[name])).tolist(), rel=1e-12)
+
+
+def test_only_values_near_the_quantile_stay_apart(spark):
+    df = spark.range(100_000).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+    low, high = quantile_brackets(df, "g", "v", [0.5])["a"][0]
+    assert 49_000 < low < 49_999 < 50_000 < high < 51_000
+
+
 def test_quantiles_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert exact_quantiles(df, "v", [0.5])[0.5] is None
