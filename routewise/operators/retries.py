@@ -6,7 +6,7 @@ partial aggregation; none needs the rows of a chain in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewise.functions.binning import equal_width_histogram
@@ -99,6 +99,25 @@ def chain_outcome_by_first_provider(annotated: DataFrame) -> DataFrame:
     )
 
 
+def chain_cost_by_path(annotated: DataFrame, fee: Column) -> DataFrame:
+    """Chains grouped by the providers that they tried, one entry per attempt, with the sum of each attempt's ``fee``.
+
+    The path is part of the result, so a chain's providers, but no other columns, come together in one row.
+    """
+    chains = annotated.groupBy("chain_id").agg(
+        F.array_sort(F.collect_list(F.struct("row_id", "PSP"))).alias("tries"),
+        F.coalesce(F.bool_or(F.col("success") == 1), F.lit(False)).alias("ok"),
+        F.coalesce(F.sum(fee), F.lit(0.0)).alias("cost"),
+    )
+    paths = chains.groupBy(F.array_join("tries.PSP", " > ").alias("path"))
+    return paths.agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.count_if("ok").alias("successful_chains"),
+        F.sum("cost").alias("total_cost"),
+        F.avg("cost").alias("mean_cost"),
+    )
+
+
 def key_skew(usable: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` payment keys by usable rows, with their share of all usable rows."""
     from pyspark.sql import Window

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routewise.operators import retries
-from routewise.plans.common import annotated, usable
+from routewise.plans.common import annotated, schedule, usable
 from routewise.schema import RETRY_KEY
 
 
@@ -26,8 +27,6 @@ def retry_chains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def psp_switch_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Provider switch flags in the constant, per-step and sticky meanings."""
-    from pyspark.sql import functions as F
-
     return annotated(spark, base_dir).select(
         "row_id",
         F.lit(True).alias("switch_constant"),
@@ -88,3 +87,9 @@ def retry_key_skew(spark: SparkSession, base_dir: str) -> DataFrame:
 def chain_outcome_by_first_provider(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often retry chains end in success, by the provider their first attempt went to."""
     return retries.chain_outcome_by_first_provider(annotated(spark, base_dir))
+
+
+def chain_cost_by_provider_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fees that retry chains incurred, by the sequence of providers that they tried."""
+    fee = schedule(spark, base_dir).realized_fee(F.col("PSP"), F.col("success"))
+    return retries.chain_cost_by_path(annotated(spark, base_dir), fee)

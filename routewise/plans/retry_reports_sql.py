@@ -102,3 +102,13 @@ c AS (SELECT chain_id, arg_min(PSP, row_id) AS first_psp, count(*) AS n,
 SELECT first_psp, CAST(count(*) AS BIGINT) AS chains, avg(n) AS mean_attempts,
        avg(CAST(ok AS DOUBLE)) AS success_rate
 FROM c GROUP BY first_psp"""
+
+CHAIN_COST_BY_PROVIDER_PATH_SQL = f"""WITH {SEQUENCE_CTE},
+f AS (SELECT PSP, any_value(cost_if_success) AS cs, any_value(cost_if_failure) AS cf
+      FROM provider_fees WHERE schedule = 'reference' GROUP BY PSP),
+c AS (SELECT chain_id, string_agg(seq.PSP, ' > ' ORDER BY row_id) AS path, coalesce(bool_or(success = 1), false) AS ok,
+             coalesce(sum(CASE success WHEN 1 THEN cs WHEN 0 THEN cf END), 0.0) AS cost
+      FROM seq JOIN f ON f.PSP = seq.PSP GROUP BY chain_id)
+SELECT path, CAST(count(*) AS BIGINT) AS chains, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS successful_chains,
+       sum(cost) AS total_cost, sum(cost) / count(*) AS mean_cost
+FROM c GROUP BY path"""

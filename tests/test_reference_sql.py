@@ -65,6 +65,10 @@ CASES = {
         retry_reports.chain_outcome_by_first_provider,
         retry_reports_sql.CHAIN_OUTCOME_BY_FIRST_PROVIDER_SQL,
     ),
+    "chain_cost_by_provider_path": (
+        retry_reports.chain_cost_by_provider_path,
+        retry_reports_sql.CHAIN_COST_BY_PROVIDER_PATH_SQL,
+    ),
     "model_features": (features.model_features, features_sql.MODEL_FEATURES_SQL),
     "analysis_features": (features.analysis_features, features_sql.ANALYSIS_FEATURES_SQL),
     "provider_model_features": (features.provider_model_features, features_sql.PROVIDER_MODEL_FEATURES_SQL),
