@@ -85,3 +85,9 @@ def test_sub_second_gaps_truncate_toward_zero(spark):
     )
     got = {r["row_id"]: r["timedelta"] for r in annotate_sequence(rows, 1).collect()}
     assert got == {0: 0, 1: 1, 2: -1}
+
+
+def test_rows_are_sorted_into_blocks_once(spark):
+    """What follows the annotation reads the written rows."""
+    annotated = annotate_sequence(usable_attempts(spark.createDataFrame(ROWS, ATTEMPT_SCHEMA), FEES), 4)
+    assert "hashpartitioning(tmsp" not in annotated._jdf.queryExecution().executedPlan().toString()
