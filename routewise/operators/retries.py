@@ -6,6 +6,9 @@ partial aggregation; none needs the rows of a chain in one place.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +54,17 @@ def provider_switch_matrix(annotated: DataFrame) -> DataFrame:
     )
 
 
-def chain_summary(annotated: DataFrame) -> DataFrame:
-    """One row per chain.  A long chain is summed by partial aggregates, never gathered."""
+def chain_summary(annotated: DataFrame, providers: list[str]) -> DataFrame:
+    """One row per chain, with how many of ``providers`` it tried.
+
+    A long chain is summed by partial aggregates, never gathered.  A flag per provider keeps this to one shuffle.
+    """
+    tried = [F.bool_or(F.col("PSP") == name).cast("long") for name in providers]
     return annotated.groupBy("chain_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.min_by("tmsp", "row_id").alias("first_tmsp"),
         F.max_by("tmsp", "row_id").alias("last_tmsp"),
-        F.count_distinct("PSP").alias("providers"),
+        reduce(add, tried).alias("providers"),
         F.count_if(F.col("switch_step")).alias("switches"),
         F.coalesce(F.bool_or(F.col("success") == 1), F.lit(False)).alias("any_success"),
         F.max_by("success", "row_id").alias("last_success"),

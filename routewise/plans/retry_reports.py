@@ -68,7 +68,7 @@ def provider_switch_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retry_chain_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retries.chain_summary(annotated(spark, base_dir))
+    return retries.chain_summary(annotated(spark, base_dir), schedule(spark, base_dir).names)
 
 
 def success_by_retry_position(spark: SparkSession, base_dir: str) -> DataFrame:

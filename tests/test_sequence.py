@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from routewise.operators.cleaning import usable_attempts
+from routewise.operators.retries import chain_summary
 from routewise.operators.sequence import annotate_sequence, state_after
 from routewise.schema import ATTEMPT_SCHEMA
 from routewise.sources.tables import schedule_from_rows
@@ -91,3 +92,10 @@ def test_rows_are_sorted_into_blocks_once(spark):
     """What follows the annotation reads the written rows."""
     annotated = annotate_sequence(usable_attempts(spark.createDataFrame(ROWS, ATTEMPT_SCHEMA), FEES), 4)
     assert "hashpartitioning(tmsp" not in annotated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_chains_are_shuffled_once(spark):
+    annotated = annotate_sequence(usable_attempts(spark.createDataFrame(ROWS, ATTEMPT_SCHEMA), FEES), 4)
+    chains = chain_summary(annotated, FEES.names)
+    assert chains._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(chain_id") == 1
+    assert {r.chain_id: (r.attempts, r.providers) for r in chains.collect()} == {0: (5, 3), 6: (1, 1), 7: (1, 1), 8: (1, 1), 9: (1, 1)}
