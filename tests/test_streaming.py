@@ -118,3 +118,17 @@ def test_restart_continues_and_refuses_earlier_rows(spark, small_dir, tmp_path):
     raw.where(F.col("row_id") <= low).write.mode("append").parquet(source)
     with pytest.raises(Exception, match="earlier batches reached"):
         jobs.run_retry_detection(spark, source, folder, sched)
+
+
+def test_batch_is_computed_once(spark, small_dir, tmp_path):
+    """Every further read of a stream's batch would update its whole state again."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(row_id):
+        reads.add(1)
+        return row_id
+
+    raw = common.attempts(spark, small_dir).limit(100).localCheckpoint()
+    batch = raw.withColumn("_last", counted.asNondeterministic()("row_id"))
+    assert jobs._new_first_copies(batch, str(tmp_path), 0).count() == reads.value == 100
