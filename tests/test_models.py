@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from routewise.operators import models, routing, split
-from routewise.operators.encoding import fit_vocabulary
+from routewise.operators.encoding import fit_vocabulary, with_position
 from routewise.sources.tables import schedule_from_rows
 
 
@@ -51,6 +51,23 @@ def test_saved_model_scores_the_same(spark, tmp_path):
     assert a == b
 
 
+def test_scores_need_no_vectors(spark, tmp_path):
+    """The same shares as from the vectors, read from the columns themselves, nulls and unknown categories included."""
+    rows = [(float(i % 50) if i % 9 else None, i % 3 == 0, "abc"[i % 3] if i % 7 else None, int(i % 50 > 20 or i % 3 == 1)) for i in range(600)]
+    df = spark.createDataFrame(rows, "x double, flag boolean, card string, success int")
+    vocab = fit_vocabulary(df.where("card != 'c'"), ["card"], str(tmp_path / "vocabulary"))
+    order = models.FeatureOrder(("x", "flag", "absent"), vocab.sizes)
+    df = models.with_features(with_position(df, vocab, "card", strict=False), order)
+    model = models.train_success_tree(df.where("x IS NOT NULL"))
+    assert model.numNodes > 5
+    scored = models.success_probability(model, df, "features", "p")
+    assert "UDF" not in scored.select("p")._jdf.queryExecution().optimizedPlan().toString()
+    both = model.setPredictionCol("expected").setLeafCol("leaf").transform(scored)
+    assert both.where("p != expected").isEmpty()
+    leaves = {r.leaf: r["count"] for r in both.groupBy("leaf").count().collect()}
+    assert {r.leaf_id: r.rows for r in models.leaf_table(model, df).collect()} == leaves
+
+
 def test_expected_costs_and_ties(spark):
     # Invented probabilities; with the project's fees a failing UK_Card and a
     # succeeding Simplecard both cost 1, and the lower ordinal wins.
