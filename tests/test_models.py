@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routewise.operators import models, routing, split
 from routewise.operators.encoding import fit_vocabulary, with_position
+from routewise.plans import routing_jobs
 from routewise.sources.tables import schedule_from_rows
 
 
@@ -68,6 +69,14 @@ def test_scores_need_no_vectors(spark, tmp_path):
     assert {r.leaf_id: r.rows for r in models.leaf_table(model, df).collect()} == leaves
 
 
+def test_trees_learn_from_stored_vectors(spark, small_dir, monkeypatch):
+    trained = []
+    monkeypatch.setattr(models, "train_success_tree", trained.append)
+    found = routing_jobs.prepare_success_model(spark, small_dir, save=False)
+    assert trained[0].count() == found.train.count()
+    assert all("/vectors/" in path for path in trained[0].inputFiles())
+
+
 def test_expected_costs_and_ties(spark):
     # Invented probabilities; with the project's fees a failing UK_Card and a
     # succeeding Simplecard both cost 1, and the lower ordinal wins.
