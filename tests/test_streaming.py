@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import write_tables
 from routewise.operators import cleaning
 from routewise.plans import common, ingest_jobs, routing_jobs
+from routewise.session import recommended_conf
 from routewise.streaming import jobs
 
 PARTS = 4
@@ -132,3 +133,13 @@ def test_batch_is_computed_once(spark, small_dir, tmp_path):
     raw = common.attempts(spark, small_dir).limit(100).localCheckpoint()
     batch = raw.withColumn("_last", counted.asNondeterministic()("row_id"))
     assert jobs._new_first_copies(batch, str(tmp_path), 0).count() == reads.value == 100
+
+
+def test_state_is_saved_as_changes(spark, small_dir, tmp_path):
+    """A batch saves what it changed in the state, and the session's own settings stay."""
+    settings = {k: spark.conf.get(k, None) for k in recommended_conf()}
+    src = str(tmp_path / "src")
+    _arrivals(spark, small_dir, src)
+    jobs.run_deduplicate(spark, f"{src}/*", str(tmp_path / "dedup"))
+    assert list((tmp_path / "dedup" / "_checkpoint" / "state").rglob("*.changelog"))
+    assert {k: spark.conf.get(k, None) for k in settings} == settings
