@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from routewise.operators import models, routing, split
@@ -69,6 +70,20 @@ def test_scores_need_no_vectors(spark, tmp_path):
     assert {r.leaf_id: r.rows for r in models.leaf_table(model, df).collect()} == leaves
 
 
+def test_success_tree_is_that_of_mllib(spark, tmp_path):
+    """The same tree as MLlib grows from vectors, although there are none: its rows are only counted."""
+    rows = [(i * 37 % 1000 / 8, i % 2, "abcd"[i * 7 % 4], int(i * 37 % 1000 > 600 or i * 7 % 4 == 1 and i % 5 > 0)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "x double, flag int, card string, success int").repartition(5)
+    vocab = fit_vocabulary(df, ["card"], str(tmp_path / "vocabulary"))
+    df = models.with_features(with_position(df, vocab, "card"), models.FeatureOrder(("x", "flag"), vocab.sizes))
+    learner = DecisionTreeRegressor(labelCol="success", maxDepth=models.SUCCESS_MAX_DEPTH, maxBins=models.MAX_BINS)
+    expected = learner.fit(df).toDebugString.split("\n")[1:]
+    assert len(expected) > 10
+    absent = F.lit(None).cast(df.schema["features"].dataType)
+    counted = models.train_success_tree(df.withColumn("features", absent.alias("features", metadata=df.schema["features"].metadata)))
+    assert counted.toDebugString.split("\n")[1:] == expected
+
+
 def test_trees_learn_from_stored_vectors(spark, small_dir, monkeypatch):
     trained = []
     monkeypatch.setattr(models, "train_success_tree", trained.append)
