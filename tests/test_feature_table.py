@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from helpers import write_tables
-from routewise.plans.features import model_features
+from routewise.plans.features import model_features, retry_audit_export
 from routewise.schema import ATTEMPT_COLUMNS
 
 
@@ -27,3 +29,13 @@ def test_stored_features_follow_the_rows(spark, small_dir, tmp_path):
     stored = spark.read.parquet(*found.inputFiles())
     assert {r.row_id: r.card_position for r in stored.collect()} == {i: i for i in range(40)}
     assert not [name for name, kind in stored.dtypes if kind.startswith("array")]
+
+
+def test_audit_files_are_compressed(spark, small_dir, tmp_path):
+    """Whole CSV files with a header each, in less than a quarter of the space of their text."""
+    rows = retry_audit_export(spark, small_dir, str(tmp_path / "csv")).count()
+    files = list((tmp_path / "csv").glob("*.csv.gz"))
+    texts = [gzip.decompress(file.read_bytes()) for file in files]
+    assert rows and all(text.startswith(b'"row_id","tmsp","timedelta",') for text in texts)
+    assert sum(text.count(b"\n") - 1 for text in texts) == rows
+    assert 4 * sum(file.stat().st_size for file in files) < sum(map(len, texts))
